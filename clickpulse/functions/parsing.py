@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from clickpulse.config import EVENT_TIME_PATTERN, EVENT_TIME_REGEX
 
 # An optional sign followed by digits and nothing else.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A decimal number with an optional exponent: '12', '-1.00', '.5', '12.5e1'.
-_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Optional leading white space, an optional sign and digits (report cells).
-_COUNT_TEXT = r"^\s*[+-]?[0-9]+$"
+_COUNT_TEXT = r"^\s*[+-]?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

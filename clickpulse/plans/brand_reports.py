@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickpulse.config import REPORT_METRICS
 from clickpulse.operators import brands, report
 from clickpulse.session import work_dir
-from clickpulse.sources.events import load_timed, load_typed, read_event_log, typed_events
+from clickpulse.sources.events import TYPED_EVENTS_SQL, load_timed, load_typed, read_event_log, typed_events
 from clickpulse.sources.store import VersionedTable
 from clickpulse.sources.tables import read_table
 
@@ -134,3 +134,188 @@ def cart_abandonment_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_users_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct users per brand and event type."""
     return brands.approx_distinct_users_per_brand(load_typed(spark, data_dir))
+
+
+# DuckDB SQL of the results above, over the input tables, used to check them.
+def _ranking_sql(event_type: str) -> str:
+    return (
+        "WITH "
+        + TYPED_EVENTS_SQL
+        + f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, brand ASC NULLS LAST) AS INTEGER) AS position,
+       brand, n AS {event_type}_count
+FROM (SELECT brand, COUNT(*) AS n FROM typed WHERE event_type = '{event_type}' GROUP BY brand)"""
+    )
+
+
+VIEWS_PER_BRAND_SQL = _ranking_sql("view")
+CARTS_PER_BRAND_SQL = _ranking_sql("cart")
+PURCHASES_PER_BRAND_SQL = _ranking_sql("purchase")
+
+TOP_BRANDS_SQL = (
+    "WITH "
+    + TYPED_EVENTS_SQL
+    + """
+SELECT event_type, position, brand, n AS event_count FROM (
+  SELECT event_type, brand, n,
+         CAST(row_number() OVER (PARTITION BY event_type ORDER BY n DESC, brand ASC NULLS LAST) AS INTEGER) AS position
+  FROM (SELECT event_type, brand, COUNT(*) AS n FROM typed
+        WHERE event_type IN ('view', 'cart', 'purchase') GROUP BY event_type, brand))
+WHERE position <= 20"""
+)
+
+BRAND_REPORT_SQL = (
+    "WITH "
+    + TYPED_EVENTS_SQL
+    + """,
+v AS (SELECT brand, COUNT(*) AS c FROM typed WHERE event_type = 'view' AND brand IS NOT NULL GROUP BY brand),
+c AS (SELECT brand, COUNT(*) AS c FROM typed WHERE event_type = 'cart' AND brand IS NOT NULL GROUP BY brand),
+p AS (SELECT brand, COUNT(*) AS c FROM typed WHERE event_type = 'purchase' AND brand IS NOT NULL GROUP BY brand)
+SELECT COALESCE(v.brand, c.brand, p.brand) AS brand, v.c AS view_count, c.c AS cart_count, p.c AS purchase_count
+FROM v FULL OUTER JOIN c ON v.brand = c.brand
+       FULL OUTER JOIN p ON COALESCE(v.brand, c.brand) = p.brand"""
+)
+
+REPORT_CELLS_EXPORT_SQL = (
+    "WITH report AS ("
+    + BRAND_REPORT_SQL
+    + """)
+SELECT brand AS row_key, 'report' AS family, 'view_count' AS qualifier, CAST(view_count AS VARCHAR) AS value
+FROM report WHERE view_count IS NOT NULL
+UNION ALL
+SELECT brand, 'report', 'cart_count', CAST(cart_count AS VARCHAR) FROM report WHERE cart_count IS NOT NULL
+UNION ALL
+SELECT brand, 'report', 'purchase_count', CAST(purchase_count AS VARCHAR) FROM report WHERE purchase_count IS NOT NULL"""
+)
+
+_STORED_REPORT_SQL = """
+newest AS (
+  SELECT row_key, qualifier,
+         CASE WHEN regexp_full_match(value, '\\s*[+-]?[0-9]+') THEN TRY_CAST(trim(value) AS BIGINT) END AS n
+  FROM report_cells
+  WHERE family = 'report' AND qualifier IN ('view_count', 'cart_count', 'purchase_count')
+  QUALIFY row_number() OVER (PARTITION BY row_key, qualifier ORDER BY version DESC) = 1
+),
+stored AS (
+  SELECT row_key AS brand,
+         MAX(n) FILTER (WHERE qualifier = 'view_count') AS view_count,
+         MAX(n) FILTER (WHERE qualifier = 'cart_count') AS cart_count,
+         MAX(n) FILTER (WHERE qualifier = 'purchase_count') AS purchase_count
+  FROM newest GROUP BY row_key
+)"""
+
+REPORT_CELLS_DECODE_SQL = "WITH " + _STORED_REPORT_SQL + "\nSELECT * FROM stored"
+
+BRAND_WATCHLIST_SQL = (
+    "WITH "
+    + _STORED_REPORT_SQL
+    + """
+SELECT CAST(w.position AS INTEGER) AS position, w.brand,
+       COALESCE(s.view_count, 0) AS view_count, COALESCE(s.cart_count, 0) AS cart_count,
+       COALESCE(s.purchase_count, 0) AS purchase_count,
+       COALESCE(s.view_count IS NOT NULL AND s.cart_count IS NOT NULL AND s.purchase_count IS NOT NULL, false)
+         AS complete
+FROM watchlist w LEFT JOIN stored s ON s.brand = w.brand"""
+)
+
+BRAND_METRICS_LONG_SQL = (
+    "WITH lookup AS ("
+    + BRAND_WATCHLIST_SQL
+    + """)
+SELECT brand, metric, CAST(SUM(event_count) AS BIGINT) AS event_count FROM (
+  SELECT brand, 'view_count' AS metric, view_count AS event_count FROM lookup
+  UNION ALL SELECT brand, 'cart_count', cart_count FROM lookup
+  UNION ALL SELECT brand, 'purchase_count', purchase_count FROM lookup)
+GROUP BY brand, metric"""
+)
+
+BRAND_REPORT_UPSERT_SQL = (
+    "WITH "
+    + _STORED_REPORT_SQL
+    + ", fresh AS ("
+    + BRAND_REPORT_SQL
+    + """)
+SELECT COALESCE(f.brand, s.brand) AS brand,
+       COALESCE(f.view_count, s.view_count) AS view_count,
+       COALESCE(f.cart_count, s.cart_count) AS cart_count,
+       COALESCE(f.purchase_count, s.purchase_count) AS purchase_count
+FROM stored s FULL OUTER JOIN fresh f ON s.brand = f.brand"""
+)
+
+REPORT_DIFF_SQL = (
+    "WITH "
+    + _STORED_REPORT_SQL
+    + ", fresh AS ("
+    + BRAND_REPORT_SQL
+    + """)
+SELECT COALESCE(f.brand, s.brand) AS brand,
+       CASE WHEN s.brand IS NULL THEN 'added' WHEN f.brand IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       s.view_count AS stored_view, s.cart_count AS stored_cart, s.purchase_count AS stored_purchase,
+       f.view_count AS fresh_view, f.cart_count AS fresh_cart, f.purchase_count AS fresh_purchase
+FROM stored s FULL OUTER JOIN fresh f ON s.brand = f.brand
+WHERE NOT (s.view_count IS NOT DISTINCT FROM f.view_count
+           AND s.cart_count IS NOT DISTINCT FROM f.cart_count
+           AND s.purchase_count IS NOT DISTINCT FROM f.purchase_count)"""
+)
+
+BRAND_FUNNEL_SQL = (
+    "WITH "
+    + TYPED_EVENTS_SQL
+    + """
+SELECT brand,
+       COUNT(*) FILTER (WHERE event_type = 'view') AS views,
+       COUNT(*) FILTER (WHERE event_type = 'cart') AS carts,
+       COUNT(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       COUNT(DISTINCT user_id) FILTER (WHERE event_type = 'view') AS viewers,
+       COUNT(DISTINCT user_id) FILTER (WHERE event_type = 'cart') AS carters,
+       COUNT(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') AS buyers,
+       COUNT(*) FILTER (WHERE event_type = 'cart') / NULLIF(COUNT(*) FILTER (WHERE event_type = 'view'), 0) AS cart_rate,
+       COUNT(*) FILTER (WHERE event_type = 'purchase') / NULLIF(COUNT(*) FILTER (WHERE event_type = 'view'), 0)
+         AS purchase_rate
+FROM typed WHERE brand IS NOT NULL AND event_type IN ('view', 'cart', 'purchase')
+GROUP BY brand"""
+)
+
+BRAND_REVENUE_SQL = (
+    "WITH "
+    + TYPED_EVENTS_SQL
+    + """
+SELECT brand, COUNT(*) AS purchases, SUM(price) AS revenue, SUM(price) / COUNT(*) AS avg_price
+FROM typed WHERE event_type = 'purchase' AND brand IS NOT NULL AND price IS NOT NULL GROUP BY brand"""
+)
+
+BRAND_DAILY_SHARE_SQL = (
+    "WITH "
+    + TYPED_EVENTS_SQL
+    + """,
+d AS (SELECT CAST(event_ts AS DATE) AS day, brand, COUNT(*) AS views FROM typed
+      WHERE event_type = 'view' AND event_ts IS NOT NULL GROUP BY ALL)
+SELECT day, brand, views, views / SUM(views) OVER (PARTITION BY day) AS share
+FROM d QUALIFY brand IS NOT NULL"""
+)
+
+BRAND_TREND_ROLLING_SQL = (
+    "WITH "
+    + TYPED_EVENTS_SQL
+    + """,
+d AS (SELECT brand, CAST(event_ts AS DATE) AS day, COUNT(*) AS views FROM typed
+      WHERE event_type = 'view' AND brand IS NOT NULL AND event_ts IS NOT NULL GROUP BY ALL),
+span AS (SELECT brand, MIN(day) AS lo, MAX(day) AS hi FROM d GROUP BY brand),
+cal AS (SELECT brand, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+s AS (SELECT cal.brand, cal.day, COALESCE(d.views, 0) AS views FROM cal LEFT JOIN d USING (brand, day))
+SELECT brand, day, views,
+       CAST(SUM(views) OVER (PARTITION BY brand ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+            AS BIGINT) AS views_7d
+FROM s"""
+)
+
+CART_ABANDONMENT_SQL = (
+    "WITH "
+    + TYPED_EVENTS_SQL
+    + """,
+p AS (SELECT brand, user_session, bool_or(event_type = 'cart') AS carted, bool_or(event_type = 'purchase') AS bought
+      FROM typed WHERE user_session IS NOT NULL AND brand IS NOT NULL GROUP BY ALL)
+SELECT brand, COUNT(*) AS carted_sessions, COUNT(*) FILTER (WHERE NOT COALESCE(bought, false)) AS abandoned_sessions,
+       COUNT(*) FILTER (WHERE NOT COALESCE(bought, false)) / COUNT(*) AS abandonment_rate
+FROM p WHERE carted GROUP BY brand"""
+)

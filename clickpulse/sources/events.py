@@ -120,3 +120,39 @@ def with_file_order(log: DataFrame, out: str = "_line") -> DataFrame:
     the order is exact and needs no sort of the whole table here.
     """
     return log.withColumn(out, F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+
+
+# DuckDB SQL of the typed event log with event_ts, used to check the scans.
+TYPED_EVENTS_SQL = r"""
+typed AS (
+  SELECT
+    NULLIF(event_time, '') AS event_time,
+    NULLIF(event_type, '') AS event_type,
+    CASE WHEN regexp_full_match(product_id, '[+-]?[0-9]+') THEN TRY_CAST(product_id AS BIGINT) END AS product_id,
+    CASE WHEN regexp_full_match(category_id, '[+-]?[0-9]+') THEN TRY_CAST(category_id AS BIGINT) END AS category_id,
+    NULLIF(category_code, '') AS category_code,
+    NULLIF(brand, '') AS brand,
+    CASE WHEN regexp_full_match(price, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(price AS DOUBLE) END AS price,
+    CASE WHEN regexp_full_match(user_id, '[+-]?[0-9]+') THEN TRY_CAST(user_id AS BIGINT) END AS user_id,
+    NULLIF(user_session, '') AS user_session,
+    CASE WHEN regexp_full_match(event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC')
+         THEN try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') END AS event_ts
+  FROM shop_events
+)"""
+
+TYPED_EVENT_SCAN_SQL = (
+    "WITH "
+    + TYPED_EVENTS_SQL
+    + """
+SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+FROM typed"""
+)
+
+RAW_EVENT_SCAN_SQL = """
+SELECT COALESCE(event_time, '') AS event_time, COALESCE(event_type, '') AS event_type,
+       COALESCE(product_id, '') AS product_id, COALESCE(category_id, '') AS category_id,
+       COALESCE(category_code, '') AS category_code, COALESCE(brand, '') AS brand,
+       COALESCE(price, '') AS price, COALESCE(user_id, '') AS user_id,
+       COALESCE(user_session, '') AS user_session
+FROM shop_events"""

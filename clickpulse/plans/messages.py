@@ -53,3 +53,135 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid event messages without re-sent copies."""
     return messages.drop_resent_messages(read_table(spark, data_dir, "event_messages"))
+
+
+# DuckDB SQL of the results above, over the topic dumps, used to check them.
+EVENT_MESSAGES_SQL = r"""
+classified AS (
+  SELECT "partition", "offset", "timestamp", value,
+         CASE WHEN value IS NULL OR value = '' THEN 'empty'
+              WHEN NOT COALESCE(TRY(json_valid(value)), false) THEN 'malformed'
+              WHEN TRY(json_type(value)) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
+              WHEN TRY(json_type(value, '$.event_type')) IS DISTINCT FROM 'VARCHAR' THEN 'no_event_type'
+         END AS reason
+  FROM event_messages
+),
+decoded AS (
+  SELECT "partition", "offset", "timestamp", value,
+         NULLIF(json_extract_string(value, '$.event_time'), '') AS event_time,
+         json_extract_string(value, '$.event_type') AS event_type,
+         CASE WHEN regexp_full_match(json_extract_string(value, '$.product_id'), '[+-]?[0-9]+')
+              THEN TRY_CAST(json_extract_string(value, '$.product_id') AS BIGINT) END AS product_id,
+         CASE WHEN regexp_full_match(json_extract_string(value, '$.category_id'), '[+-]?[0-9]+')
+              THEN TRY_CAST(json_extract_string(value, '$.category_id') AS BIGINT) END AS category_id,
+         NULLIF(json_extract_string(value, '$.category_code'), '') AS category_code,
+         NULLIF(json_extract_string(value, '$.brand'), '') AS brand,
+         CASE WHEN regexp_full_match(json_extract_string(value, '$.price'),
+                                     '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(json_extract_string(value, '$.price') AS DOUBLE) END AS price,
+         CASE WHEN regexp_full_match(json_extract_string(value, '$.user_id'), '[+-]?[0-9]+')
+              THEN TRY_CAST(json_extract_string(value, '$.user_id') AS BIGINT) END AS user_id,
+         NULLIF(json_extract_string(value, '$.user_session'), '') AS user_session
+  FROM classified WHERE reason IS NULL
+),
+timed AS (
+  SELECT *, CASE WHEN regexp_full_match(event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC')
+                 THEN try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') END AS event_ts
+  FROM decoded
+)"""
+
+EVENTS_FROM_JSON_SQL = (
+    "WITH "
+    + EVENT_MESSAGES_SQL
+    + """
+SELECT "partition", "offset", event_time, event_type, product_id, category_id, category_code, brand, price,
+       user_id, user_session FROM decoded"""
+)
+
+MESSAGE_REJECTS_SQL = (
+    "WITH "
+    + EVENT_MESSAGES_SQL
+    + '\nSELECT "partition", "offset", value, reason FROM classified WHERE reason IS NOT NULL'
+)
+
+COUNTS_MESSAGES_SQL = """
+kept AS (
+  SELECT "partition", "offset", "timestamp", value FROM count_messages
+  WHERE key = 'event_type_agg' AND COALESCE(TRY(json_valid(value)), false)
+    AND TRY(json_type(value)) = 'OBJECT'
+),
+entries AS (
+  SELECT k."partition", k."offset", k."timestamp", e.key AS event_type, e.type AS t, e.value AS v
+  FROM kept k, json_each(k.value) e
+),
+good AS (
+  SELECT "partition", "offset" FROM entries GROUP BY ALL HAVING bool_and(t IN ('UBIGINT', 'BIGINT'))
+),
+counted AS (
+  SELECT e."partition", e."offset", e."timestamp", e.event_type, CAST(e.v AS BIGINT) AS event_count
+  FROM entries e SEMI JOIN good USING ("partition", "offset")
+),
+points AS (
+  SELECT "partition", "offset", ANY_VALUE("timestamp") AS point_time,
+         COALESCE(SUM(event_count) FILTER (WHERE event_type = 'view'), 0) AS view_count,
+         COALESCE(SUM(event_count) FILTER (WHERE event_type = 'cart'), 0) AS cart_count,
+         COALESCE(SUM(event_count) FILTER (WHERE event_type = 'purchase'), 0) AS purchase_count,
+         string_agg(event_type || '=' || event_count, ',' ORDER BY event_type) AS payload
+  FROM counted GROUP BY "partition", "offset"
+)"""
+
+COUNTS_FROM_JSON_SQL = (
+    "WITH "
+    + COUNTS_MESSAGES_SQL
+    + '\nSELECT "partition", "offset", "timestamp" AS message_time, event_type, event_count FROM counted'
+)
+
+LIVE_POINTS_ALL_SQL = (
+    "WITH "
+    + COUNTS_MESSAGES_SQL
+    + """
+SELECT "partition", "offset", point_time, CAST(view_count AS BIGINT) AS view_count,
+       CAST(cart_count AS BIGINT) AS cart_count, CAST(purchase_count AS BIGINT) AS purchase_count FROM points"""
+)
+
+COUNTS_DEDUP_SERIES_SQL = (
+    "WITH "
+    + COUNTS_MESSAGES_SQL
+    + """
+SELECT "partition", MIN("offset") AS "offset", point_time, CAST(view_count AS BIGINT) AS view_count,
+       CAST(cart_count AS BIGINT) AS cart_count, CAST(purchase_count AS BIGINT) AS purchase_count
+FROM points GROUP BY "partition", point_time, payload, view_count, cart_count, purchase_count"""
+)
+
+LIVE_SERIES_SQL = (
+    "WITH "
+    + COUNTS_MESSAGES_SQL
+    + """
+SELECT CAST(row_number() OVER (ORDER BY point_time, "partition", "offset") AS INTEGER) AS position, point_time,
+       CAST(view_count AS BIGINT) AS view_count, CAST(cart_count AS BIGINT) AS cart_count,
+       CAST(purchase_count AS BIGINT) AS purchase_count
+FROM (SELECT * FROM points ORDER BY point_time DESC, "partition" DESC, "offset" DESC LIMIT 15)"""
+)
+
+STREAM_LATE_EVENTS_SQL = (
+    "WITH "
+    + EVENT_MESSAGES_SQL
+    + """,
+t AS (SELECT *, MAX(event_ts) OVER (PARTITION BY "partition" ORDER BY "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+      FROM timed WHERE event_ts IS NOT NULL)
+SELECT "partition", "offset", event_ts AS event_time, event_type,
+       CAST(epoch(newest) - epoch(event_ts) AS BIGINT) AS lateness_seconds
+FROM t WHERE epoch(newest) - epoch(event_ts) > 600"""
+)
+
+STREAM_MESSAGE_DEDUP_SQL = (
+    "WITH "
+    + EVENT_MESSAGES_SQL
+    + """,
+t AS (SELECT *, MAX("timestamp") OVER (PARTITION BY "partition", value ORDER BY "offset"
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_copy
+      FROM decoded)
+SELECT "partition", "offset", event_type, brand FROM t
+WHERE newest_copy IS NULL OR "timestamp" - newest_copy > INTERVAL 10 MINUTE"""
+)

@@ -34,6 +34,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def list_entries(spark: SparkSession, path: str) -> list[str]:
+    """Names of all files and folders directly below ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
+
+
 class VersionedTable:
     """A Parquet table at ``root`` made of ``version=<n>`` folders."""
 

@@ -59,6 +59,32 @@ class FileTopic:
         time.sleep(0.01)
         return path
 
+    def write_segment(self, frame: DataFrame, seq: int) -> str:
+        """Write (or rewrite) the segment of sequence number ``seq``.
+
+        Used by streaming sinks: a retried micro-batch replaces its own
+        segment instead of appending a second copy.
+        """
+        path = f"{self.root}/segment-{seq:020d}"
+        as_frame(frame.withColumn("topic", F.lit(self.name))).write.mode("overwrite").parquet(path)
+        return path
+
+    def load_dump(self, dump: DataFrame, segments: int = 4) -> None:
+        """Mirror a topic dump into this topic as ``segments`` appends in offset order.
+
+        Each segment holds one range of offsets of every partition, so a
+        streaming reader meets the messages in append order.
+        """
+        bounds = dump.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
+        if bounds["lo"] is None:
+            return
+        lo, hi = bounds["lo"], bounds["hi"]
+        step = (hi - lo) // segments + 1
+        for i in range(segments):
+            start, stop = lo + i * step, lo + (i + 1) * step
+            part = dump.where((F.col("offset") >= start) & (F.col("offset") < stop))
+            self.append_frame(part)
+
     def append_values(self, values: DataFrame, order_col: str, partition: int = 0) -> str:
         """Append (key, value) messages to one partition in ``order_col`` order.
 

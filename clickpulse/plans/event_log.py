@@ -9,7 +9,14 @@ from clickpulse.config import EVENT_COLUMNS, EVENT_TOPIC
 from clickpulse.functions.json_codec import events_to_json
 from clickpulse.operators import quality
 from clickpulse.session import work_dir
-from clickpulse.sources.events import raw_events, read_event_log, timed_events, typed_events, with_file_order
+from clickpulse.sources.events import (
+    TYPED_EVENTS_SQL,
+    raw_events,
+    read_event_log,
+    timed_events,
+    typed_events,
+    with_file_order,
+)
 from clickpulse.sources.topics import FileTopic
 
 
@@ -77,3 +84,44 @@ def event_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FileTopic(spark, work_dir(spark, "event_topic"), EVENT_TOPIC)
     publish_events(read_event_log(spark, data_dir), topic)
     return topic.read().select("offset", "key", "value")
+
+
+# DuckDB SQL of the results above, over the event log, used to check them.
+EVENT_VALIDATION_REPORT_SQL = r"""
+WITH dup AS (SELECT COALESCE(SUM(n - 1), 0) AS d FROM (
+               SELECT COUNT(*) AS n FROM shop_events
+               GROUP BY event_time, event_type, product_id, category_id, category_code, brand, price, user_id,
+                        user_session)),
+cols AS (
+  SELECT unnest(['event_time', 'event_type', 'product_id', 'category_id', 'category_code', 'brand', 'price',
+                 'user_id', 'user_session']) AS column_name,
+         unnest([event_time, event_type, product_id, category_id, category_code, brand, price, user_id,
+                 user_session]) AS v
+  FROM shop_events
+)
+SELECT column_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE v IS NULL) AS missing,
+       COUNT(*) FILTER (WHERE v = '') AS blank,
+       COUNT(*) FILTER (WHERE v <> '' AND CASE
+         WHEN column_name IN ('product_id', 'category_id', 'user_id')
+           THEN NOT regexp_full_match(v, '[+-]?[0-9]+') OR TRY_CAST(v AS BIGINT) IS NULL
+         WHEN column_name = 'price'
+           THEN NOT regexp_full_match(v, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                OR TRY_CAST(v AS DOUBLE) IS NULL
+         WHEN column_name = 'event_time'
+           THEN NOT regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC')
+                OR try_strptime(v, '%Y-%m-%d %H:%M:%S UTC') IS NULL
+         ELSE false END) AS unparsable,
+       CAST(ANY_VALUE(dup.d) AS BIGINT) AS duplicate_rows
+FROM cols, dup GROUP BY column_name"""
+
+EVENT_DEDUP_SQL = """
+SELECT event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session,
+       COUNT(*) AS occurrences
+FROM shop_events GROUP BY ALL"""
+
+EVENT_ARCHIVE_BY_DAY_SQL = (
+    "WITH "
+    + TYPED_EVENTS_SQL
+    + """
+SELECT CAST(event_ts AS DATE) AS day, COUNT(*) AS rows FROM (SELECT DISTINCT * FROM typed) GROUP BY 1"""
+)

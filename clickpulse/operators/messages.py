@@ -14,7 +14,6 @@ from clickpulse.config import COUNTS_KEY, EVENT_COLUMNS, ID_COLUMNS, PRICE_COLUM
 from clickpulse.functions.json_codec import (
     counts_map,
     is_json_object,
-    json_field_text,
     json_field_type,
     parsed_json,
     sorted_counts_json,
@@ -25,6 +24,9 @@ from clickpulse.operators.sequence import prior_max
 MESSAGE_KEYS = ("partition", "offset")
 
 
+_FIELDS_STRUCT = "struct<" + ",".join(f"{c}:string" for c in EVENT_COLUMNS) + ">"
+
+
 def classify_event_messages(messages: DataFrame) -> DataFrame:
     """Messages with ``reject_reason`` (NULL when valid) and the decoded fields.
 
@@ -32,38 +34,65 @@ def classify_event_messages(messages: DataFrame) -> DataFrame:
     (not one complete JSON object), 'no_event_type' (missing, null or not a
     JSON string).  Fields other than event_type that are "", null or missing
     become NULL; ids and price are parsed as in the typed event log.
+
+    Each message is parsed once into a VARIANT and cast once to a struct of
+    the nine fields as text (numbers keep their JSON text).
     """
     value = F.col("value")
-    parsed = parsed_json(value)
-    with_json = messages.withColumn("_json", parsed)
+    parsed = messages.withColumn("_json", parsed_json(value))
     j = F.col("_json")
     reason = (
         F.when(value.isNull() | (value == ""), F.lit("empty"))
         .when(~is_json_object(value, j), F.lit("malformed"))
         .when(F.coalesce(json_field_type(j, "event_type") != "STRING", F.lit(True)), F.lit("no_event_type"))
     )
-    fields = []
+    staged = parsed.select(
+        *messages.columns,
+        reason.alias("reject_reason"),
+        F.try_variant_get(j, "$", _FIELDS_STRUCT).alias("_f"),
+    )
+    fields = event_fields()
+    return staged.select(*messages.columns, "reject_reason", *fields)
+
+
+def is_valid_event_message(value: str = "value"):
+    """A JSON object whose event_type is a JSON string ("" allowed).
+
+    The cheap text test runs first, so only object-like text is parsed; a
+    parse failure, a non-object or a missing or non-string event_type fails.
+    """
+    v = F.col(value)
+    return v.rlike(r"^\s*\{") & F.coalesce(json_field_type(parsed_json(v), "event_type") == "STRING", F.lit(False))
+
+
+def event_fields(struct_col: str = "_f") -> list:
+    """The nine typed event fields from a struct of the fields as text."""
+    out = []
     for c in EVENT_COLUMNS:
-        text = json_field_text(j, c)
+        text = F.col(struct_col).getField(c)
         if c == "event_type":
-            fields.append(text.alias(c))
+            out.append(text.alias(c))
         elif c in ID_COLUMNS:
-            fields.append(parse_long(blank_to_null(text)).alias(c))
+            out.append(parse_long(blank_to_null(text)).alias(c))
         elif c == PRICE_COLUMN:
-            fields.append(parse_price(blank_to_null(text)).alias(c))
+            out.append(parse_price(blank_to_null(text)).alias(c))
         else:
-            fields.append(blank_to_null(text).alias(c))
-    return with_json.select(
-        *[c for c in messages.columns if c != "_json"], reason.alias("reject_reason"), *fields
-    )
+            out.append(blank_to_null(text).alias(c))
+    return out
 
 
 def decode_event_messages(messages: DataFrame) -> DataFrame:
-    """Valid messages as typed events, with partition, offset and timestamp."""
-    classified = classify_event_messages(messages)
-    return classified.where(F.col("reject_reason").isNull()).select(
-        "partition", "offset", "timestamp", "value", *EVENT_COLUMNS
+    """Valid messages as typed events, with partition, offset and timestamp.
+
+    Fields are read by name with ``from_json`` into text (numbers keep their
+    JSON text) in a projection of their own, so each message is read once;
+    validity was already decided by the strict parser, on which both
+    readers agree.
+    """
+    staged = messages.where(is_valid_event_message()).select(
+        "partition", "offset", "timestamp", "value", F.from_json("value", _FIELDS_STRUCT).alias("_f")
     )
+    return staged.select("partition", "offset", "timestamp", "value", *event_fields())
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:

@@ -38,17 +38,18 @@ def prior_max(
 
     ``order`` must be unique within ``keys``.  With ``value`` a struct whose
     leading fields are the ordering, the result is the previous row.
+    The bucket summary is aggregated from the windowed rows, which are
+    already partitioned by (keys, bucket), so it adds no shuffle of the rows.
     """
     keys = list(keys)
     value_col = F.col(value) if isinstance(value, str) else value
-    tagged = df.withColumn("_seq_value", value_col)
     w_in = (
         Window.partitionBy(*keys, bucket)
         .orderBy(*_order(order))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    local = tagged.withColumn("_seq_in", F.max("_seq_value").over(w_in))
-    summary = tagged.groupBy(*keys, bucket).agg(F.max("_seq_value").alias("_seq_bucket"))
+    local = df.withColumn("_seq_value", value_col).withColumn("_seq_in", F.max("_seq_value").over(w_in))
+    summary = local.groupBy(*keys, bucket).agg(F.max("_seq_value").alias("_seq_bucket"))
     w_before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(*keys, bucket, F.max("_seq_bucket").over(w_before).alias("_seq_before"))
     joined = local.join(carried, [*keys, bucket], "left")
@@ -69,14 +70,13 @@ def running_total(
     and including this one in ``order`` (which must be unique within keys)."""
     keys = list(keys)
     value_col = F.col(value) if isinstance(value, str) else value
-    tagged = df.withColumn("_seq_value", value_col)
     w_in = (
         Window.partitionBy(*keys, bucket)
         .orderBy(*_order(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = tagged.withColumn("_seq_in", F.sum("_seq_value").over(w_in))
-    summary = tagged.groupBy(*keys, bucket).agg(F.sum("_seq_value").alias("_seq_bucket"))
+    local = df.withColumn("_seq_value", value_col).withColumn("_seq_in", F.sum("_seq_value").over(w_in))
+    summary = local.groupBy(*keys, bucket).agg(F.sum("_seq_value").alias("_seq_bucket"))
     w_before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(*keys, bucket, F.sum("_seq_bucket").over(w_before).alias("_seq_before"))
     joined = local.join(carried, [*keys, bucket], "left")
@@ -98,14 +98,38 @@ def gap_sessions(
     A row opens a new session when the gap to the previous distinct time of
     its key is ``gap_seconds`` or more; numbers start at 1.  Returns
     ``(*keys, ts, out)``, one row per distinct time.
+
+    One ordered pass per (key, time bucket) finds the gaps inside each
+    bucket; a summary row per bucket (first and last time, sessions opened
+    inside) is scanned per key to decide whether each bucket's first row
+    opens a session and how many sessions precede the bucket.
     """
     keys = list(keys)
-    times = df.select(*keys, ts).distinct()
-    times = times.withColumn("_bucket", F.floor(F.unix_seconds(ts) / F.lit(bucket_seconds)))
-    with_prev = prior_max(times, keys, "_bucket", ts, ts, "_prev_ts")
-    opens = (
-        F.col("_prev_ts").isNull()
-        | (F.unix_micros(ts) - F.unix_micros("_prev_ts") >= F.lit(gap_seconds * 1_000_000))
-    ).cast("int")
-    numbered = running_total(with_prev.withColumn("_opens", opens), keys, "_bucket", ts, "_opens", out)
-    return numbered.select(*keys, ts, F.col(out).cast("int").alias(out))
+    gap_us = F.lit(gap_seconds * 1_000_000)
+    times = df.select(*keys, ts).distinct().withColumn(
+        "_bucket", F.floor(F.unix_seconds(ts) / F.lit(bucket_seconds))
+    )
+    w_in = Window.partitionBy(*keys, "_bucket").orderBy(ts)
+    prev = F.lag(ts).over(w_in)
+    inner_open = (prev.isNotNull() & (F.unix_micros(ts) - F.unix_micros(prev) >= gap_us)).cast("int")
+    local = times.withColumn("_open", inner_open).withColumn(
+        "_opens_in", F.sum("_open").over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    summary = local.groupBy(*keys, "_bucket").agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.sum("_open").alias("_inner")
+    )
+    w_key = Window.partitionBy(*keys).orderBy("_bucket")
+    prev_last = F.lag("_last").over(w_key)
+    first_opens = (prev_last.isNull() | (F.unix_micros("_first") - F.unix_micros(prev_last) >= gap_us)).cast("int")
+    per_bucket = summary.withColumn("_first_opens", first_opens).withColumn("_bucket_opens", F.col("_first_opens") + F.col("_inner"))
+    carried = per_bucket.select(
+        *keys,
+        "_bucket",
+        "_first_opens",
+        F.coalesce(
+            F.sum("_bucket_opens").over(w_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_before"),
+    )
+    numbered = local.join(carried, [*keys, "_bucket"])
+    number = F.col("_before") + F.col("_first_opens") + F.col("_opens_in")
+    return numbered.select(*keys, ts, number.cast("int").alias(out))

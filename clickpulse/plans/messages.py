@@ -58,7 +58,7 @@ def stream_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB SQL of the results above, over the topic dumps, used to check them.
 EVENT_MESSAGES_SQL = r"""
 classified AS (
-  SELECT "partition", "offset", "timestamp", value,
+  SELECT "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", value,
          CASE WHEN value IS NULL OR value = '' THEN 'empty'
               WHEN NOT COALESCE(TRY(json_valid(value)), false) THEN 'malformed'
               WHEN TRY(json_type(value)) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
@@ -106,7 +106,7 @@ MESSAGE_REJECTS_SQL = (
 
 COUNTS_MESSAGES_SQL = """
 kept AS (
-  SELECT "partition", "offset", "timestamp", value FROM count_messages
+  SELECT "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", value FROM count_messages
   WHERE key = 'event_type_agg' AND COALESCE(TRY(json_valid(value)), false)
     AND TRY(json_type(value)) = 'OBJECT'
 ),

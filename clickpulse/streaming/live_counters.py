@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickpulse.config import BATCH_SECONDS, COUNTS_KEY, COUNTS_TOPIC, PREVIEW_ROWS
 from clickpulse.functions.json_codec import sorted_counts_json
 from clickpulse.functions.parsing import category_root, millis_row_key, window_end
-from clickpulse.operators.messages import classify_event_messages
+from clickpulse.operators.messages import classify_event_messages, decode_event_messages
 from clickpulse.sources.topics import FileTopic
 from clickpulse.sources.store import list_entries
 from clickpulse.streaming.sinks import has_epoch, read_epochs, write_epoch
@@ -53,7 +53,7 @@ def count_rows(decoded: DataFrame) -> DataFrame:
 
 def batch_counts(messages: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
     """(batch_time, kind, key, event_count) over a batch frame of messages."""
-    valid = classify_event_messages(messages).where(F.col("reject_reason").isNull())
+    valid = decode_event_messages(messages)
     return (
         count_rows(valid)
         .groupBy(window_end("timestamp", batch_seconds).alias("batch_time"), "kind", "key")
@@ -111,7 +111,7 @@ class LiveCounters:
     # -- the streaming plan ------------------------------------------------
     def aggregate(self, messages: DataFrame) -> DataFrame:
         """Watermarked per-batch counts of a streaming message frame."""
-        valid = classify_event_messages(messages).where(F.col("reject_reason").isNull())
+        valid = decode_event_messages(messages)
         return (
             count_rows(valid)
             .withWatermark("timestamp", self.watermark)

@@ -30,9 +30,45 @@ def parsed_json(value: str | Column) -> Column:
     return F.try_parse_json(value)
 
 
+# A JSON string literal, escapes included.
+_STRING_LITERAL = r'"[^"\\]*(?:\\.[^"\\]*)*"'
+
+
+def _closes_once_at_end(brackets: Column) -> Column:
+    """Whether a sequence of bracket characters first returns to depth 0 at its end."""
+    steps = F.transform(
+        F.split(brackets, ""), lambda c: F.when(c.isin("{", "["), F.lit(1)).otherwise(F.lit(-1))
+    )
+    depths = F.aggregate(
+        steps,
+        F.struct(F.lit(0).alias("depth"), F.lit(0).alias("zeros")),
+        lambda acc, x: F.struct(
+            (acc["depth"] + x).alias("depth"),
+            (acc["zeros"] + F.when(acc["depth"] + x <= 0, F.lit(1)).otherwise(F.lit(0))).alias("zeros"),
+        ),
+    )
+    return (depths["zeros"] == 1) & (depths["depth"] == 0)
+
+
 def is_json_object(value: Column, parsed: Column) -> Column:
-    """Whether the text parsed and is an object (first non-blank character '{')."""
-    return parsed.isNotNull() & value.rlike(r"^\s*\{")
+    """Whether the text is exactly one JSON object, with nothing after it.
+
+    Spark's parsers stop after the first complete value, so the text after
+    it is checked here.  When the prefix parsed as an object, a text with a
+    single '}' that ends with it holds nothing else (the common, flat case,
+    two substring searches).  Otherwise, with string literals blanked out,
+    the text must start with '{', end with '}' and its brackets must first
+    close at the end.
+    """
+    first_close = F.instr(value, "}")
+    ends_with_close = F.substring(F.rtrim(value), -1, 1) == "}"
+    single_close = (first_close > 0) & (F.call_function("locate", F.lit("}"), value, first_close + 1) == 0)
+    flat = value.rlike(r"^\s*\{") & single_close & ends_with_close
+    bare = F.regexp_replace(value, _STRING_LITERAL, '""')
+    brackets = F.regexp_replace(bare, r"[^{}\[\]]", "")
+    framed = bare.rlike(r"^\s*\{") & bare.rlike(r"\}\s*\z")
+    nested = framed & F.when(brackets == "{}", F.lit(True)).otherwise(_closes_once_at_end(brackets))
+    return parsed.isNotNull() & F.when(flat, F.lit(True)).otherwise(nested)
 
 
 def json_field_type(parsed: Column, field: str) -> Column:

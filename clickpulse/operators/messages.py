@@ -62,7 +62,9 @@ def is_valid_event_message(value: str = "value"):
     parse failure, a non-object or a missing or non-string event_type fails.
     """
     v = F.col(value)
-    return v.rlike(r"^\s*\{") & F.coalesce(json_field_type(parsed_json(v), "event_type") == "STRING", F.lit(False))
+    parsed = parsed_json(v)
+    typed = F.coalesce(json_field_type(parsed, "event_type") == "STRING", F.lit(False))
+    return v.rlike(r"^\s*\{") & typed & is_json_object(v, parsed)
 
 
 def event_fields(struct_col: str = "_f") -> list:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.config import REPORT_METRICS
+from clickpulse.config import REPORT_METRICS, REPORT_TYPES
 from clickpulse.operators import brands, report
 from clickpulse.session import work_dir
-from clickpulse.sources.events import TYPED_EVENTS_SQL, load_timed, load_typed, read_event_log, typed_events
+from clickpulse.sources.events import TYPED_EVENTS_SQL, load_timed, load_typed, prefilter, read_event_log, typed_events
 from clickpulse.sources.store import VersionedTable
 from clickpulse.sources.tables import read_table
 
@@ -17,22 +17,27 @@ CELLS_SCHEMA = "row_key string, family string, qualifier string, value string"
 
 def views_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brands ranked by view events, the brand-less group included."""
-    return brands.brand_ranking(load_typed(spark, data_dir), "view")
+    return brands.brand_ranking(load_typed(spark, data_dir, ("view",)), "view")
 
 
 def carts_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brands ranked by cart events, the brand-less group included."""
-    return brands.brand_ranking(load_typed(spark, data_dir), "cart")
+    return brands.brand_ranking(load_typed(spark, data_dir, ("cart",)), "cart")
 
 
 def purchases_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brands ranked by purchase events, the brand-less group included."""
-    return brands.brand_ranking(load_typed(spark, data_dir), "purchase")
+    return brands.brand_ranking(load_typed(spark, data_dir, ("purchase",)), "purchase")
 
 
 def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 leading brands of each of the view, cart and purchase rankings."""
-    return brands.top_brands(load_typed(spark, data_dir))
+    return brands.top_brands(load_typed(spark, data_dir, REPORT_TYPES))
+
+
+def report_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows that can count in the brand report (three types, a brand)."""
+    return load_typed(spark, data_dir, REPORT_TYPES, ("brand",))
 
 
 def build_brand_report(
@@ -44,7 +49,7 @@ def build_brand_report(
     report as a new version of the report table; the previous report stays
     readable until the write commits and no brand of it survives.
     """
-    events = typed_events(log)
+    events = typed_events(prefilter(log, REPORT_TYPES, ("brand",)))
     if show:
         events.printSchema()
         brands.top_brands(events).orderBy("event_type", "position").show(60, truncate=False)
@@ -62,7 +67,7 @@ def brand_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_cells_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand report as sparse text cells, written to a cell store."""
-    cells = report.report_to_cells(brands.brand_report(load_typed(spark, data_dir)))
+    cells = report.report_to_cells(brands.brand_report(report_events(spark, data_dir)))
     table = VersionedTable(spark, work_dir(spark, "report_cells"))
     table.write(cells)
     return table.read(CELLS_SCHEMA)
@@ -90,7 +95,7 @@ def brand_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     readable until it commits.
     """
     base = report.cells_to_report(read_table(spark, data_dir, "report_cells"))
-    fresh = brands.brand_report(load_typed(spark, data_dir))
+    fresh = brands.brand_report(report_events(spark, data_dir))
     merged = base
     for metric in REPORT_METRICS:
         merged = report.merge_metric(merged, fresh, metric)
@@ -102,28 +107,28 @@ def brand_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brands whose stored counts differ from a fresh report of the event log."""
     stored = report.cells_to_report(read_table(spark, data_dir, "report_cells"))
-    fresh = brands.brand_report(load_typed(spark, data_dir))
+    fresh = brands.brand_report(report_events(spark, data_dir))
     return report.report_diff(stored, fresh)
 
 
 def brand_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion funnel per brand."""
-    return brands.brand_funnel(load_timed(spark, data_dir))
+    return brands.brand_funnel(load_timed(spark, data_dir, REPORT_TYPES, ("brand",)))
 
 
 def brand_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, purchases and average price per brand."""
-    return brands.brand_revenue(load_typed(spark, data_dir))
+    return brands.brand_revenue(load_typed(spark, data_dir, ("purchase",), ("brand",)))
 
 
 def brand_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's share of the day's views."""
-    return brands.brand_daily_share(load_timed(spark, data_dir))
+    return brands.brand_daily_share(load_timed(spark, data_dir, ("view",)))
 
 
 def brand_trend_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily views per brand with a trailing seven-day sum."""
-    return brands.brand_trend_rolling(load_timed(spark, data_dir))
+    return brands.brand_trend_rolling(load_timed(spark, data_dir, ("view",), ("brand",)))
 
 
 def cart_abandonment_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +138,7 @@ def cart_abandonment_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_users_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct users per brand and event type."""
-    return brands.approx_distinct_users_per_brand(load_typed(spark, data_dir))
+    return brands.approx_distinct_users_per_brand(load_typed(spark, data_dir, REPORT_TYPES, ("brand",)))
 
 
 # DuckDB SQL of the results above, over the input tables, used to check them.

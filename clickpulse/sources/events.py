@@ -103,14 +103,39 @@ def timed_events(log: DataFrame) -> DataFrame:
     return typed.withColumn("event_ts", event_timestamp("event_time"))
 
 
-def load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed events of the event log in ``data_dir``."""
-    return typed_events(read_event_log(spark, data_dir))
+def prefilter(log: DataFrame, event_types: tuple[str, ...] | None = None, filled: tuple[str, ...] = ()) -> DataFrame:
+    """Keep raw rows of the given exact event types whose ``filled`` columns are not blank.
 
-
-def load_timed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed events with ``event_ts`` of the event log in ``data_dir``."""
-    return timed_events(read_event_log(spark, data_dir))
+    On the raw text these tests equal the typed ones (a type name is never
+    blank; a non-blank field is never NULL), and as plain comparisons on
+    scanned columns they are pushed into the Parquet reader.
+    """
+    df = bind_by_position(log)
+    if event_types:
+        df = df.where(F.col("event_type").isin(list(event_types)))
+    for c in filled:
+        df = df.where(F.col(c) != "")
+    return df
+
+
+def load_typed(
+    spark: SparkSession,
+    data_dir: str,
+    event_types: tuple[str, ...] | None = None,
+    filled: tuple[str, ...] = (),
+) -> DataFrame:
+    """Typed events of the event log in ``data_dir``, optionally pre-filtered."""
+    return typed_events(prefilter(read_event_log(spark, data_dir), event_types, filled))
+
+
+def load_timed(
+    spark: SparkSession,
+    data_dir: str,
+    event_types: tuple[str, ...] | None = None,
+    filled: tuple[str, ...] = (),
+) -> DataFrame:
+    """Typed events with ``event_ts`` of the event log in ``data_dir``, optionally pre-filtered."""
+    return timed_events(prefilter(read_event_log(spark, data_dir), event_types, filled))
 
 
 def with_file_order(log: DataFrame, out: str = "_line") -> DataFrame:

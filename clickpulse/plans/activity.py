@@ -15,7 +15,7 @@ def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per top-level category, uncategorised views skipped."""
-    return activity.category_view_counts(load_typed(spark, data_dir))
+    return activity.category_view_counts(load_typed(spark, data_dir, ("view",), ("category_code",)))
 
 
 def daily_event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,22 +35,22 @@ def hourly_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and purchases per category code."""
-    return activity.category_revenue(load_typed(spark, data_dir))
+    return activity.category_revenue(load_typed(spark, data_dir, ("purchase",), ("price",)))
 
 
 def price_stats_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price count, range, mean and median per top-level category."""
-    return activity.price_stats_by_category(load_typed(spark, data_dir))
+    return activity.price_stats_by_category(load_typed(spark, data_dir, None, ("price", "category_code")))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate price quartiles and 99th percentile per top-level category."""
-    return activity.approx_price_quantiles(load_typed(spark, data_dir))
+    return activity.approx_price_quantiles(load_typed(spark, data_dir, None, ("price", "category_code")))
 
 
 def category_tree_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views at every level of the category path."""
-    return activity.category_tree_counts(load_typed(spark, data_dir))
+    return activity.category_tree_counts(load_typed(spark, data_dir, ("view",), ("category_code",)))
 
 
 def brand_category_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def sessionize_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions reaching each funnel stage."""
-    return sessions.session_funnel(load_typed(spark, data_dir))
+    return sessions.session_funnel(load_typed(spark, data_dir, None, ("user_session",)))
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who purchased in two or more sessions."""
-    return sessions.repeat_buyers(load_timed(spark, data_dir))
+    return sessions.repeat_buyers(load_timed(spark, data_dir, ("purchase",), ("user_id", "user_session")))
 
 
 def event_type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,17 +95,17 @@ def event_type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, carts, purchases, viewers and conversion per product."""
-    return products.product_conversion(load_typed(spark, data_dir))
+    return products.product_conversion(load_typed(spark, data_dir, None, ("product_id",)))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 most viewed products of each top-level category."""
-    return products.top_products_per_category(load_typed(spark, data_dir))
+    return products.top_products_per_category(load_typed(spark, data_dir, ("view",), ("product_id", "category_code")))
 
 
 def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products holding at least 1% of all views."""
-    return products.heavy_products(load_typed(spark, data_dir))
+    return products.heavy_products(load_typed(spark, data_dir, ("view",), ("product_id",)))
 
 
 def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent sets of products carted or bought together within sessions."""
-    return products.frequent_product_sets(load_typed(spark, data_dir))
+    return products.frequent_product_sets(load_typed(spark, data_dir, ("cart", "purchase"), ("user_session", "product_id")))
 
 
 # DuckDB SQL of the results above, over the input tables, used to check them.

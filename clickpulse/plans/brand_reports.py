@@ -133,7 +133,7 @@ def brand_trend_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_abandonment_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that carted a brand, and those that never bought it."""
-    return brands.cart_abandonment_by_brand(load_typed(spark, data_dir))
+    return brands.cart_abandonment_by_brand(load_typed(spark, data_dir, None, ("user_session", "brand")))
 
 
 def approx_distinct_users_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,15 +47,19 @@ class FileTopic:
     def segments(self) -> list[str]:
         return [d for d in list_dirs(self.spark, self.root) if d.startswith("segment-")]
 
-    def append_frame(self, frame: DataFrame) -> str:
+    def append_frame(self, frame: DataFrame, files: int | None = None) -> str:
         """Append messages that already carry partition, offset and timestamp.
 
         Each append is one segment folder; segment numbers and modification
         times increase, so a streaming reader takes them in append order.
+        A segment is split into ``files`` offset ranges (default: the
+        session's parallelism), so a micro-batch decodes it in parallel.
         """
         n = len(self.segments())
         path = f"{self.root}/segment-{n:08d}"
-        as_frame(frame.withColumn("topic", F.lit(self.name))).write.mode("errorifexists").parquet(path)
+        files = files or self.spark.sparkContext.defaultParallelism
+        framed = as_frame(frame.withColumn("topic", F.lit(self.name)))
+        framed.repartitionByRange(files, "partition", "offset").write.mode("errorifexists").parquet(path)
         time.sleep(0.01)
         return path
 
@@ -115,11 +119,15 @@ class FileTopic:
             return self.spark.createDataFrame([], FRAME_SCHEMA)
         return self.spark.read.schema(FRAME_SCHEMA).parquet(f"{self.root}/segment-*")
 
-    def read_stream(self, max_segments_per_trigger: int | None = None) -> DataFrame:
-        """The topic as a streaming frame, from the earliest segment."""
+    def read_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The topic as a streaming frame, from the earliest segment.
+
+        Without a limit each micro-batch takes every new file; a limit bounds
+        the batch size (files are taken oldest first).
+        """
         reader = self.spark.readStream.schema(FRAME_SCHEMA)
-        if max_segments_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_segments_per_trigger)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(f"{self.root}/segment-*")
 
 

@@ -38,7 +38,6 @@ COUNTS_TOPIC = "shop-counts"
 
 # Format of event_time: 'YYYY-MM-DD HH:MM:SS UTC'.
 EVENT_TIME_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC\z"
-EVENT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss z"
 
 # Defaults of the live counters and dashboard feeds.
 BATCH_SECONDS = 2

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickpulse.config import EVENT_TIME_PATTERN, EVENT_TIME_REGEX
+from clickpulse.config import EVENT_TIME_REGEX
 
 # An optional sign followed by digits and nothing else.
 _INTEGER_TEXT = r"^[+-]?[0-9]+\z"
@@ -45,11 +45,12 @@ def parse_price(c: str | Column) -> Column:
 def event_timestamp(c: str | Column) -> Column:
     """The UTC instant of 'YYYY-MM-DD HH:MM:SS UTC' text, else NULL.
 
-    The zone is parsed from the text, so the result does not depend on the
-    session time zone; impossible dates such as 30 February give NULL.
+    Once the shape is checked, Spark's own timestamp cast reads the text,
+    zone suffix included, so the result does not depend on the session time
+    zone; impossible dates such as 30 February give NULL.
     """
     c = _col(c)
-    return F.when(c.rlike(EVENT_TIME_REGEX), F.try_to_timestamp(c, F.lit(EVENT_TIME_PATTERN)))
+    return F.when(c.rlike(EVENT_TIME_REGEX), c.try_cast("timestamp"))
 
 
 def category_root(c: str | Column) -> Column:

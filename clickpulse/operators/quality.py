@@ -25,37 +25,39 @@ def _unparsable(c: str):
 def event_validation_report(log: DataFrame) -> DataFrame:
     """Per column: rows, missing (NULL), blank (""), unparsable, and repeated rows.
 
-    All per-column counters come from one aggregate over the log; repeated
-    rows are rows minus distinct rows (NULL equal to NULL), a second
-    aggregate computed as a scalar subquery.
+    One pass: identical lines are grouped first (NULL equal to NULL), which
+    also gives the repeats, and every per-column counter is a sum over the
+    distinct lines weighted by their counts, so the parsing rules run once
+    per distinct line, spread over the shuffle partitions.
     """
-    raw = bind_by_position(log)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    lines = dedup_lines(log)
+    n = F.col("occurrences")
+    aggs = [F.sum(n).alias("_rows"), F.sum(n - 1).alias("_repeats")]
     for c in EVENT_COLUMNS:
         aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"{c}__missing"),
-            F.count_if(F.col(c) == "").alias(f"{c}__blank"),
-            F.count_if(_unparsable(c)).alias(f"{c}__unparsable"),
+            F.sum(F.when(F.col(c).isNull(), n).otherwise(0)).alias(f"{c}__missing"),
+            F.sum(F.when(F.col(c) == "", n).otherwise(0)).alias(f"{c}__blank"),
+            F.sum(F.when(_unparsable(c), n).otherwise(0)).alias(f"{c}__unparsable"),
         ]
-    counters = raw.agg(*aggs)
-    repeats = raw.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_n")).agg(F.sum(F.col("_n") - 1))
+    counters = lines.agg(*aggs)
     per_column = counters.select(
         F.explode(
             F.array(
                 *[
                     F.struct(
                         F.lit(c).alias("column_name"),
-                        F.col("_rows").alias("rows"),
-                        F.col(f"{c}__missing").alias("missing"),
-                        F.col(f"{c}__blank").alias("blank"),
-                        F.col(f"{c}__unparsable").alias("unparsable"),
+                        F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint").alias("rows"),
+                        F.coalesce(F.col(f"{c}__missing"), F.lit(0)).cast("bigint").alias("missing"),
+                        F.coalesce(F.col(f"{c}__blank"), F.lit(0)).cast("bigint").alias("blank"),
+                        F.coalesce(F.col(f"{c}__unparsable"), F.lit(0)).cast("bigint").alias("unparsable"),
+                        F.coalesce(F.col("_repeats"), F.lit(0)).cast("bigint").alias("duplicate_rows"),
                     )
                     for c in EVENT_COLUMNS
                 ]
             )
         ).alias("r")
     ).select("r.*")
-    return per_column.withColumn("duplicate_rows", F.coalesce(repeats.scalar(), F.lit(0)).cast("bigint"))
+    return per_column
 
 
 def dedup_lines(log: DataFrame) -> DataFrame:

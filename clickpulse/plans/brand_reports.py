@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from clickpulse.config import REPORT_METRICS, REPORT_TYPES
 from clickpulse.operators import brands, report
 from clickpulse.session import work_dir
-from clickpulse.sources.events import TYPED_EVENTS_SQL, load_timed, load_typed, prefilter, read_event_log, typed_events
+from clickpulse.sources.events import (
+    TYPED_EVENTS_SQL,
+    load_timed,
+    load_typed,
+    prefilter,
+    read_event_csv,
+    read_event_log,
+    typed_events,
+)
 from clickpulse.sources.store import VersionedTable
 from clickpulse.sources.tables import read_table
 
@@ -58,6 +66,11 @@ def build_brand_report(
     return table.read(REPORT_SCHEMA)
 
 
+def brand_report_from_csv(spark: SparkSession, csv_path: str, report_root: str, show: bool = True) -> DataFrame:
+    """The batch brand report over event CSV files (header, nine columns)."""
+    return build_brand_report(spark, read_event_csv(spark, csv_path), report_root, show)
+
+
 def brand_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch brand report of the event log, stored as a fresh report table."""
     return build_brand_report(

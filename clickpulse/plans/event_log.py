@@ -42,17 +42,20 @@ def event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def archive_events_by_day(events: DataFrame, path: str) -> None:
+def archive_events_by_day(events: DataFrame, path: str, max_rows_per_file: int = 5_000_000) -> None:
     """Write distinct typed events partitioned by UTC day of event time.
 
     Dynamic partition overwrite replaces only the days present in
-    ``events``; rows without a valid event time go to the NULL day.
+    ``events``; rows without a valid event time go to the NULL day.  Rows
+    stay spread as the de-duplication left them (hashed on the whole row),
+    so a busy day is written by many tasks, and files are capped at
+    ``max_rows_per_file`` rows.
     """
     archived = events.distinct().withColumn("day", F.to_date("event_ts"))
     (
-        archived.repartition("day")
-        .write.mode("overwrite")
+        archived.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", max_rows_per_file)
         .partitionBy("day")
         .parquet(path)
     )

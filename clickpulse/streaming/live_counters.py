@@ -33,8 +33,8 @@ from clickpulse.sources.topics import FileTopic
 from clickpulse.sources.store import list_entries
 from clickpulse.streaming.sinks import has_epoch, read_epochs, write_epoch
 
-COUNTS_SCHEMA = "batch_time timestamp, kind string, key string, event_count bigint"
-HISTORY_SCHEMA = "row_key string, batch_time timestamp, event_type string, event_count bigint"
+# One table holds both kinds, partitioned by kind: the 'type' partition is the history.
+COUNTS_SCHEMA = "row_key string, batch_time timestamp, key string, event_count bigint, kind string"
 
 
 def count_rows(decoded: DataFrame) -> DataFrame:
@@ -103,7 +103,6 @@ class LiveCounters:
         self.root = self.root.rstrip("/")
         self.checkpoint = f"{self.root}/checkpoint"
         self.rejects_checkpoint = f"{self.root}/rejects_checkpoint"
-        self.history_path = f"{self.root}/history"
         self.counts_path = f"{self.root}/batch_counts"
         self.rejects_path = f"{self.root}/rejects"
         self.counts_topic = FileTopic(self.spark, f"{self.root}/counts_topic", COUNTS_TOPIC)
@@ -142,14 +141,10 @@ class LiveCounters:
                 "value",
             )
             self.counts_topic.write_segment(frame, seq)
-            history = types.select(
-                millis_row_key("batch_time").alias("row_key"),
-                "batch_time",
-                F.col("key").alias("event_type"),
-                "event_count",
-            )
-            write_epoch(history, self.history_path, seq)
-            write_epoch(counts, self.counts_path, seq)
+            # History rows (kind 'type', keyed '<epoch millis> ms') and category
+            # counts are written by one job, partitioned by kind.
+            stored = counts.select(millis_row_key("batch_time").alias("row_key"), "batch_time", "key", "event_count", "kind")
+            write_epoch(stored, self.counts_path, seq, partition_by=["kind"])
         finally:
             counts.unpersist()
 
@@ -200,7 +195,7 @@ class LiveCounters:
         if last is None:
             return
         seq = 2 * last + 1
-        if has_epoch(self.spark, self.history_path, seq) or has_epoch(self.spark, self.counts_path, seq):
+        if has_epoch(self.spark, self.counts_path, seq):
             return
         state = self.spark.read.format("statestore").load(self.checkpoint)
         # The value struct holds the count buffer; its field name is internal.
@@ -221,13 +216,14 @@ class LiveCounters:
     def batch_counts(self) -> DataFrame:
         """(batch_time, kind, key, event_count): the newest rows per batch and key."""
         log = read_epochs(self.spark, self.counts_path, COUNTS_SCHEMA)
-        latest = log.groupBy("batch_time", "kind", "key").agg(F.max_by("event_count", "seq").alias("event_count"))
-        return latest
+        return log.groupBy("batch_time", "kind", "key").agg(F.max_by("event_count", "seq").alias("event_count"))
 
     def history(self) -> DataFrame:
         """(batch_time, event_type, event_count) of the stored type history."""
-        log = read_epochs(self.spark, self.history_path, HISTORY_SCHEMA)
-        return log.groupBy("batch_time", "event_type").agg(F.max_by("event_count", "seq").alias("event_count"))
+        log = read_epochs(self.spark, self.counts_path, COUNTS_SCHEMA).where(F.col("kind") == "type")
+        return log.groupBy("batch_time", F.col("key").alias("event_type")).agg(
+            F.max_by("event_count", "seq").alias("event_count")
+        )
 
     def history_cells(self) -> DataFrame:
         """The history as store cells: (row_key, family, qualifier, value)."""

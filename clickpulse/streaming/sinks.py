@@ -18,9 +18,12 @@ def seq_folder(root: str, seq: int) -> str:
     return f"{root.rstrip('/')}/seq={seq:020d}"
 
 
-def write_epoch(df: DataFrame, root: str, seq: int) -> None:
+def write_epoch(df: DataFrame, root: str, seq: int, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as the output of sequence number ``seq`` (replacing it)."""
-    df.write.mode("overwrite").parquet(seq_folder(root, seq))
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(seq_folder(root, seq))
 
 
 def has_epoch(spark: SparkSession, root: str, seq: int) -> bool:

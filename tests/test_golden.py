@@ -193,3 +193,27 @@ def test_latest_points_keeps_newest_in_order(spark):
     got = messages.latest_points(messages.live_points(frame), 15).orderBy("position").collect()
     assert [r["view_count"] for r in got] == list(range(3, 18))
     assert [r["position"] for r in got] == list(range(1, 16))
+
+
+def test_sql_rankings_equal_dataframe_rankings(spark, sf_dir):
+    from clickpulse.sources.events import load_typed
+    from clickpulse.sources.sql import brand_ranking_sql, register_events, schema_text
+
+    events = load_typed(spark, sf_dir)
+    view = register_events(events, "shop_events_typed")
+    assert "brand: string" in schema_text(events)
+    for t in ("view", "cart", "purchase"):
+        got = sorted(tuple(r) for r in brand_ranking_sql(spark, t, view).collect())
+        want = sorted(tuple(r) for r in brands.brand_ranking(events, t).collect())
+        assert got == want
+
+
+def test_brand_report_from_csv_replaces_the_report(spark, golden, tmp_path):
+    from clickpulse.plans.brand_reports import build_brand_report
+
+    root = str(tmp_path / "report")
+    # A first report over made-up rows holds a brand the second run lacks.
+    stale = golden.where(F.col("brand") == "sony").withColumn("event_type", F.lit("view"))
+    build_brand_report(spark, stale, root, show=False)
+    got = {r["brand"] for r in build_brand_report(spark, golden, root, show=False).collect()}
+    assert got == {"apple", "dell", "hp", "msi", "samsung"}

@@ -73,9 +73,7 @@ def brand_report_from_csv(spark: SparkSession, csv_path: str, report_root: str,
 
 def brand_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch brand report of the event log, stored as a fresh report table."""
-    return build_brand_report(
-        spark, read_event_log(spark, data_dir), work_dir(spark, "brand_report"), show=False
-    )
+    return build_brand_report(spark, read_event_log(spark, data_dir), work_dir(spark, "brand_report"))
 
 
 def report_cells_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,7 @@ class LiveCounters:
     batch_seconds: int = BATCH_SECONDS
     watermark: str = "10 seconds"
     preview_rows: int = PREVIEW_ROWS
-    show: bool = False
+    show: bool = True
 
     def __post_init__(self):
         self.root = self.root.rstrip("/")
@@ -125,6 +125,8 @@ class LiveCounters:
             if counts.isEmpty():
                 return
             if self.show:
+                # Console preview: up to ``preview_rows`` counts per batch and kind
+                # (``show`` prints the first 20 preview rows of the epoch).
                 for kind in ("type", "category"):
                     batch_preview(counts, self.preview_rows, kind).orderBy("batch_time", "position").show(
                         truncate=False

@@ -55,3 +55,21 @@ def test_counts_topic_has_one_message_per_batch(spark, small_dir, tmp_path):
     assert messages.count() == history.select("batch_time").distinct().count()
     assert messages.select("timestamp").distinct().count() == messages.count()
     assert messages.where(F.col("key") != "event_type_agg").count() == 0
+
+
+def test_restart_with_nothing_new_writes_nothing(spark, small_dir, tmp_path):
+    from clickpulse.sources.store import list_entries
+    from clickpulse.sources.tables import read_table
+    from clickpulse.sources.topics import FileTopic
+    from clickpulse.streaming.live_counters import LiveCounters
+
+    topic = FileTopic(spark, str(tmp_path / "events"), "shop-events")
+    topic.load_dump(read_table(spark, small_dir, "event_messages"), 1)
+    job = LiveCounters(spark, str(tmp_path / "job"), show=False)
+    job.run_available(topic.read_stream())
+    job.drain()
+    before = (list_entries(spark, job.counts_path), job.counts_topic.segments(), sorted(tuple(r) for r in job.history().collect()))
+    job.run_available(topic.read_stream())
+    job.drain()
+    after = (list_entries(spark, job.counts_path), job.counts_topic.segments(), sorted(tuple(r) for r in job.history().collect()))
+    assert before == after

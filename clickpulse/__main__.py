@@ -1,9 +1,11 @@
 """Run one clickpulse job from the command line.
 
-    python -m clickpulse JOB DATA_DIR [--show N] [--master URL]
+    python -m clickpulse JOB DATA_DIR [--show N] [--master URL] [--checkpoint-dir DIR]
 
 DATA_DIR holds the input tables as ``<name>.parquet``.  Jobs that write
-tables put them below the session's ``spark.checkpoint.dir``.
+tables put them below the session's ``spark.checkpoint.dir``; on a cluster
+that names a shared file system.  ``--checkpoint-dir`` is used only when the
+session names none.
 """
 
 from __future__ import annotations
@@ -30,8 +32,13 @@ def main() -> None:
     parser.add_argument("data_dir")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--checkpoint-dir", default=None)
     args = parser.parse_args()
     spark = build_session(f"clickpulse-{args.job}", args.master)
+    if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir() and not spark.conf.get(
+        "spark.checkpoint.dir", None
+    ):
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     result = find_job(args.job)(spark, args.data_dir)
     result.show(args.show, truncate=False)
 

@@ -123,3 +123,4 @@ def backfill_into_changelog(
     table = KeyedChangelog(spark, f"{root}/table", keys, schema)
     run_into_changelog(aggregated, table, f"{root}/checkpoint", {"availableNow": True}).awaitTermination()
     return table.read()
+

@@ -31,7 +31,7 @@ from clickpulse.functions.parsing import category_root, millis_row_key, window_e
 from clickpulse.operators.messages import classify_event_messages, decode_event_messages
 from clickpulse.sources.topics import FileTopic
 from clickpulse.sources.store import list_entries
-from clickpulse.streaming.sinks import has_epoch, read_epochs, write_epoch
+from clickpulse.streaming.sinks import compact_epochs, has_epoch, read_epochs, write_epoch
 
 # One table holds both kinds, partitioned by kind: the 'type' partition is the history.
 COUNTS_SCHEMA = "row_key string, batch_time timestamp, key string, event_count bigint, kind string"
@@ -214,6 +214,10 @@ class LiveCounters:
         commits = [int(n) for n in list_entries(self.spark, f"{self.checkpoint}/commits") if n.isdigit()]
         return max(commits) if commits else None
 
+    def compact(self) -> int | None:
+        """Fold the epochs written so far into one snapshot of the counts."""
+        return compact_epochs(self.spark, self.counts_path, COUNTS_SCHEMA, ["batch_time", "kind", "key"])
+
     # -- reading the outputs -----------------------------------------------
     def batch_counts(self) -> DataFrame:
         """(batch_time, kind, key, event_count): the newest rows per batch and key."""

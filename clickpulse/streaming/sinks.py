@@ -4,6 +4,12 @@
 with the same epoch id and the same input.  Every sink here writes one
 folder per epoch and overwrites it on a retry, so a replayed epoch replaces
 its own output and never adds to it.
+
+A long-running stream makes many epoch folders (one every trigger).
+``compact_epochs`` folds all committed epochs into a snapshot folder
+(``_compacted/upto=<seq>``, hidden from partition discovery); readers take
+the newest snapshot plus the epochs after it, so reads stay small.  Epoch
+folders already folded are left for the store's operator to expire.
 """
 
 from __future__ import annotations
@@ -14,6 +20,9 @@ from pyspark.sql import functions as F
 from clickpulse.sources.store import list_dirs, path_exists
 
 
+COMPACTED = "_compacted"
+
+
 def seq_folder(root: str, seq: int) -> str:
     return f"{root.rstrip('/')}/seq={seq:020d}"
 
@@ -30,11 +39,63 @@ def has_epoch(spark: SparkSession, root: str, seq: int) -> bool:
     return path_exists(spark, f"{seq_folder(root, seq)}/_SUCCESS")
 
 
+def committed_seqs(spark: SparkSession, root: str) -> list[int]:
+    """Sequence numbers of the epoch folders that finished writing."""
+    seqs = [int(d.split("=", 1)[1]) for d in list_dirs(spark, root) if d.startswith("seq=")]
+    return sorted(q for q in seqs if has_epoch(spark, root, q))
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> int | None:
+    """The ``upto`` sequence number of the newest committed snapshot, if any."""
+    base = f"{root.rstrip('/')}/{COMPACTED}"
+    done = [
+        int(d.split("=", 1)[1])
+        for d in list_dirs(spark, base)
+        if d.startswith("upto=") and path_exists(spark, f"{base}/{d}/_SUCCESS")
+    ]
+    return max(done) if done else None
+
+
 def read_epochs(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All committed epoch outputs below ``root`` with their ``seq`` column."""
-    if not any(d.startswith("seq=") for d in list_dirs(spark, root)):
-        return spark.createDataFrame([], schema + ", seq long")
-    return spark.read.schema(schema + ", seq long").parquet(root)
+    """Committed outputs below ``root`` with their ``seq`` column.
+
+    Rows come from the newest snapshot and from the epochs after it (the
+    ``seq`` filter prunes older epoch folders).
+    """
+    full = schema + ", seq long"
+    snap = latest_snapshot(spark, root)
+    parts = []
+    if any(d.startswith("seq=") for d in list_dirs(spark, root)):
+        epochs = spark.read.schema(full).parquet(root)
+        parts.append(epochs if snap is None else epochs.where(F.col("seq") > snap))
+    if snap is not None:
+        parts.append(spark.read.schema(full).parquet(f"{root.rstrip('/')}/{COMPACTED}/upto={snap}"))
+    if not parts:
+        return spark.createDataFrame([], full)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def compact_epochs(spark: SparkSession, root: str, schema: str, keys: list[str]) -> int | None:
+    """Fold every committed epoch into a snapshot of the newest row per key.
+
+    Returns the snapshot's ``upto`` sequence number (None when there is
+    nothing to fold).  Running it again with no new epochs writes nothing.
+    """
+    seqs = committed_seqs(spark, root)
+    if not seqs:
+        return None
+    upto = seqs[-1]
+    if latest_snapshot(spark, root) == upto:
+        return upto
+    log = read_epochs(spark, root, schema).where(F.col("seq") <= upto)
+    values = [c for c in log.columns if c not in keys and c != "seq"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, "seq"), "seq").alias("_v"))
+    snapshot = latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col("_v.seq").alias("seq"))
+    snapshot.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{COMPACTED}/upto={upto}")
+    return upto
 
 
 class KeyedChangelog:
@@ -54,6 +115,10 @@ class KeyedChangelog:
     def upsert(self, df: DataFrame, epoch_id: int) -> None:
         write_epoch(df, self.root, epoch_id)
 
+    def compact(self) -> int | None:
+        """Fold the upserts written so far into one snapshot."""
+        return compact_epochs(self.spark, self.root, self.schema, self.keys)
+
     def read(self) -> DataFrame:
         log = read_epochs(self.spark, self.root, self.schema)
         values = [c for c in log.columns if c not in self.keys and c != "seq"]

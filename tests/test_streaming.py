@@ -74,3 +74,31 @@ def test_restart_with_nothing_new_writes_nothing(spark, small_dir, tmp_path):
     after = (list_entries(spark, job.counts_path), job.counts_topic.segments(), sorted(tuple(r) for r in job.history().collect()))
     assert before == after
 
+
+
+def test_compaction_keeps_history_and_later_epochs(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from clickpulse.sources.tables import read_table
+    from clickpulse.sources.topics import FileTopic
+    from clickpulse.streaming.live_counters import LiveCounters
+
+    dump = read_table(spark, small_dir, "event_messages")
+    mid = dump.agg(F.percentile_approx("offset", 0.5)).first()[0]
+    topic = FileTopic(spark, str(tmp_path / "events"), "shop-events")
+    topic.append_frame(dump.where(F.col("offset") <= mid))
+    job = LiveCounters(spark, str(tmp_path / "job"), show=False)
+    job.run_available(topic.read_stream())
+    before = sorted(tuple(r) for r in job.history().collect())
+    first = job.compact()
+    assert first is not None and job.compact() == first
+    assert sorted(tuple(r) for r in job.history().collect()) == before
+    topic.append_frame(dump.where(F.col("offset") > mid))
+    job.run_available(topic.read_stream())
+    job.drain()
+    reference = LiveCounters(spark, str(tmp_path / "reference"), show=False)
+    whole = FileTopic(spark, str(tmp_path / "whole"), "shop-events")
+    whole.append_frame(dump)
+    reference.run_available(whole.read_stream())
+    reference.drain()
+    assert sorted(tuple(r) for r in job.history().collect()) == sorted(tuple(r) for r in reference.history().collect())

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.config import REPORT_FAMILY, REPORT_METRICS
+from clickpulse.config import DEFAULT_WATCHLIST, REPORT_FAMILY, REPORT_METRICS
 from clickpulse.functions.parsing import count_text_value
 
 
@@ -111,6 +111,13 @@ def report_diff(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
+def watchlist_frame(spark, brands: tuple[str, ...] | list[str] = DEFAULT_WATCHLIST) -> DataFrame:
+    """A watchlist (position, brand) from a list of brands in display order."""
+    return spark.createDataFrame(
+        [(i + 1, b) for i, b in enumerate(brands)], "position int, brand string"
+    )
+
+
 def watchlist_lookup(watchlist: DataFrame, cells: DataFrame, family: str = REPORT_FAMILY) -> DataFrame:
     """(position, brand, three counts, complete) for each watchlist row, in list order.
 

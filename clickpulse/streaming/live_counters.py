@@ -29,7 +29,7 @@ from clickpulse.config import BATCH_SECONDS, COUNTS_KEY, COUNTS_TOPIC, PREVIEW_R
 from clickpulse.functions.json_codec import sorted_counts_json
 from clickpulse.functions.parsing import category_root, millis_row_key, window_end
 from clickpulse.operators.messages import classify_event_messages, decode_event_messages
-from clickpulse.sources.topics import FileTopic
+from clickpulse.sources.topics import FileTopic, kafka_write
 from clickpulse.sources.store import list_entries
 from clickpulse.streaming.sinks import compact_epochs, has_epoch, read_epochs, write_epoch
 
@@ -90,7 +90,12 @@ def counts_messages(type_counts: DataFrame) -> DataFrame:
 
 @dataclass
 class LiveCounters:
-    """One deployment of the live counters, with all its state below ``root``."""
+    """One deployment of the live counters, with all its state below ``root``.
+
+    Counts messages go to a file topic below ``root``, or to the Kafka topic
+    ``counts_topic_name`` when ``kafka_servers`` is given (Kafka delivery is
+    at least once: a retried epoch may publish its messages again).
+    """
 
     spark: SparkSession
     root: str
@@ -98,6 +103,8 @@ class LiveCounters:
     watermark: str = "10 seconds"
     preview_rows: int = PREVIEW_ROWS
     show: bool = True
+    kafka_servers: str | None = None
+    counts_topic_name: str = COUNTS_TOPIC
 
     def __post_init__(self):
         self.root = self.root.rstrip("/")
@@ -105,7 +112,7 @@ class LiveCounters:
         self.rejects_checkpoint = f"{self.root}/rejects_checkpoint"
         self.counts_path = f"{self.root}/batch_counts"
         self.rejects_path = f"{self.root}/rejects"
-        self.counts_topic = FileTopic(self.spark, f"{self.root}/counts_topic", COUNTS_TOPIC)
+        self.counts_topic = FileTopic(self.spark, f"{self.root}/counts_topic", self.counts_topic_name)
 
     # -- the streaming plan ------------------------------------------------
     def aggregate(self, messages: DataFrame) -> DataFrame:
@@ -142,7 +149,10 @@ class LiveCounters:
                 "key",
                 "value",
             )
-            self.counts_topic.write_segment(frame, seq)
+            if self.kafka_servers:
+                kafka_write(frame, self.kafka_servers, self.counts_topic_name)
+            else:
+                self.counts_topic.write_segment(frame, seq)
             # History rows (kind 'type', keyed '<epoch millis> ms') and category
             # counts are written by one job, partitioned by kind.
             stored = counts.select(millis_row_key("batch_time").alias("row_key"), "batch_time", "key", "event_count", "kind")

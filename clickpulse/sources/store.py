@@ -65,8 +65,10 @@ class VersionedTable:
 
     def write(self, df: DataFrame) -> str:
         """Write ``df`` as a new version; returns its folder."""
-        versions = self.versions()
-        n = max(int(time.time() * 1000), (versions[-1] + 1) if versions else 0)
+        # Number past every folder, committed or not, so a new write never
+        # lands in the remains of a failed one.
+        taken = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, self.root) if d.startswith("version=")]
+        n = max(int(time.time() * 1000), (max(taken) + 1) if taken else 0)
         path = f"{self.root}/version={n}"
         df.write.mode("errorifexists").parquet(path)
         return path

@@ -52,6 +52,17 @@ def live_counters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.batch_counts()
 
 
+def live_history_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count history as keyed-store cells: row key '<epoch millis> ms',
+    family 'events', one cell per event type holding its count as text."""
+    root = work_dir(spark, "live_history_cells")
+    topic = mirror_topic(spark, data_dir, "event_messages", EVENT_TOPIC, f"{root}/event_topic")
+    job = LiveCounters(spark, f"{root}/counters")
+    job.run_available(topic.read_stream())
+    job.drain()
+    return job.history_cells()
+
+
 def live_counters_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the counters part-way and resume them on the same checkpoint.
 
@@ -142,3 +153,11 @@ WHERE position <= 10"""
 )
 
 LIVE_SERIES_JOB_SQL = LIVE_SERIES_SQL
+
+LIVE_HISTORY_CELLS_SQL = (
+    LIVE_BATCH_COUNTS_SQL
+    + """
+SELECT CAST(epoch_ms(batch_time) AS VARCHAR) || ' ms' AS row_key, 'events' AS family, key AS qualifier,
+       CAST(event_count AS VARCHAR) AS value
+FROM counts WHERE kind = 'type'"""
+)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickpulse.config import BATCH_SECONDS, COUNTS_KEY, COUNTS_TOPIC, PREVIEW_ROWS
+from clickpulse.config import BATCH_SECONDS, COUNTS_KEY, COUNTS_TOPIC, HISTORY_FAMILY, PREVIEW_ROWS
 from clickpulse.functions.json_codec import sorted_counts_json
 from clickpulse.functions.parsing import category_root, millis_row_key, window_end
 from clickpulse.operators.messages import classify_event_messages, decode_event_messages
@@ -246,7 +246,7 @@ class LiveCounters:
         h = self.history()
         return h.select(
             millis_row_key("batch_time").alias("row_key"),
-            F.lit("events").alias("family"),
+            F.lit(HISTORY_FAMILY).alias("family"),
             F.col("event_type").alias("qualifier"),
             F.col("event_count").cast("string").alias("value"),
         )

@@ -12,6 +12,7 @@ CASES = [
     (live.live_counters_job, live.LIVE_COUNTERS_SQL),
     (live.live_counters_restart, live.LIVE_HISTORY_SQL),
     (live.live_counters_replay, live.LIVE_HISTORY_SQL),
+    (live.live_history_cells, live.LIVE_HISTORY_CELLS_SQL),
     (live.batch_top_categories, live.BATCH_TOP_CATEGORIES_SQL),
     (live.live_series_job, live.LIVE_SERIES_JOB_SQL),
     (sa.event_time_window_counts, sa.EVENT_TIME_WINDOW_COUNTS_SQL),

@@ -55,10 +55,10 @@ def read_event_csv(spark: SparkSession, path: str, multiline: bool = False) -> D
 
 
 def write_event_csv(events: DataFrame, path: str) -> None:
-    """Write text events as CSV with a header; blanks stay empty fields."""
+    """Write text events as CSV with a header to a new ``path``; blanks stay empty fields."""
     (
         bind_by_position(events)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("emptyValue", "")

@@ -2,8 +2,7 @@
 
 Counts are partial-aggregated on the map side, so the hot brand and the
 dominant ``view`` type shrink to one row per task before the shuffle.
-Rankings number an aggregated table whose size is the number of brands,
-never the number of events.
+Full rankings are numbered from a distributed sort, never in one task.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.config import REPORT_METRICS, REPORT_TYPES, TOP_BRANDS
+from clickpulse.functions.ranking import global_positions
 
 
 def count_per_brand(events: DataFrame, event_type: str, count_col: str | None = None) -> DataFrame:
@@ -32,12 +32,13 @@ def ranking_order(count_col: str) -> list[Column]:
 def brand_ranking(events: DataFrame, event_type: str, count_col: str | None = None) -> DataFrame:
     """(position, brand, count): every brand of ``event_type`` ranked, NULL brand included.
 
-    The window runs over the aggregated table, one row per brand.
+    Positions come from a distributed sort of the aggregated brand counts,
+    so no single task holds the whole ranking.
     """
     count_col = count_col or f"{event_type}_count"
     counts = count_per_brand(events, event_type, count_col)
-    position = F.row_number().over(Window.orderBy(*ranking_order(count_col)))
-    return counts.select(position.cast("int").alias("position"), "brand", count_col)
+    ranked = global_positions(counts, ranking_order(count_col))
+    return ranked.select(F.col("position").cast("int").alias("position"), "brand", count_col)
 
 
 def top_brands(events: DataFrame, n: int = TOP_BRANDS, types: tuple[str, ...] = REPORT_TYPES) -> DataFrame:

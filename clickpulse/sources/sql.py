@@ -8,8 +8,10 @@ operators, with the same pruning and partial aggregation.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpulse.config import REPORT_TYPES
+from clickpulse.functions.ranking import global_positions
 
 
 def register_events(events: DataFrame, name: str = "events") -> str:
@@ -24,18 +26,22 @@ def schema_text(events: DataFrame) -> str:
 
 
 def ranking_sql(event_type: str, view: str = "events") -> str:
-    """SQL text ranking brands by rows of exactly ``event_type`` (NULL brand a group)."""
+    """SQL text counting rows of exactly ``event_type`` per brand (NULL brand a
+    group), sorted by count descending, then brand ascending with NULL last."""
     if event_type not in REPORT_TYPES:
         raise ValueError(f"event type must be one of {REPORT_TYPES}")
     metric = f"{event_type}_count"
     return (
-        f"SELECT CAST(row_number() OVER (ORDER BY {metric} DESC, brand ASC NULLS LAST) AS INT) AS position, "
-        f"brand, {metric} FROM ("
         f"SELECT brand, COUNT(event_type) AS {metric} FROM {view} "
-        f"WHERE event_type = '{event_type}' GROUP BY brand)"
+        f"WHERE event_type = '{event_type}' GROUP BY brand "
+        f"ORDER BY {metric} DESC, brand ASC NULLS LAST"
     )
 
 
 def brand_ranking_sql(spark: SparkSession, event_type: str, view: str = "events") -> DataFrame:
-    """The brand ranking of ``event_type`` run as SQL over a registered view."""
-    return spark.sql(ranking_sql(event_type, view))
+    """The brand ranking of ``event_type`` run as SQL over a registered view,
+    numbered from the distributed sort."""
+    metric = f"{event_type}_count"
+    counts = spark.sql(ranking_sql(event_type, view))
+    ranked = global_positions(counts, [F.col(metric).desc(), F.col("brand").asc_nulls_last()])
+    return ranked.select(F.col("position").cast("int").alias("position"), "brand", metric)

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickpulse.functions.ranking import global_positions
 from clickpulse.sources.store import list_dirs
 
 FRAME_SCHEMA = T.StructType(
@@ -92,9 +93,9 @@ class FileTopic:
     def append_values(self, values: DataFrame, order_col: str, partition: int = 0) -> str:
         """Append (key, value) messages to one partition in ``order_col`` order.
 
-        Offsets continue after the partition's last offset.  Positions are
-        assigned by ``with_positions`` (per-task numbering plus per-task
-        offsets), never by a single global window.
+        Offsets continue after the partition's last offset.  Positions come
+        from a distributed sort (``global_positions``), never from a single
+        global window.
         """
         start = 0
         if self.segments():
@@ -102,7 +103,7 @@ class FileTopic:
                 self.read().where(F.col("partition") == partition).agg(F.max("offset")).first()[0]
             )
             start = 0 if last is None else last + 1
-        numbered = with_positions(values, order_col, "_pos")
+        numbered = global_positions(values, [order_col], "_pos", start=0)
         frame = numbered.select(
             F.lit(self.name).alias("topic"),
             F.lit(partition).alias("partition"),
@@ -131,31 +132,6 @@ class FileTopic:
         return reader.parquet(f"{self.root}/segment-*")
 
 
-def with_positions(df: DataFrame, order_col: str, out: str) -> DataFrame:
-    """Number rows 0, 1, 2, ... in ``order_col`` order without a global window.
-
-    Rows are range-partitioned and sorted; each task numbers its own rows
-    and adds the number of rows in the tasks before it (a table with one row
-    per task).
-    """
-    ordered = df.repartitionByRange(order_col).sortWithinPartitions(order_col)
-    # A reliable checkpoint fixes the task numbering for both uses below.
-    tagged = ordered.withColumn("_task", F.spark_partition_id()).checkpoint()
-    local = tagged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_task").orderBy(order_col)) - 1
-    )
-    sizes = tagged.groupBy("_task").agg(F.count(F.lit(1)).alias("_n"))
-    starts = sizes.select(
-        "_task",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_start"),
-    )
-    return local.join(F.broadcast(starts), "_task").withColumn(out, F.col("_start") + F.col("_local")).drop(
-        "_task", "_local", "_start"
-    )
-
-
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, **options: str) -> DataFrame:
     """A Kafka topic as a streaming message frame, from the earliest offset."""
     reader = (

@@ -38,3 +38,24 @@ def test_late_events_with_small_offset_ranges(spark, sf_dir, duck):
 def test_resent_copies_with_small_offset_ranges(spark, sf_dir, duck):
     got = messages.drop_resent_messages(read_table(spark, sf_dir, "event_messages"), offsets_per_bucket=7)
     assert_same(got, duck, STREAM_MESSAGE_DEDUP_SQL)
+
+
+def test_global_positions_are_consecutive_in_order(spark):
+    from pyspark.sql import functions as F
+
+    from clickpulse.functions.ranking import global_positions
+
+    df = spark.range(0, 5000, numPartitions=7).select(
+        (F.col("id") % 97).alias("score"), F.col("id").cast("string").alias("name")
+    )
+    got = global_positions(df, [F.col("score").desc(), F.col("name").asc()]).collect()
+    ordered = sorted(((r["score"], r["name"]) for r in got), key=lambda t: (-t[0], t[1]))
+    by_key = {(r["score"], r["name"]): r["position"] for r in got}
+    assert [by_key[k] for k in ordered] == list(range(1, 5001))
+
+
+def test_global_positions_of_nothing(spark):
+    from clickpulse.functions.ranking import global_positions
+
+    empty = spark.createDataFrame([], "score long, name string")
+    assert global_positions(empty, ["score"]).count() == 0

@@ -97,9 +97,9 @@ def test_compaction_keeps_history_and_later_epochs(spark, small_dir, tmp_path):
     topic.append_frame(dump.where(F.col("offset") > mid))
     job.run_available(topic.read_stream())
     job.drain()
-    reference = LiveCounters(spark, str(tmp_path / "reference"), show=False)
+    uninterrupted = LiveCounters(spark, str(tmp_path / "uninterrupted"), show=False)
     whole = FileTopic(spark, str(tmp_path / "whole"), "shop-events")
     whole.append_frame(dump)
-    reference.run_available(whole.read_stream())
-    reference.drain()
-    assert sorted(tuple(r) for r in job.history().collect()) == sorted(tuple(r) for r in reference.history().collect())
+    uninterrupted.run_available(whole.read_stream())
+    uninterrupted.drain()
+    assert sorted(tuple(r) for r in job.history().collect()) == sorted(tuple(r) for r in uninterrupted.history().collect())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.config import REPORT_METRICS, REPORT_TYPES
+from clickpulse.config import REPORT_METRICS, REPORT_TYPES, TOP_BRANDS
 from clickpulse.operators import brands, report
 from clickpulse.session import work_dir
 from clickpulse.sources.events import (
@@ -23,19 +23,26 @@ REPORT_SCHEMA = "brand string, view_count bigint, cart_count bigint, purchase_co
 CELLS_SCHEMA = "row_key string, family string, qualifier string, value string"
 
 
-def views_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Brands ranked by view events, the brand-less group included."""
-    return brands.brand_ranking(load_typed(spark, data_dir, ("view",)), "view")
+def _ranking(spark: SparkSession, data_dir: str, event_type: str, show: bool) -> DataFrame:
+    ranked = brands.brand_ranking(load_typed(spark, data_dir, (event_type,)), event_type)
+    if show:
+        ranked.orderBy("position").show(TOP_BRANDS, truncate=False)
+    return ranked
+
+
+def views_per_brand(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
+    """Brands ranked by view events, the brand-less group included; shows the first 20."""
+    return _ranking(spark, data_dir, "view", show)
 
 
-def carts_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Brands ranked by cart events, the brand-less group included."""
-    return brands.brand_ranking(load_typed(spark, data_dir, ("cart",)), "cart")
+def carts_per_brand(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
+    """Brands ranked by cart events, the brand-less group included; shows the first 20."""
+    return _ranking(spark, data_dir, "cart", show)
 
 
-def purchases_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Brands ranked by purchase events, the brand-less group included."""
-    return brands.brand_ranking(load_typed(spark, data_dir, ("purchase",)), "purchase")
+def purchases_per_brand(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
+    """Brands ranked by purchase events, the brand-less group included; shows the first 20."""
+    return _ranking(spark, data_dir, "purchase", show)
 
 
 def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,3 +73,32 @@ def window_end(ts: str | Column, seconds: int) -> Column:
 def millis_row_key(ts: str | Column) -> Column:
     """History row key of a batch time: '<epoch millis> ms'."""
     return F.concat(F.unix_millis(_col(ts)).cast("string"), F.lit(" ms"))
+
+
+# Calendar keys computed from epoch seconds, so they are UTC whatever the
+# session time zone.
+def utc_day(ts: str | Column) -> Column:
+    """The UTC calendar day of an instant."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
+
+
+def utc_hour(ts: str | Column) -> Column:
+    """The start of the UTC hour holding an instant."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / F.lit(3600)) * F.lit(3600))
+
+
+def utc_week(ts: str | Column) -> Column:
+    """The Monday starting the UTC week of an instant (1970-01-01 was a Thursday)."""
+    day = F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int")
+    return F.date_from_unix_date(day - F.pmod(day + F.lit(3), F.lit(7)))
+
+
+def utc_hour_of_day(ts: str | Column) -> Column:
+    """Hour of the UTC day, 0 to 23."""
+    return F.pmod(F.floor(F.unix_seconds(_col(ts)) / F.lit(3600)), F.lit(24)).cast("int")
+
+
+def utc_weekday(ts: str | Column) -> Column:
+    """Day of the UTC week, 1 (Sunday) to 7 (Saturday)."""
+    day = F.floor(F.unix_seconds(_col(ts)) / F.lit(86400))
+    return (F.pmod(day + F.lit(4), F.lit(7)) + F.lit(1)).cast("int")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.config import REPORT_TYPES
-from clickpulse.functions.parsing import category_root
+from clickpulse.functions.parsing import category_root, utc_day, utc_hour, utc_week
 from clickpulse.operators.sequence import running_total
 
 
@@ -35,7 +35,7 @@ def daily_event_type_counts(events: DataFrame) -> DataFrame:
     """(day, event_type, event_count) by UTC day of event time."""
     return (
         events.where(F.col("event_ts").isNotNull() & F.col("event_type").isNotNull())
-        .groupBy(F.to_date("event_ts").alias("day"), "event_type")
+        .groupBy(utc_day("event_ts").alias("day"), "event_type")
         .agg(F.count(F.lit(1)).alias("event_count"))
     )
 
@@ -58,7 +58,7 @@ def hourly_activity(events: DataFrame) -> DataFrame:
     """Per UTC hour of the span: views, carts, purchases, distinct users and sessions."""
     hourly = (
         events.where(F.col("event_ts").isNotNull())
-        .groupBy(F.date_trunc("hour", "event_ts").alias("hour_start"))
+        .groupBy(utc_hour("event_ts").alias("hour_start"))
         .agg(
             F.count_if(F.col("event_type") == "view").alias("views"),
             F.count_if(F.col("event_type") == "cart").alias("carts"),
@@ -79,7 +79,7 @@ def hourly_anomaly_flags(events: DataFrame, threshold: float = 3.0) -> DataFrame
     """
     hourly = (
         events.where(F.col("event_ts").isNotNull())
-        .groupBy(F.date_trunc("hour", "event_ts").alias("hour_start"))
+        .groupBy(utc_hour("event_ts").alias("hour_start"))
         .agg(
             F.count_if(F.col("event_type") == "view").alias("view"),
             F.count_if(F.col("event_type") == "purchase").alias("purchase"),
@@ -220,7 +220,7 @@ def weekly_retention_cohorts(events: DataFrame) -> DataFrame:
     """
     weeks = (
         events.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
-        .select("user_id", F.to_date(F.date_trunc("week", "event_ts")).alias("week"))
+        .select("user_id", utc_week("event_ts").alias("week"))
         .distinct()
     )
     first = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))

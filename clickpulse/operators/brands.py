@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.config import REPORT_METRICS, REPORT_TYPES, TOP_BRANDS
+from clickpulse.functions.parsing import utc_day
 from clickpulse.functions.ranking import global_positions
 
 
@@ -122,7 +123,7 @@ def brand_daily_share(events: DataFrame) -> DataFrame:
     """
     daily = (
         events.where((F.col("event_type") == "view") & F.col("event_ts").isNotNull())
-        .groupBy(F.to_date("event_ts").alias("day"), "brand")
+        .groupBy(utc_day("event_ts").alias("day"), "brand")
         .agg(F.count(F.lit(1)).alias("views"))
     )
     totals = daily.groupBy("day").agg(F.sum("views").alias("day_views"))
@@ -143,7 +144,7 @@ def brand_trend_rolling(events: DataFrame, days: int = 7) -> DataFrame:
         events.where(
             (F.col("event_type") == "view") & F.col("brand").isNotNull() & F.col("event_ts").isNotNull()
         )
-        .groupBy("brand", F.to_date("event_ts").alias("day"))
+        .groupBy("brand", utc_day("event_ts").alias("day"))
         .agg(F.count(F.lit(1)).alias("views"))
     )
     spans = daily.groupBy("brand").agg(F.min("day").alias("first"), F.max("day").alias("last"))

@@ -18,7 +18,7 @@ from clickpulse.functions.json_codec import (
     parsed_json,
     sorted_counts_json,
 )
-from clickpulse.functions.parsing import blank_to_null, event_timestamp, parse_long, parse_price
+from clickpulse.functions.parsing import blank_to_null, event_timestamp, parse_long, parse_price, utc_hour
 from clickpulse.operators.sequence import prior_max
 
 MESSAGE_KEYS = ("partition", "offset")
@@ -203,7 +203,7 @@ def message_lag_stats(messages: DataFrame, late_seconds: float = 60.0, accuracy:
     timed = timed_messages(messages)
     lag = (F.unix_micros("timestamp") - F.unix_micros("event_ts")) / F.lit(1_000_000.0)
     return (
-        timed.select(F.date_trunc("hour", "timestamp").alias("hour_start"), lag.alias("lag"))
+        timed.select(utc_hour("timestamp").alias("hour_start"), lag.alias("lag"))
         .groupBy("hour_start")
         .agg(
             F.count(F.lit(1)).alias("messages"),

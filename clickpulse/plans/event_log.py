@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.config import EVENT_COLUMNS, EVENT_TOPIC
 from clickpulse.functions.json_codec import events_to_json
+from clickpulse.functions.parsing import utc_day
 from clickpulse.operators import quality
 from clickpulse.session import work_dir
 from clickpulse.sources.events import (
@@ -51,7 +52,7 @@ def archive_events_by_day(events: DataFrame, path: str, max_rows_per_file: int =
     so a busy day is written by many tasks, and files are capped at
     ``max_rows_per_file`` rows.
     """
-    archived = events.distinct().withColumn("day", F.to_date("event_ts"))
+    archived = events.distinct().withColumn("day", utc_day("event_ts"))
     (
         archived.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

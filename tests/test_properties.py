@@ -103,3 +103,27 @@ def test_decoded_messages_keep_text(spark):
     )
     r = messages.decode_event_messages(frame).first()
     assert r["brand"] == 'café "x", y' and r["price"] == 125.0
+
+
+def test_calendar_keys_ignore_the_session_time_zone(spark):
+    from clickpulse.functions.parsing import utc_day, utc_hour, utc_hour_of_day, utc_week, utc_weekday
+
+    frame = spark.createDataFrame(
+        [("2026-02-01 23:30:00 UTC",), ("2026-02-02 00:10:00 UTC",), ("2026-02-08 12:00:00 UTC",)], "t string"
+    ).select(F.col("t").try_cast("timestamp").alias("ts"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = [
+            tuple(r)
+            for r in frame.select(
+                utc_day("ts"), F.unix_seconds(utc_hour("ts")), utc_week("ts"), utc_hour_of_day("ts"), utc_weekday("ts")
+            ).collect()
+        ]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [
+        (datetime.date(2026, 2, 1), 1769986800, datetime.date(2026, 1, 26), 23, 1),
+        (datetime.date(2026, 2, 2), 1769990400, datetime.date(2026, 2, 2), 0, 2),
+        (datetime.date(2026, 2, 8), 1770552000, datetime.date(2026, 2, 2), 12, 1),
+    ]

@@ -43,18 +43,21 @@ def prior_max(
     """
     keys = list(keys)
     value_col = F.col(value) if isinstance(value, str) else value
-    w_in = (
-        Window.partitionBy(*keys, bucket)
-        .orderBy(*_order(order))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    w_part = Window.partitionBy(*keys, bucket)
+    w_in = w_part.orderBy(*_order(order)).rowsBetween(Window.unboundedPreceding, -1)
+    local = (
+        df.withColumn("_seq_value", value_col)
+        .withColumn("_seq_in", F.max("_seq_value").over(w_in))
+        .withColumn("_seq_bucket", F.max("_seq_value").over(w_part))
     )
-    local = df.withColumn("_seq_value", value_col).withColumn("_seq_in", F.max("_seq_value").over(w_in))
-    summary = local.groupBy(*keys, bucket).agg(F.max("_seq_value").alias("_seq_bucket"))
+    # One row per bucket, read from the windowed rows (already clustered by
+    # keys and bucket), so the input is scanned and shuffled once.
+    summary = local.select(*keys, bucket, "_seq_bucket").distinct()
     w_before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(*keys, bucket, F.max("_seq_bucket").over(w_before).alias("_seq_before"))
     joined = local.join(carried, [*keys, bucket], "left")
     return joined.withColumn(out, F.greatest("_seq_in", "_seq_before")).drop(
-        "_seq_value", "_seq_in", "_seq_before"
+        "_seq_value", "_seq_in", "_seq_bucket", "_seq_before"
     )
 
 
@@ -70,18 +73,19 @@ def running_total(
     and including this one in ``order`` (which must be unique within keys)."""
     keys = list(keys)
     value_col = F.col(value) if isinstance(value, str) else value
-    w_in = (
-        Window.partitionBy(*keys, bucket)
-        .orderBy(*_order(order))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_part = Window.partitionBy(*keys, bucket)
+    w_in = w_part.orderBy(*_order(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = (
+        df.withColumn("_seq_value", value_col)
+        .withColumn("_seq_in", F.sum("_seq_value").over(w_in))
+        .withColumn("_seq_bucket", F.sum("_seq_value").over(w_part))
     )
-    local = df.withColumn("_seq_value", value_col).withColumn("_seq_in", F.sum("_seq_value").over(w_in))
-    summary = local.groupBy(*keys, bucket).agg(F.sum("_seq_value").alias("_seq_bucket"))
+    summary = local.select(*keys, bucket, "_seq_bucket").distinct()
     w_before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(*keys, bucket, F.sum("_seq_bucket").over(w_before).alias("_seq_before"))
     joined = local.join(carried, [*keys, bucket], "left")
     return joined.withColumn(out, F.col("_seq_in") + F.coalesce("_seq_before", F.lit(0))).drop(
-        "_seq_value", "_seq_in", "_seq_before"
+        "_seq_value", "_seq_in", "_seq_bucket", "_seq_before"
     )
 
 

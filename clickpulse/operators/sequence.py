@@ -54,7 +54,11 @@ def prior_max(
     # keys and bucket), so the input is scanned and shuffled once.
     summary = local.select(*keys, bucket, "_seq_bucket").distinct()
     w_before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(*keys, bucket, F.max("_seq_bucket").over(w_before).alias("_seq_before"))
+    carried = summary.select(*keys, bucket, F.max("_seq_bucket").over(w_before).alias("_seq_before")).where(
+        F.col("_seq_before").isNotNull()
+    )
+    # Only buckets with an earlier bucket carry anything; for the usual key
+    # with one bucket the carried table is empty, so the join stays small.
     joined = local.join(carried, [*keys, bucket], "left")
     return joined.withColumn(out, F.greatest("_seq_in", "_seq_before")).drop(
         "_seq_value", "_seq_in", "_seq_bucket", "_seq_before"
@@ -82,7 +86,9 @@ def running_total(
     )
     summary = local.select(*keys, bucket, "_seq_bucket").distinct()
     w_before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(*keys, bucket, F.sum("_seq_bucket").over(w_before).alias("_seq_before"))
+    carried = summary.select(*keys, bucket, F.sum("_seq_bucket").over(w_before).alias("_seq_before")).where(
+        F.col("_seq_before").isNotNull()
+    )
     joined = local.join(carried, [*keys, bucket], "left")
     return joined.withColumn(out, F.col("_seq_in") + F.coalesce("_seq_before", F.lit(0))).drop(
         "_seq_value", "_seq_in", "_seq_bucket", "_seq_before"
@@ -130,10 +136,10 @@ def gap_sessions(
         *keys,
         "_bucket",
         "_first_opens",
-        F.coalesce(
-            F.sum("_bucket_opens").over(w_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before"),
-    )
-    numbered = local.join(carried, [*keys, "_bucket"])
-    number = F.col("_before") + F.col("_first_opens") + F.col("_opens_in")
+        F.sum("_bucket_opens").over(w_key.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+    ).where(F.col("_before").isNotNull())
+    # A key's first bucket opens its first session with none before it; only
+    # later buckets need a carried row, so single-bucket keys join nothing.
+    numbered = local.join(carried, [*keys, "_bucket"], "left")
+    number = F.coalesce("_before", F.lit(0)) + F.coalesce("_first_opens", F.lit(1)) + F.col("_opens_in")
     return numbered.select(*keys, ts, number.cast("int").alias(out))

@@ -98,11 +98,19 @@ class FileTopic:
         global window.
         """
         start = 0
-        if self.segments():
+        # Offsets grow with append order: the newest segment holding the
+        # partition has its last offset, so only that segment is read.
+        for segment in reversed(self.segments()):
             last = (
-                self.read().where(F.col("partition") == partition).agg(F.max("offset")).first()[0]
+                self.spark.read.schema(FRAME_SCHEMA)
+                .parquet(f"{self.root}/{segment}")
+                .where(F.col("partition") == partition)
+                .agg(F.max("offset"))
+                .first()[0]
             )
-            start = 0 if last is None else last + 1
+            if last is not None:
+                start = last + 1
+                break
         numbered = global_positions(values, [order_col], "_pos", start=0)
         frame = numbered.select(
             F.lit(self.name).alias("topic"),

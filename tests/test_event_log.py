@@ -47,3 +47,16 @@ def test_publish_round_trips_every_line_in_file_order(spark, which):
         decoded = json.loads(msg["value"])
         assert list(decoded) == list(EVENT_COLUMNS)
         assert tuple(decoded[c] for c in EVENT_COLUMNS) == tuple(line)
+
+
+def test_second_publish_continues_offsets(spark, small_dir, tmp_path):
+    from clickpulse.sources.events import read_event_log
+    from clickpulse.sources.topics import FileTopic
+
+    topic = FileTopic(spark, str(tmp_path / "topic"), "shop-events")
+    log = read_event_log(spark, small_dir)
+    el.publish_events(log, topic)
+    el.publish_events(log, topic)
+    offsets = sorted(r[0] for r in topic.read().select("offset").collect())
+    n = log.count()
+    assert offsets == list(range(2 * n))

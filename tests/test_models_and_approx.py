@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import itertools
 import math
+import os
 from collections import Counter, defaultdict
 
+import pytest
+
 from clickpulse.plans import activity as ac
 from clickpulse.plans import brand_reports as br
 from clickpulse.plans import messages as ms
 from clickpulse.plans import models
 from clickpulse.plans.messages import EVENT_MESSAGES_SQL
 from clickpulse.sources.events import TYPED_EVENTS_SQL
+from tests.conftest import duck_for
 
 
 def test_propensity_scores_held_out_sessions_better_than_chance(spark, sf_dir):
@@ -98,7 +102,10 @@ def test_frequent_sets_equal_brute_force(spark, small_dir):
                for r in ac.frequent_product_sets(spark, small_dir).collect())
 
 
-def test_approx_distinct_users_within_five_percent(spark, sf_dir, duck):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_approx_distinct_users_within_five_percent(spark, which):
+    sf_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    duck = duck_for(sf_dir)
     want = {
         (r[0], r[1]): r[2]
         for r in duck.sql(
@@ -140,7 +147,10 @@ def test_approx_price_quantiles_within_rank_bound(spark, sf_dir, duck):
             assert _rank_ok(r[name], values, q), (c, name)
 
 
-def test_heavy_products_bounds(spark, sf_dir, duck):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_heavy_products_bounds(spark, which):
+    sf_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    duck = duck_for(sf_dir)
     counts = dict(
         duck.sql(
             "WITH " + TYPED_EVENTS_SQL + """
@@ -153,7 +163,10 @@ def test_heavy_products_bounds(spark, sf_dir, duck):
     assert all(counts[p] >= 0.009 * n and abs(v - counts[p]) <= 0.001 * n for p, v in got.items())
 
 
-def test_message_lag_stats(spark, sf_dir, duck):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_message_lag_stats(spark, which):
+    sf_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    duck = duck_for(sf_dir)
     lags = defaultdict(list)
     for h, lag in duck.sql(
         "WITH " + EVENT_MESSAGES_SQL + """

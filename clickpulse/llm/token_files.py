@@ -21,7 +21,7 @@ END_ID = 1
 #: Tokens from which a shard is full; a shard always holds whole documents.
 SHARD_TOKENS = 1 << 21
 _DOCS_AT_ONCE = 64
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 400_000
 
 
 class WaveletMatrix:
@@ -135,8 +135,8 @@ def word_encoder(tokenizer_file: str) -> Callable[[list[bytes]], list[bytes]]:
         if len(known) > _CACHED_WORDS:
             known.clear()
         parted = [text.split() for text in texts]
-        new = list(set().union(*parted) - known.keys())
-        for word, found in zip(new, tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
+        new = [word for word in set().union(*parted) if word not in known]
+        for word, found in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
             known[word] = np.array(found.ids, "<u4").tobytes()
         return [b"".join(map(known.__getitem__, words)) for words in parted]
 

@@ -23,10 +23,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     while not rest.isEmpty():
         turn = F.lit(len(steps))
-        order = lambda c: F.struct(F.xxhash64(c, turn), F.col(c))
+        order = lambda c: F.struct(F.xxhash64(c, turn).alias("drawn"), F.col(c).alias("node"))
         first = rest.groupBy("a").agg(F.min(order("b")).alias("other"))
         into = F.least(F.col("other"), order("a"))
-        step = stored(first.select(F.col("a").alias("node"), into.getField("b").alias("into")), "joined")
+        step = stored(first.select(F.col("a").alias("node"), into["node"].alias("into")), "joined")
         steps.append(step)
         left = rest.join(step.toDF("a", "a2"), "a").join(step.toDF("b", "b2"), "b")
         rest = stored(left.where("a2 <> b2").select(F.col("a2").alias("a"), F.col("b2").alias("b")).distinct(), "edges")

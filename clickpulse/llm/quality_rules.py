@@ -14,11 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.texts import stored
-
 BLANKS = " \t\n\x0b\x0c\r"
 #: Texts that rules are timed on.
-SAMPLE_TEXTS = 2000
+SAMPLE_TEXTS = 500
 
 Measure = Callable[[str], Column]
 
@@ -84,7 +82,8 @@ def rule_order(docs: DataFrame, rules: dict[str, Callable[[Measure], Column]] =
     The sample is the first ``SAMPLE_TEXTS`` rows that Spark finds; a poor one
     makes the cascade slower and changes no verdict.
     """
-    sample, m = stored(docs.select("text").limit(SAMPLE_TEXTS), "rule-sample"), measures()
+    first = docs.select("text").head(SAMPLE_TEXTS)
+    sample, m = docs.sparkSession.createDataFrame(first, "text string"), measures()
     gain = {}
     for name, rule in rules.items():
         begun = time.perf_counter()

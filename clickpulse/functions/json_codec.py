@@ -1,9 +1,8 @@
 """JSON message codecs for the event and counts topics (built-in expressions).
 
 Event messages are decoded with Spark's strict JSON parser into a VARIANT
-once per message; fields are then read by name.  Counts payloads are read
-with ``from_json`` as ``map<string,bigint>``, which rejects counts written
-as strings or fractions.
+once per message; fields are then read by name.  Counts payloads go through
+the same parser, and count only if every entry is an integer.
 """
 
 from __future__ import annotations
@@ -76,15 +75,17 @@ def json_field_type(parsed: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(parsed, f"$.{field}", "variant"))
 
 
-def json_field_text(parsed: Column, field: str) -> Column:
-    """``field`` as text: strings decoded, numbers as their text, NULL if null or missing."""
-    return F.try_variant_get(parsed, f"$.{field}", "string")
-
-
 def counts_map(value: str | Column) -> Column:
-    """A counts payload as ``map<string,bigint>``; NULL unless every entry is an integer."""
+    """A counts payload as ``map<string,bigint>``.
+
+    NULL unless the text is exactly one JSON object with an integer for every
+    entry.  An object that repeats a name is malformed.
+    """
     value = F.col(value) if isinstance(value, str) else value
-    return F.from_json(value, "map<string,bigint>")
+    parsed = parsed_json(value)
+    entries = F.try_variant_get(parsed, "$", "map<string,variant>")
+    whole = F.forall(F.map_values(entries), lambda v: F.coalesce(F.schema_of_variant(v) == "BIGINT", F.lit(False)))
+    return F.when(is_json_object(value, parsed) & whole, F.try_variant_get(parsed, "$", "map<string,bigint>"))
 
 
 def sorted_counts_json(counts: Column) -> Column:

@@ -3,33 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clickpulse.config import COUNTS_TOPIC, EVENT_TOPIC, SERIES_POINTS
+from clickpulse.config import SERIES_POINTS
 from clickpulse.operators.messages import latest_points, live_points
 from clickpulse.plans.messages import EVENT_MESSAGES_SQL, LIVE_SERIES_SQL
 from clickpulse.session import work_dir
 from clickpulse.sources.store import list_dirs
 from clickpulse.sources.tables import read_table
-from clickpulse.sources.topics import FileTopic
+from clickpulse.sources.topics import stream_dump
 from clickpulse.streaming.live_counters import LiveCounters, batch_counts, batch_preview
 
 
-def mirror_topic(spark: SparkSession, data_dir: str, table: str, name: str, root: str, segments: int = 1) -> FileTopic:
-    """A file topic at ``root`` holding the messages of a topic dump."""
-    topic = FileTopic(spark, root, name)
-    topic.load_dump(read_table(spark, data_dir, table), segments)
-    return topic
-
-
 def latest_generation(spark: SparkSession, root: str) -> LiveCounters | None:
     """The newest deployment generation of the counters below ``root``."""
     gens = sorted(int(d.split("=", 1)[1]) for d in list_dirs(spark, root) if d.startswith("generation="))
     return LiveCounters(spark, f"{root}/generation={gens[-1]}") if gens else None
 
 
-def replay_counters(spark: SparkSession, topic: FileTopic, root: str) -> LiveCounters:
-    """Rebuild the counters from the whole topic as a new generation.
+def replay_counters(spark: SparkSession, messages: DataFrame, root: str) -> LiveCounters:
+    """Rebuild the counters from a whole topic, a streaming frame, as a new generation.
 
     The new generation has a fresh checkpoint and empty outputs; readers take
     the newest generation, so nothing written before the replay is visible.
@@ -37,61 +29,32 @@ def replay_counters(spark: SparkSession, topic: FileTopic, root: str) -> LiveCou
     current = latest_generation(spark, root)
     n = 0 if current is None else int(current.root.rsplit("=", 1)[1]) + 1
     job = LiveCounters(spark, f"{root}/generation={n}")
-    job.run_available(topic.read_stream())
-    job.drain()
+    job.run_available(messages)
+    return job
+
+
+def counted_topic(spark: SparkSession, data_dir: str, name: str) -> LiveCounters:
+    """The live counters after a run over the whole event topic."""
+    job = LiveCounters(spark, work_dir(spark, name))
+    job.run_available(stream_dump(spark, data_dir, "event_messages"))
     return job
 
 
 def live_counters_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the live counters over the event topic until drained; the per-batch counts."""
-    root = work_dir(spark, "live_counters")
-    topic = mirror_topic(spark, data_dir, "event_messages", EVENT_TOPIC, f"{root}/event_topic")
-    job = LiveCounters(spark, f"{root}/counters")
-    job.run_available(topic.read_stream())
-    job.drain()
-    return job.batch_counts()
+    """Run the live counters over the event topic; the per-batch counts."""
+    return counted_topic(spark, data_dir, "live_counters").batch_counts()
 
 
 def live_history_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count history as keyed-store cells: row key '<epoch millis> ms',
     family 'events', one cell per event type holding its count as text."""
-    root = work_dir(spark, "live_history_cells")
-    topic = mirror_topic(spark, data_dir, "event_messages", EVENT_TOPIC, f"{root}/event_topic")
-    job = LiveCounters(spark, f"{root}/counters")
-    job.run_available(topic.read_stream())
-    job.drain()
-    return job.history_cells()
-
-
-def live_counters_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the counters part-way and resume them on the same checkpoint.
-
-    The first run sees the first half of the topic's offsets; the rest is
-    appended and the counters resume from their checkpoint; a third start
-    with nothing new writes nothing.  Returns the stored history.
-    """
-    root = work_dir(spark, "live_counters_restart")
-    dump = read_table(spark, data_dir, "event_messages")
-    topic = FileTopic(spark, f"{root}/event_topic", EVENT_TOPIC)
-    mid = dump.agg(F.percentile_approx("offset", 0.5)).first()[0]
-    if mid is not None:
-        topic.append_frame(dump.where(F.col("offset") <= mid))
-    job = LiveCounters(spark, f"{root}/counters")
-    job.run_available(topic.read_stream())
-    if mid is not None:
-        topic.append_frame(dump.where(F.col("offset") > mid))
-    job.run_available(topic.read_stream())
-    job.run_available(topic.read_stream())
-    job.drain()
-    return job.history()
+    return counted_topic(spark, data_dir, "live_history_cells").history_cells()
 
 
 def live_counters_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the count history from the whole retained topic on a fresh checkpoint."""
     root = work_dir(spark, "live_counters_replay")
-    topic = mirror_topic(spark, data_dir, "event_messages", EVENT_TOPIC, f"{root}/event_topic")
-    replay_counters(spark, topic, f"{root}/counters")
-    return latest_generation(spark, f"{root}/counters").history()
+    return replay_counters(spark, stream_dump(spark, data_dir, "event_messages"), root).history()
 
 
 def batch_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +62,9 @@ def batch_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_preview(batch_counts(read_table(spark, data_dir, "event_messages")))
 
 
-def stream_live_points(spark: SparkSession, topic: FileTopic, root: str) -> DataFrame:
-    """Keep a points table current from the counts topic; returns the table."""
-    points = live_points(topic.read_stream())
+def stream_live_points(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
+    """Keep a points table current from a stream of counts messages; returns the table."""
+    points = live_points(messages)
     query = (
         points.writeStream.format("parquet")
         .option("path", f"{root}/points")
@@ -116,8 +79,7 @@ def stream_live_points(spark: SparkSession, topic: FileTopic, root: str) -> Data
 def live_series_job(spark: SparkSession, data_dir: str, n: int = SERIES_POINTS) -> DataFrame:
     """The dashboard's live series: the newest ``n`` points of the counts topic."""
     root = work_dir(spark, "live_series")
-    topic = mirror_topic(spark, data_dir, "count_messages", COUNTS_TOPIC, f"{root}/counts_topic")
-    return latest_points(stream_live_points(spark, topic, root), n)
+    return latest_points(stream_live_points(spark, stream_dump(spark, data_dir, "count_messages"), root), n)
 
 
 # DuckDB SQL of the results above, over the topic dumps, used to check them.

@@ -5,62 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.config import EVENT_TOPIC
 from clickpulse.operators.messages import timed_messages
 from clickpulse.operators.sequence import gap_sessions
-from clickpulse.plans.live import mirror_topic
 from clickpulse.plans.messages import EVENT_MESSAGES_SQL
 from clickpulse.session import work_dir
 from clickpulse.sources.tables import read_table
+from clickpulse.sources.topics import stream_dump
 from clickpulse.streaming import event_time as et
 
 
-def _topic_stream(spark: SparkSession, data_dir: str, name: str):
-    root = work_dir(spark, name)
-    topic = mirror_topic(spark, data_dir, "event_messages", EVENT_TOPIC, f"{root}/event_topic")
-    return root, topic.read_stream()
+def _over_topic(spark: SparkSession, data_dir: str, name: str, totals: et.Totals) -> DataFrame:
+    """``totals`` after a stream over the whole event topic."""
+    return et.StreamTotals(spark, work_dir(spark, name), totals).run_available(stream_dump(spark, data_dir, "event_messages"))
 
 
 def event_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event counts per type in 2-second event-time windows."""
-    root, stream = _topic_stream(spark, data_dir, "window_counts")
-    agg = et.window_type_counts(stream, 2, et.DEFAULT_LATENESS)
-    return et.backfill_into_changelog(
-        spark, agg, root, ["window_end", "event_type"], "window_end timestamp, event_type string, event_count bigint"
-    )
+    return _over_topic(spark, data_dir, "window_counts", et.window_type_counts())
 
 
 def stream_sliding_brand_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per brand in 10-minute windows sliding every 5 minutes."""
-    root, stream = _topic_stream(spark, data_dir, "sliding_views")
-    agg = et.sliding_brand_views(stream, lateness=et.DEFAULT_LATENESS)
-    return et.backfill_into_changelog(
-        spark,
-        agg,
-        root,
-        ["window_start", "window_end", "brand"],
-        "window_start timestamp, window_end timestamp, brand string, views bigint",
-    )
+    return _over_topic(spark, data_dir, "sliding_views", et.sliding_brand_views())
 
 
 def stream_distinct_users_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct users per event-time hour."""
-    root, stream = _topic_stream(spark, data_dir, "hourly_users")
-    agg = et.hourly_distinct_users(stream, lateness=et.DEFAULT_LATENESS)
-    return et.backfill_into_changelog(spark, agg, root, ["hour_start"], "hour_start timestamp, users bigint")
+    return _over_topic(spark, data_dir, "hourly_users", et.hourly_distinct_users())
 
 
 def stream_brand_running_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running view, cart and purchase counts per brand, upserted after each batch."""
-    root, stream = _topic_stream(spark, data_dir, "running_report")
-    agg = et.running_brand_report(stream)
-    return et.backfill_into_changelog(
-        spark,
-        agg,
-        root,
-        ["brand"],
-        "brand string, view_count bigint, cart_count bigint, purchase_count bigint",
-    )
+    """Running view, cart and purchase counts per brand."""
+    return _over_topic(spark, data_dir, "running_report", et.running_brand_report())
 
 
 def session_windows_of(messages: DataFrame, gap_seconds: int = 1800) -> DataFrame:

@@ -10,6 +10,7 @@ when the connector is on the classpath.
 
 from __future__ import annotations
 
+import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 
 from clickpulse.functions.ranking import global_positions
 from clickpulse.sources.store import list_dirs
+from clickpulse.sources.tables import read_table, table_path
 
 FRAME_SCHEMA = T.StructType(
     [
@@ -70,25 +72,17 @@ class FileTopic:
         Used by streaming sinks: a retried micro-batch replaces its own
         segment instead of appending a second copy.
         """
-        path = f"{self.root}/segment-{seq:020d}"
+        path = self.segment_path(seq)
         as_frame(frame.withColumn("topic", F.lit(self.name))).write.mode("overwrite").parquet(path)
         return path
 
-    def load_dump(self, dump: DataFrame, segments: int = 4) -> None:
-        """Mirror a topic dump into this topic as ``segments`` appends in offset order.
+    @staticmethod
+    def segment_name(seq: int) -> str:
+        """Folder name of the segment that a streaming sink writes for ``seq``."""
+        return f"segment-{seq:020d}"
 
-        Each segment holds one range of offsets of every partition, so a
-        streaming reader meets the messages in append order.
-        """
-        bounds = dump.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
-        if bounds["lo"] is None:
-            return
-        lo, hi = bounds["lo"], bounds["hi"]
-        step = (hi - lo) // segments + 1
-        for i in range(segments):
-            start, stop = lo + i * step, lo + (i + 1) * step
-            part = dump.where((F.col("offset") >= start) & (F.col("offset") < stop))
-            self.append_frame(part)
+    def segment_path(self, seq: int) -> str:
+        return f"{self.root}/{self.segment_name(seq)}"
 
     def append_values(self, values: DataFrame, order_col: str, partition: int = 0) -> str:
         """Append (key, value) messages to one partition in ``order_col`` order.
@@ -140,6 +134,20 @@ class FileTopic:
         return reader.parquet(f"{self.root}/segment-*")
 
 
+def stream_dump(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The topic dump ``name`` of ``data_dir`` as a streaming frame, read where it lies.
+
+    Each micro-batch takes all new files of the table, or so many at most.
+    """
+    file = os.path.basename(table_path(data_dir, name))
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file in list_dirs(spark, data_dir):
+        return as_frame(reader.parquet(table_path(data_dir, name)))
+    return as_frame(reader.option("pathGlobFilter", file).parquet(data_dir))
+
+
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, **options: str) -> DataFrame:
     """A Kafka topic as a streaming message frame, from the earliest offset."""
     reader = (

@@ -1,96 +1,94 @@
-"""Event-time aggregations over the event topic, for batch or streaming frames.
+"""Event-time aggregations of the event topic as streams.
 
-Each builder takes a message frame (batch or streaming), decodes it and
-returns an aggregation keyed by event-time windows or brands.  On a stream
-they run in update mode behind a watermark (``allowed_lateness``) into a
-``KeyedChangelog``, so the stored result ends equal to the same
-aggregation over every message, whatever the batch split or restarts.
+Each ``Totals`` says how to total one micro-batch, how totals merge, and what
+the merged totals mean.  Every message counts, however late it comes: nothing
+is ever closed, and late ones add to the totals of their own window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse.config import REPORT_METRICS, REPORT_TYPES
-from clickpulse.functions.parsing import event_timestamp
-from clickpulse.operators.messages import decode_event_messages
-from clickpulse.streaming.sinks import KeyedChangelog
+from clickpulse.operators.messages import decode_event_messages, timed_messages
+from clickpulse.streaming.sinks import EpochTotals
+
+#: Registers of the distinct-user sketches, as a power of two: a standard error of about 0.8%.
+SKETCH_SIZE = 14
 
-DEFAULT_LATENESS = "2 days"
 
+@dataclass(frozen=True)
+class Totals:
+    """``partial`` totals a frame of messages by ``keys``; ``merge`` adds such totals up; ``result`` reads them."""
 
-def _timed(messages: DataFrame) -> DataFrame:
-    decoded = decode_event_messages(messages).withColumn("event_ts", event_timestamp("event_time"))
-    return decoded.where(F.col("event_ts").isNotNull())
+    schema: str
+    keys: list[str]
+    partial: Callable[[DataFrame], DataFrame]
+    merge: dict[str, Callable[[str], Column]]
+    result: Callable[[DataFrame], DataFrame] = lambda merged: merged
 
 
-def window_type_counts(messages: DataFrame, seconds: int = 2, lateness: str | None = None) -> DataFrame:
+def window_type_counts(seconds: int = 2) -> Totals:
     """(window_end, event_type, event_count) in ``seconds``-wide event-time windows."""
-    timed = _timed(messages)
-    if lateness:
-        timed = timed.withWatermark("event_ts", lateness)
-    return timed.groupBy(F.window("event_ts", f"{seconds} seconds"), "event_type").agg(
-        F.count(F.lit(1)).alias("event_count")
-    ).select(F.col("window.end").alias("window_end"), "event_type", "event_count")
 
+    def partial(messages: DataFrame) -> DataFrame:
+        windows = timed_messages(messages).groupBy(F.window("event_ts", f"{seconds} seconds"), "event_type")
+        counts = windows.agg(F.count(F.lit(1)).alias("event_count"))
+        return counts.select(F.col("window.end").alias("window_end"), "event_type", "event_count")
+
+    schema = "window_end timestamp, event_type string, event_count bigint"
+    return Totals(schema, ["window_end", "event_type"], partial, {"event_count": F.sum})
 
-def sliding_brand_views(
-    messages: DataFrame, width: str = "10 minutes", slide: str = "5 minutes", lateness: str | None = None
-) -> DataFrame:
+
+def sliding_brand_views(width: str = "10 minutes", slide: str = "5 minutes") -> Totals:
     """(window_start, window_end, brand, views) in sliding event-time windows."""
-    timed = _timed(messages).where((F.col("event_type") == "view") & F.col("brand").isNotNull())
-    if lateness:
-        timed = timed.withWatermark("event_ts", lateness)
-    return timed.groupBy(F.window("event_ts", width, slide), "brand").agg(F.count(F.lit(1)).alias("views")).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "brand", "views"
-    )
 
+    def partial(messages: DataFrame) -> DataFrame:
+        views = timed_messages(messages).where((F.col("event_type") == "view") & F.col("brand").isNotNull())
+        counts = views.groupBy(F.window("event_ts", width, slide), "brand").agg(F.count(F.lit(1)).alias("views"))
+        start, end = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
+        return counts.select(start, end, "brand", "views")
 
-def hourly_distinct_users(messages: DataFrame, rsd: float = 0.01, lateness: str | None = None) -> DataFrame:
-    """(hour_start, users): approximate distinct users per event-time hour (HyperLogLog++)."""
-    timed = _timed(messages).where(F.col("user_id").isNotNull())
-    if lateness:
-        timed = timed.withWatermark("event_ts", lateness)
-    return timed.groupBy(F.window("event_ts", "1 hour")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("users")
-    ).select(F.col("window.start").alias("hour_start"), "users")
+    schema = "window_start timestamp, window_end timestamp, brand string, views bigint"
+    return Totals(schema, ["window_start", "window_end", "brand"], partial, {"views": F.sum})
 
 
-def running_brand_report(messages: DataFrame) -> DataFrame:
-    """(brand, view_count, cart_count, purchase_count) over every valid message.
+def hourly_distinct_users() -> Totals:
+    """(hour_start, users): approximate distinct users per event-time hour, from sketches that merge."""
 
-    As a stream its state is one row per brand, so it needs no watermark.
-    """
-    decoded = decode_event_messages(messages).where(
-        F.col("event_type").isin(list(REPORT_TYPES)) & F.col("brand").isNotNull()
-    )
-    return decoded.groupBy("brand").agg(
-        *[
-            F.nullif(F.count_if(F.col("event_type") == t), F.lit(0)).alias(m)
-            for t, m in zip(REPORT_TYPES, REPORT_METRICS)
-        ]
+    def partial(messages: DataFrame) -> DataFrame:
+        hours = timed_messages(messages).where(F.col("user_id").isNotNull()).groupBy(F.window("event_ts", "1 hour"))
+        sketches = hours.agg(F.hll_sketch_agg("user_id", SKETCH_SIZE).alias("sketch"))
+        return sketches.select(F.col("window.start").alias("hour_start"), "sketch")
+
+    return Totals(
+        "hour_start timestamp, sketch binary",
+        ["hour_start"],
+        partial,
+        {"sketch": F.hll_union_agg},
+        lambda merged: merged.select("hour_start", F.hll_sketch_estimate("sketch").alias("users")),
     )
 
 
-def session_windows(messages: DataFrame, gap: str = "30 minutes", lateness: str | None = None) -> DataFrame:
-    """Per user, sessions of events less than ``gap`` apart (streaming form).
-
-    Spark emits session windows in append mode only, so on a stream a
-    session is written once the watermark passes its end.
-    """
-    timed = _timed(messages).where(F.col("user_id").isNotNull())
-    if lateness:
-        timed = timed.withWatermark("event_ts", lateness)
-    return timed.groupBy("user_id", F.session_window("event_ts", gap)).agg(*session_counts()).select(
-        "user_id",
-        F.col("session_window.start").alias("session_start"),
-        F.col("session_window.end").alias("session_end"),
-        "events",
-        "views",
-        "carts",
-        "purchases",
+def running_brand_report() -> Totals:
+    """(brand, view_count, cart_count, purchase_count) over every valid message; NULL where there is none."""
+
+    def partial(messages: DataFrame) -> DataFrame:
+        kept = F.col("event_type").isin(list(REPORT_TYPES)) & F.col("brand").isNotNull()
+        counts = [F.count_if(F.col("event_type") == t).alias(m) for t, m in zip(REPORT_TYPES, REPORT_METRICS)]
+        return decode_event_messages(messages).where(kept).groupBy("brand").agg(*counts)
+
+    return Totals(
+        "brand string, " + ", ".join(f"{m} bigint" for m in REPORT_METRICS),
+        ["brand"],
+        partial,
+        {m: F.sum for m in REPORT_METRICS},
+        lambda merged: merged.select("brand", *(F.nullif(F.col(m), F.lit(0)).alias(m) for m in REPORT_METRICS)),
     )
 
 
@@ -103,24 +101,23 @@ def session_counts() -> list:
     ]
 
 
-def run_into_changelog(
-    aggregated: DataFrame, table: KeyedChangelog, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Run a streaming aggregation in update mode, upserting changed keys each epoch."""
-    return (
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(lambda df, epoch_id: table.upsert(df, epoch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": "10 seconds"}))
-        .start()
-    )
+class StreamTotals:
+    """One deployment of ``totals`` over a stream of messages, with its state below ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, totals: Totals):
+        self.totals, self.checkpoint = totals, f"{root}/checkpoint"
+        self.table = EpochTotals(spark, f"{root}/totals", totals.schema, totals.keys, totals.merge)
 
+    def start(self, messages: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+        """Add up a streaming frame until stopped, by default every 10 seconds."""
+        add = lambda batch, epoch: self.table.add(self.totals.partial(batch), epoch)
+        writer = messages.writeStream.foreachBatch(add).option("checkpointLocation", self.checkpoint)
+        return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
-def backfill_into_changelog(
-    spark: SparkSession, aggregated: DataFrame, root: str, keys: list[str], schema: str
-) -> DataFrame:
-    """Process everything available on a stream into a changelog and read it back."""
-    table = KeyedChangelog(spark, f"{root}/table", keys, schema)
-    run_into_changelog(aggregated, table, f"{root}/checkpoint", {"availableNow": True}).awaitTermination()
-    return table.read()
+    def run_available(self, messages: DataFrame) -> DataFrame:
+        """Add up everything available now; the result so far."""
+        self.start(messages, {"availableNow": True}).awaitTermination()
+        return self.read()
 
+    def read(self) -> DataFrame:
+        return self.totals.result(self.table.read())

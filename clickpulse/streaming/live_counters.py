@@ -2,26 +2,25 @@
 top-level category, published to the counts topic and stored as history.
 
 A batch is the epoch-aligned interval of message timestamps (the topic's
-append time), so counts are reproducible whatever the trigger timing:
-
-* the stream decodes each message once, routes malformed ones to a rejects
-  table and aggregates valid ones per (batch, kind, key) in a watermarked
-  append-mode aggregation, so every batch is emitted exactly once, when it
-  is closed;
-* each emitted epoch writes, idempotently, the type history (row key
-  ``'<epoch millis> ms'``, one cell per type), the category counts and one
-  counts message per batch (``{"cart":1,"view":3}``) to the counts topic;
-* a checkpoint makes a restart resume after the last finished epoch;
-* ``drain`` ends a bounded run (a replay or backfill): batches still open
-  in the aggregation state are read from the state store and written
-  like closed ones.
+append time), so counts don't depend on how a stream splits the topic:
+
+* every micro-batch decodes its messages once, sets malformed ones aside and
+  adds its partial counts per (batch, kind, key); reading sums them, so late
+  messages and unevenly read partitions lose nothing;
+* a batch's counts message (``{"cart":1,"view":3}``) is published once, when
+  every active partition has passed the batch's end, or when a bounded run is
+  over.  Messages that come later still change the history;
+* a checkpoint makes a restart resume after the last finished micro-batch,
+  and a micro-batch that runs again replaces its own output.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,12 +28,14 @@ from clickpulse.config import BATCH_SECONDS, COUNTS_KEY, COUNTS_TOPIC, HISTORY_F
 from clickpulse.functions.json_codec import sorted_counts_json
 from clickpulse.functions.parsing import category_root, millis_row_key, window_end
 from clickpulse.operators.messages import classify_event_messages, decode_event_messages
-from clickpulse.sources.topics import FileTopic, kafka_write
-from clickpulse.sources.store import list_entries
-from clickpulse.streaming.sinks import compact_epochs, has_epoch, read_epochs, write_epoch
+from clickpulse.sources.store import path_exists
+from clickpulse.sources.topics import FRAME_SCHEMA, FileTopic, kafka_write
+from clickpulse.streaming.sinks import EpochTotals
 
-# One table holds both kinds, partitioned by kind: the 'type' partition is the history.
-COUNTS_SCHEMA = "row_key string, batch_time timestamp, key string, event_count bigint, kind string"
+COUNTS_SCHEMA = "batch_time timestamp, kind string, key string, event_count bigint"
+PROGRESS_SCHEMA = "partition int, newest timestamp, seen_at double"
+REJECTS_SCHEMA = "partition int, offset bigint, timestamp timestamp, value string, reason string"
+REJECT_COLUMNS = ["partition", "offset", "timestamp", "value", "reason"]
 
 
 def count_rows(decoded: DataFrame) -> DataFrame:
@@ -53,9 +54,13 @@ def count_rows(decoded: DataFrame) -> DataFrame:
 
 def batch_counts(messages: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
     """(batch_time, kind, key, event_count) over a batch frame of messages."""
-    valid = decode_event_messages(messages)
+    return decoded_counts(decode_event_messages(messages), batch_seconds)
+
+
+def decoded_counts(decoded: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
+    """(batch_time, kind, key, event_count) over valid messages already decoded."""
     return (
-        count_rows(valid)
+        count_rows(decoded)
         .groupBy(window_end("timestamp", batch_seconds).alias("batch_time"), "kind", "key")
         .agg(F.count(F.lit(1)).alias("event_count"))
     )
@@ -92,15 +97,17 @@ def counts_messages(type_counts: DataFrame) -> DataFrame:
 class LiveCounters:
     """One deployment of the live counters, with all its state below ``root``.
 
-    Counts messages go to a file topic below ``root``, or to the Kafka topic
-    ``counts_topic_name`` when ``kafka_servers`` is given (Kafka delivery is
-    at least once: a retried epoch may publish its messages again).
+    Counts messages go to a file topic below ``root``, and also to the Kafka
+    topic ``counts_topic_name`` when ``kafka_servers`` is given (Kafka delivery
+    is at least once: a retried micro-batch may publish its messages again).
+    A partition without messages for ``quiet_seconds`` no longer holds back
+    the publishing of batches.
     """
 
     spark: SparkSession
     root: str
     batch_seconds: int = BATCH_SECONDS
-    watermark: str = "10 seconds"
+    quiet_seconds: float = 60.0
     preview_rows: int = PREVIEW_ROWS
     show: bool = True
     kafka_servers: str | None = None
@@ -109,142 +116,99 @@ class LiveCounters:
     def __post_init__(self):
         self.root = self.root.rstrip("/")
         self.checkpoint = f"{self.root}/checkpoint"
-        self.rejects_checkpoint = f"{self.root}/rejects_checkpoint"
-        self.counts_path = f"{self.root}/batch_counts"
-        self.rejects_path = f"{self.root}/rejects"
         self.counts_topic = FileTopic(self.spark, f"{self.root}/counts_topic", self.counts_topic_name)
+        total = lambda name, schema, keys, merge: EpochTotals(self.spark, f"{self.root}/{name}", schema, keys, merge)
+        self.totals = total("batch_counts", COUNTS_SCHEMA, ["batch_time", "kind", "key"], {"event_count": F.sum})
+        self.progress = total("progress", PROGRESS_SCHEMA, ["partition"], {"newest": F.max, "seen_at": F.max})
+        self.reject_log = total("rejects", REJECTS_SCHEMA, REJECT_COLUMNS, {})
 
     # -- the streaming plan ------------------------------------------------
-    def aggregate(self, messages: DataFrame) -> DataFrame:
-        """Watermarked per-batch counts of a streaming message frame."""
-        valid = decode_event_messages(messages)
-        return (
-            count_rows(valid)
-            .withWatermark("timestamp", self.watermark)
-            .groupBy(F.window("timestamp", f"{self.batch_seconds} seconds"), "kind", "key")
-            .agg(F.count(F.lit(1)).alias("event_count"))
-        )
-
-    def _emit(self, counts: DataFrame, seq: int) -> None:
-        """Write one epoch's closed batches to every output; empty epochs write nothing."""
+    def _add(self, messages: DataFrame, epoch: int) -> None:
+        """Decode one micro-batch once and add its counts, rejects and progress."""
+        decoded = classify_event_messages(messages).select(
+            "partition", "offset", "timestamp", "event_type", "category_code", "reject_reason",
+            F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value"),
+        ).persist()
+        try:
+            bad = F.col("reject_reason").isNotNull()
+            rejects = decoded.where(bad).select("partition", "offset", "timestamp", "value", F.col("reject_reason").alias("reason"))
+            self.reject_log.add(rejects, epoch)
+            newest = decoded.groupBy("partition").agg(F.max("timestamp").alias("newest"))
+            self.progress.add(newest.withColumn("seen_at", F.lit(time.time())), epoch)
+            self.totals.add(decoded_counts(decoded.where(~bad), self.batch_seconds), epoch)
+        finally:
+            decoded.unpersist()
+
+    def _add_and_publish(self, messages: DataFrame, epoch: int) -> None:
+        self._add(messages, epoch)
+        active = self.progress.read().where(F.col("seen_at") > time.time() - self.quiet_seconds)
+        passed = active.agg(F.min("newest").alias("newest")).first()["newest"]
+        if passed is not None:
+            self._publish(2 * epoch, F.col("batch_time") <= F.lit(passed))
+
+    def _publish(self, segment: int, ready: Column) -> None:
+        """Publish the counts of ``ready`` batches that have no message yet, and show the largest."""
+        earlier = [s for s in self.counts_topic.segments() if s != self.counts_topic.segment_name(segment)]
+        counts = self.totals.read(ready)
+        if earlier:
+            known = self.spark.read.schema(FRAME_SCHEMA).parquet(*(f"{self.counts_topic.root}/{s}" for s in earlier))
+            counts = counts.join(known.select(F.col("timestamp").alias("batch_time")), "batch_time", "left_anti")
         counts = counts.persist()
         try:
             if counts.isEmpty():
                 return
             if self.show:
-                # Console preview: up to ``preview_rows`` counts per batch and kind
-                # (``show`` prints the first 20 preview rows of the epoch).
                 for kind in ("type", "category"):
-                    batch_preview(counts, self.preview_rows, kind).orderBy("batch_time", "position").show(
-                        truncate=False
-                    )
-            types = counts.where(F.col("kind") == "type")
-            messages = counts_messages(types)
-            # Batches close in time order, so the batch index is an increasing offset.
-            batch_index = F.floor(F.unix_millis("batch_time") / F.lit(self.batch_seconds * 1000))
-            frame = messages.select(
-                F.lit(0).alias("partition"),
-                batch_index.cast("bigint").alias("offset"),
-                F.col("batch_time").alias("timestamp"),
-                "key",
-                "value",
+                    for row in batch_preview(counts, self.preview_rows, kind).orderBy("batch_time", "position").toLocalIterator():
+                        print(*row, sep="  ")
+            # There is one message per batch, so the batch's number serves as the offset.
+            number = F.floor(F.unix_millis("batch_time") / F.lit(self.batch_seconds * 1000)).cast("bigint")
+            frame = counts_messages(counts.where(F.col("kind") == "type")).select(
+                F.lit(0).alias("partition"), number.alias("offset"), F.col("batch_time").alias("timestamp"), "key", "value"
             )
+            self.counts_topic.write_segment(frame, segment)
             if self.kafka_servers:
                 kafka_write(frame, self.kafka_servers, self.counts_topic_name)
-            else:
-                self.counts_topic.write_segment(frame, seq)
-            # History rows (kind 'type', keyed '<epoch millis> ms') and category
-            # counts are written by one job, partitioned by kind.
-            stored = counts.select(millis_row_key("batch_time").alias("row_key"), "batch_time", "key", "event_count", "kind")
-            write_epoch(stored, self.counts_path, seq, partition_by=["kind"])
         finally:
             counts.unpersist()
 
-    def _sink(self, df: DataFrame, epoch_id: int) -> None:
-        counts = df.select(F.col("window.end").alias("batch_time"), "kind", "key", "event_count")
-        self._emit(counts, 2 * epoch_id)
-
-    def start(self, messages: DataFrame, trigger: dict | None = None) -> list[StreamingQuery]:
-        """Start the counters and the rejects side output over a streaming frame.
+    def _run(self, messages: DataFrame, trigger: dict, sink: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        writer = messages.writeStream.foreachBatch(sink).option("checkpointLocation", self.checkpoint)
+        return writer.trigger(**trigger).start()
 
-        ``trigger`` is passed to ``DataStreamWriter.trigger``; the default
-        is one micro-batch every ``batch_seconds``.
-        """
-        trigger = trigger or {"processingTime": f"{self.batch_seconds} seconds"}
-        counts_query = (
-            self.aggregate(messages)
-            .writeStream.outputMode("append")
-            .foreachBatch(self._sink)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
-        rejects = classify_event_messages(messages).where(F.col("reject_reason").isNotNull())
-        rejects_query = (
-            rejects.select("partition", "offset", "timestamp", "value", F.col("reject_reason").alias("reason"))
-            .writeStream.format("parquet")
-            .option("path", self.rejects_path)
-            .option("checkpointLocation", self.rejects_checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
-        return [counts_query, rejects_query]
+    def start(self, messages: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+        """Count a streaming frame until stopped, by default in one micro-batch every ``batch_seconds``."""
+        return self._run(messages, trigger or {"processingTime": f"{self.batch_seconds} seconds"}, self._add_and_publish)
 
     def run_available(self, messages: DataFrame) -> None:
-        """Process everything available now, then stop (used for backfills and resumes)."""
-        for q in self.start(messages, {"availableNow": True}):
-            q.awaitTermination()
-
-    def drain(self) -> None:
-        """Write the batches still open in the aggregation state, once.
+        """Count everything available now, then publish all batches that have no message yet.
 
-        Used when a bounded run ends: the open batches are read from the state
-        store and written like closed ones, under a sequence number after the
-        last epoch.  If the stream later resumes and closes such a batch, its
-        newer epoch supersedes the drained rows.
+        Used for backfills and resumes.  With nothing new, nothing is written.
         """
-        last = self._last_epoch()
-        if last is None:
-            return
-        seq = 2 * last + 1
-        if has_epoch(self.spark, self.counts_path, seq):
-            return
-        state = self.spark.read.format("statestore").load(self.checkpoint)
-        # The value struct holds the count buffer; its field name is internal.
-        count_field = state.schema["value"].dataType.fieldNames()[0]
-        counts = state.select(
-            F.col("key.window.end").alias("batch_time"),
-            F.col("key.kind").alias("kind"),
-            F.col("key.key").alias("key"),
-            F.col("value").getField(count_field).cast("bigint").alias("event_count"),
-        )
-        self._emit(counts, seq)
-
-    def _last_epoch(self) -> int | None:
-        commits = [int(n) for n in list_entries(self.spark, f"{self.checkpoint}/commits") if n.isdigit()]
-        return max(commits) if commits else None
+        self._run(messages, {"availableNow": True}, self._add).awaitTermination()
+        segment = 2 * self.totals.last_epoch() + 1
+        if segment > 0 and not path_exists(self.spark, f"{self.counts_topic.segment_path(segment)}/_SUCCESS"):
+            self._publish(segment, F.lit(True))
 
-    def compact(self) -> int | None:
-        """Fold the epochs written so far into one snapshot of the counts."""
-        return compact_epochs(self.spark, self.counts_path, COUNTS_SCHEMA, ["batch_time", "kind", "key"])
+    def compact(self) -> int:
+        """Merge the micro-batches' outputs so far into snapshots."""
+        self.progress.compact()
+        self.reject_log.compact()
+        return self.totals.compact()
 
     # -- reading the outputs -----------------------------------------------
     def batch_counts(self) -> DataFrame:
-        """(batch_time, kind, key, event_count): the newest rows per batch and key."""
-        log = read_epochs(self.spark, self.counts_path, COUNTS_SCHEMA)
-        return log.groupBy("batch_time", "kind", "key").agg(F.max_by("event_count", "seq").alias("event_count"))
+        """(batch_time, kind, key, event_count) over all messages so far."""
+        return self.totals.read()
 
     def history(self) -> DataFrame:
         """(batch_time, event_type, event_count) of the stored type history."""
-        log = read_epochs(self.spark, self.counts_path, COUNTS_SCHEMA).where(F.col("kind") == "type")
-        return log.groupBy("batch_time", F.col("key").alias("event_type")).agg(
-            F.max_by("event_count", "seq").alias("event_count")
-        )
+        types = self.totals.read(F.col("kind") == "type")
+        return types.select("batch_time", F.col("key").alias("event_type"), "event_count")
 
     def history_cells(self) -> DataFrame:
         """The history as store cells: (row_key, family, qualifier, value)."""
-        h = self.history()
-        return h.select(
+        return self.history().select(
             millis_row_key("batch_time").alias("row_key"),
             F.lit(HISTORY_FAMILY).alias("family"),
             F.col("event_type").alias("qualifier"),
@@ -252,4 +216,5 @@ class LiveCounters:
         )
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.parquet(self.rejects_path)
+        """Malformed messages with the reason."""
+        return self.reject_log.read()

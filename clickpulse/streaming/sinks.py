@@ -1,126 +1,90 @@
-"""Idempotent sinks for ``foreachBatch``.
-
-``foreachBatch`` is at-least-once: after a failure a micro-batch runs again
-with the same epoch id and the same input.  Every sink here writes one
-folder per epoch and overwrites it on a retry, so a replayed epoch replaces
-its own output and never adds to it.
-
-A long-running stream makes many epoch folders (one every trigger).
-``compact_epochs`` folds all committed epochs into a snapshot folder
-(``_compacted/upto=<seq>``, hidden from partition discovery); readers take
-the newest snapshot plus the epochs after it, so reads stay small.  Epoch
-folders already folded are left for the store's operator to expire.
+"""Totals kept by ``foreachBatch``, whatever the batch split, lateness or restarts.
+
+Each micro-batch adds its own partial totals as one folder named after the
+epoch; reading merges them.  No message is too late, as nothing is closed, and
+a retried micro-batch replaces its folder, so it never counts twice.
+
+A long-running stream makes many epoch folders.  ``compact`` merges all of
+them into one snapshot; readers then list and read the snapshot and the epochs
+after it only.  Folders already merged are left for the store's operator to
+expire.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.sources.store import list_dirs, path_exists
 
-
-COMPACTED = "_compacted"
-
-
-def seq_folder(root: str, seq: int) -> str:
-    return f"{root.rstrip('/')}/seq={seq:020d}"
-
-
-def write_epoch(df: DataFrame, root: str, seq: int, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as the output of sequence number ``seq`` (replacing it)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(seq_folder(root, seq))
-
-
-def has_epoch(spark: SparkSession, root: str, seq: int) -> bool:
-    return path_exists(spark, f"{seq_folder(root, seq)}/_SUCCESS")
-
-
-def committed_seqs(spark: SparkSession, root: str) -> list[int]:
-    """Sequence numbers of the epoch folders that finished writing."""
-    seqs = [int(d.split("=", 1)[1]) for d in list_dirs(spark, root) if d.startswith("seq=")]
-    return sorted(q for q in seqs if has_epoch(spark, root, q))
+#: Epochs per parent folder: readers skip whole parents that a snapshot covers.
+_EPOCHS_PER_BLOCK = 1000
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> int | None:
-    """The ``upto`` sequence number of the newest committed snapshot, if any."""
-    base = f"{root.rstrip('/')}/{COMPACTED}"
-    done = [
-        int(d.split("=", 1)[1])
-        for d in list_dirs(spark, base)
-        if d.startswith("upto=") and path_exists(spark, f"{base}/{d}/_SUCCESS")
-    ]
-    return max(done) if done else None
+class EpochTotals:
+    """A table of totals by ``keys`` below ``root``.
 
-
-def read_epochs(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Committed outputs below ``root`` with their ``seq`` column.
-
-    Rows come from the newest snapshot and from the epochs after it (the
-    ``seq`` filter prunes older epoch folders).
-    """
-    full = schema + ", seq long"
-    snap = latest_snapshot(spark, root)
-    parts = []
-    if any(d.startswith("seq=") for d in list_dirs(spark, root)):
-        epochs = spark.read.schema(full).parquet(root)
-        parts.append(epochs if snap is None else epochs.where(F.col("seq") > snap))
-    if snap is not None:
-        parts.append(spark.read.schema(full).parquet(f"{root.rstrip('/')}/{COMPACTED}/upto={snap}"))
-    if not parts:
-        return spark.createDataFrame([], full)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def compact_epochs(spark: SparkSession, root: str, schema: str, keys: list[str]) -> int | None:
-    """Fold every committed epoch into a snapshot of the newest row per key.
-
-    Returns the snapshot's ``upto`` sequence number (None when there is
-    nothing to fold).  Running it again with no new epochs writes nothing.
-    """
-    seqs = committed_seqs(spark, root)
-    if not seqs:
-        return None
-    upto = seqs[-1]
-    if latest_snapshot(spark, root) == upto:
-        return upto
-    log = read_epochs(spark, root, schema).where(F.col("seq") <= upto)
-    values = [c for c in log.columns if c not in keys and c != "seq"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, "seq"), "seq").alias("_v"))
-    snapshot = latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col("_v.seq").alias("seq"))
-    snapshot.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{COMPACTED}/upto={upto}")
-    return upto
-
-
-class KeyedChangelog:
-    """A table of per-key values kept as a log of upserts, one folder per epoch.
-
-    Each epoch writes the current values of the keys it changed (the rows an
-    update-mode aggregation emits).  Reading takes, per key, the row of the
-    latest epoch; ``compact`` folds the log into a single snapshot epoch.
+    ``merge`` gives, for each other column of ``schema``, the aggregate that
+    merges partial totals, such as ``F.sum``.  A table of keys alone holds
+    each once.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = keys
-        self.schema = schema
-
-    def upsert(self, df: DataFrame, epoch_id: int) -> None:
-        write_epoch(df, self.root, epoch_id)
-
-    def compact(self) -> int | None:
-        """Fold the upserts written so far into one snapshot."""
-        return compact_epochs(self.spark, self.root, self.schema, self.keys)
-
-    def read(self) -> DataFrame:
-        log = read_epochs(self.spark, self.root, self.schema)
-        values = [c for c in log.columns if c not in self.keys and c != "seq"]
-        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "seq").alias("_v"))
-        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, keys: list[str], merge: dict[str, Callable[[str], Column]]
+    ):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self.keys, self.merge = keys, merge
+
+    def _epoch_path(self, epoch: int) -> str:
+        return f"{self.root}/block={epoch // _EPOCHS_PER_BLOCK:012d}/epoch={epoch:015d}"
+
+    def add(self, partial: DataFrame, epoch: int) -> None:
+        """Write the partial totals of ``epoch``, replacing those of an earlier attempt."""
+        partial.write.mode("overwrite").parquet(self._epoch_path(epoch))
+
+    def _finished(self, parent: str, name: str) -> list[int]:
+        folders = [d for d in list_dirs(self.spark, parent) if d.startswith(f"{name}=")]
+        return [int(d.split("=")[1]) for d in folders if path_exists(self.spark, f"{parent}/{d}/_SUCCESS")]
+
+    def snapshot(self) -> int:
+        """The last epoch that the newest snapshot covers; -1 without one."""
+        return max(self._finished(f"{self.root}/snapshots", "upto"), default=-1)
+
+    def epochs(self, after: int) -> list[int]:
+        """Finished epochs after ``after``."""
+        blocks = [int(d.split("=")[1]) for d in list_dirs(self.spark, self.root) if d.startswith("block=")]
+        open_blocks = [b for b in blocks if (b + 1) * _EPOCHS_PER_BLOCK > after + 1]
+        found = [e for b in open_blocks for e in self._finished(f"{self.root}/block={b:012d}", "epoch")]
+        return sorted(e for e in found if e > after)
+
+    def last_epoch(self) -> int:
+        """The newest finished epoch; -1 before the first."""
+        upto = self.snapshot()
+        return max([upto, *self.epochs(upto)])
+
+    def _merged(self, upto: int, epochs: list[int], where: Column | None = None) -> DataFrame:
+        paths = [self._epoch_path(e) for e in epochs]
+        if upto >= 0:
+            paths.append(f"{self.root}/snapshots/upto={upto:015d}")
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        parts = self.spark.read.schema(self.schema).parquet(*paths)
+        parts = parts if where is None else parts.where(where)
+        if not self.merge:
+            return parts.select(*self.keys).distinct()
+        return parts.groupBy(*self.keys).agg(*(how(name).alias(name) for name, how in self.merge.items()))
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The totals so far; ``where`` restricts keys before anything is merged."""
+        upto = self.snapshot()
+        return self._merged(upto, self.epochs(upto), where)
+
+    def compact(self) -> int:
+        """Merge everything so far into one snapshot; the last epoch in it (-1: nothing to merge)."""
+        upto = self.snapshot()
+        if epochs := self.epochs(upto):
+            self._merged(upto, epochs).write.mode("overwrite").parquet(f"{self.root}/snapshots/upto={epochs[-1]:015d}")
+            upto = epochs[-1]
+        return upto

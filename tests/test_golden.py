@@ -169,6 +169,12 @@ COUNT_CASES = [
     ("event_type_agg", '{"view":"3"}', None),
     ("event_type_agg", '{"view":1.5}', None),
     ("event_type_agg", "[1,2]", None),
+    ("event_type_agg", '{"view":2} x', None),
+    ("event_type_agg", '{"view":2}}', None),
+    ("event_type_agg", "{'view':2}", None),
+    ("event_type_agg", '{"view":null}', None),
+    ("event_type_agg", '{"view":1,"cart":null}', None),
+    ("event_type_agg", '{"view":1,"view":2}', None),
     ("event_type_agg", '{"view":2}', (2, 0, 0)),
     ("event_type_agg", '{"refund":1}', (0, 0, 0)),
     ("event_type_agg", '{"cart":1,"view":3,"purchase":2}', (3, 1, 2)),

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.plans import live, stream_analytics as sa
+from clickpulse.sources.tables import read_table
+from clickpulse.sources.topics import FileTopic, stream_dump
+from clickpulse.streaming import event_time as et
+from clickpulse.streaming.live_counters import LiveCounters
 from tests.conftest import assert_same, duck_for
 
 CASES = [
     (live.live_counters_job, live.LIVE_COUNTERS_SQL),
-    (live.live_counters_restart, live.LIVE_HISTORY_SQL),
     (live.live_counters_replay, live.LIVE_HISTORY_SQL),
     (live.live_history_cells, live.LIVE_HISTORY_CELLS_SQL),
     (live.batch_top_categories, live.BATCH_TOP_CATEGORIES_SQL),
@@ -40,66 +45,100 @@ def test_distinct_users_within_five_percent(spark, sf_dir, duck):
         assert abs(got[hour] - exact) <= 0.05 * exact, (hour, got[hour], exact)
 
 
-def test_counts_topic_has_one_message_per_batch(spark, small_dir, tmp_path):
-    from clickpulse.sources.tables import read_table
-    from clickpulse.sources.topics import FileTopic
-    from clickpulse.streaming.live_counters import LiveCounters
+# Made-up messages of two partitions; the second is far behind and holds old, malformed and re-sent ones.
+VIEW, CART = '{"event_type":"view","category_code":"a.b"}', '{"event_type":"cart"}'
+MESSAGES = [
+    (0, 0, 0.5, VIEW), (1, 0, 1.0, VIEW),
+    (0, 1, 1.5, CART), (0, 2, 2.0, VIEW), (0, 3, 90_000.0, VIEW), (0, 4, 200_000.0, CART), (1, 1, 1.0, VIEW), (1, 2, 3.9, "{bad"), (1, 3, 3.9, '{"event_type":""}'), (1, 4, 90_001.0, VIEW),
+]
+BATCH_COUNTS = {
+    (2, "type", "view"): 3, (2, "type", "cart"): 1, (2, "category", "a"): 3,
+    (4, "type", "view"): 1, (4, "category", "a"): 1, (4, "type", ""): 1,
+    (90_002, "type", "view"): 2, (90_002, "category", "a"): 2, (200_002, "type", "cart"): 1,
+}
+
+
+@pytest.fixture
+def deal(spark, tmp_path):
+    """A topic whose files hold the given numbers of MESSAGES, one after another."""
+
+    def dealt(*sizes: int) -> FileTopic:
+        topic, at = FileTopic(spark, str(tmp_path / f"topic{sizes}"), "shop-events"), 0
+        for size in sizes:
+            rows = [(p, o, datetime.datetime.fromtimestamp(t, datetime.UTC), v) for p, o, t, v in MESSAGES[at : at + size]]
+            frame = spark.createDataFrame(rows, "partition int, offset bigint, timestamp timestamp, value string")
+            topic.append_frame(frame.withColumn("key", F.lit(None)), files=1)
+            at += size
+        return topic
+
+    return dealt
+
+
+def seconds_of(job: LiveCounters) -> dict:
+    rows = job.batch_counts().withColumn("at", F.unix_seconds("batch_time")).collect()
+    return {(r["at"], r["kind"], r["key"]): r["event_count"] for r in rows}
+
+
+def published(job: LiveCounters) -> dict:
+    rows = job.counts_topic.read().withColumn("at", F.unix_seconds("timestamp")).collect()
+    assert len(rows) == len({r["at"] for r in rows})
+    return {r["at"]: r["value"] for r in rows}
+
 
-    topic = FileTopic(spark, str(tmp_path / "events"), "shop-events")
-    topic.load_dump(read_table(spark, small_dir, "event_messages"), 1)
+@pytest.mark.parametrize("sizes", [(10,), (5, 5), (1,) * 10])
+def test_counts_do_not_depend_on_the_batch_split(spark, tmp_path, deal, sizes):
     job = LiveCounters(spark, str(tmp_path / "job"))
-    job.run_available(topic.read_stream())
-    job.drain()
-    job.drain()
-    messages = job.counts_topic.read()
-    history = job.history()
-    assert messages.count() == history.select("batch_time").distinct().count()
-    assert messages.select("timestamp").distinct().count() == messages.count()
-    assert messages.where(F.col("key") != "event_type_agg").count() == 0
-
-
-def test_restart_with_nothing_new_writes_nothing(spark, small_dir, tmp_path):
-    from clickpulse.sources.store import list_entries
-    from clickpulse.sources.tables import read_table
-    from clickpulse.sources.topics import FileTopic
-    from clickpulse.streaming.live_counters import LiveCounters
-
-    topic = FileTopic(spark, str(tmp_path / "events"), "shop-events")
-    topic.load_dump(read_table(spark, small_dir, "event_messages"), 1)
+    job.run_available(deal(*sizes).read_stream(max_files_per_trigger=1))
+    assert seconds_of(job) == BATCH_COUNTS
+    want = {2: '{"cart":1,"view":3}', 4: '{"":1,"view":1}', 90_002: '{"view":2}', 200_002: '{"cart":1}'}
+    assert published(job) == want
+    assert [tuple(r)[:2] for r in job.rejects().collect()] == [(1, 2)]
+
+
+@pytest.mark.parametrize("stop", [2, 5, 9])
+def test_a_stop_and_late_messages_change_no_count(spark, tmp_path, deal, stop):
+    topic = deal(stop)
     job = LiveCounters(spark, str(tmp_path / "job"), show=False)
     job.run_available(topic.read_stream())
-    job.drain()
-    before = (list_entries(spark, job.counts_path), job.counts_topic.segments(), sorted(tuple(r) for r in job.history().collect()))
+    first = published(job)
+    job.compact()
+    rest = deal(stop, 10 - stop)
+    late = spark.read.parquet(f"{rest.root}/{rest.segments()[1]}")
+    topic.append_frame(late, files=1)
     job.run_available(topic.read_stream())
-    job.drain()
-    after = (list_entries(spark, job.counts_path), job.counts_topic.segments(), sorted(tuple(r) for r in job.history().collect()))
-    assert before == after
-
+    assert seconds_of(job) == BATCH_COUNTS
+    after = published(job)
+    assert {at: after[at] for at in first} == first and set(after) == {2, 4, 90_002, 200_002}
+    job.run_available(topic.read_stream())
+    assert seconds_of(job) == BATCH_COUNTS and published(job) == after
 
 
-def test_compaction_keeps_history_and_later_epochs(spark, small_dir, tmp_path):
-    from pyspark.sql import functions as F
+def test_continuous_run_waits_for_all_active_partitions(spark, tmp_path, deal):
+    job = LiveCounters(spark, str(tmp_path / "job"), show=False)
+    job.start(deal(2, 4, 2, 2).read_stream(max_files_per_trigger=1), {"availableNow": True}).awaitTermination()
+    assert set(published(job)) == {2, 4}  # partition 1 has reached second 90,001, inside a batch
+    assert seconds_of(job) == BATCH_COUNTS
 
-    from clickpulse.sources.tables import read_table
-    from clickpulse.sources.topics import FileTopic
-    from clickpulse.streaming.live_counters import LiveCounters
 
+def test_event_time_totals_keep_late_messages(spark, small_dir, tmp_path):
     dump = read_table(spark, small_dir, "event_messages")
-    mid = dump.agg(F.percentile_approx("offset", 0.5)).first()[0]
-    topic = FileTopic(spark, str(tmp_path / "events"), "shop-events")
-    topic.append_frame(dump.where(F.col("offset") <= mid))
-    job = LiveCounters(spark, str(tmp_path / "job"), show=False)
-    job.run_available(topic.read_stream())
-    before = sorted(tuple(r) for r in job.history().collect())
-    first = job.compact()
-    assert first is not None and job.compact() == first
-    assert sorted(tuple(r) for r in job.history().collect()) == before
-    topic.append_frame(dump.where(F.col("offset") > mid))
-    job.run_available(topic.read_stream())
-    job.drain()
-    uninterrupted = LiveCounters(spark, str(tmp_path / "uninterrupted"), show=False)
-    whole = FileTopic(spark, str(tmp_path / "whole"), "shop-events")
-    whole.append_frame(dump)
-    uninterrupted.run_available(whole.read_stream())
-    uninterrupted.drain()
-    assert sorted(tuple(r) for r in job.history().collect()) == sorted(tuple(r) for r in uninterrupted.history().collect())
+    topic = FileTopic(spark, str(tmp_path / "topic"), "shop-events")
+    for part in (1, 0, 2):  # out of order
+        topic.append_frame(dump.where(F.col("offset") % 3 == part), files=1)
+    made = et.window_type_counts(), et.sliding_brand_views(), et.hourly_distinct_users(), et.running_brand_report()
+    for number, totals in enumerate(made):
+        root = str(tmp_path / f"totals{number}")
+        got = et.StreamTotals(spark, root, totals).run_available(topic.read_stream(max_files_per_trigger=1))
+        want = totals.result(totals.partial(dump))
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_a_dump_streams_from_a_file_or_a_folder(spark, small_dir, tmp_path):
+    dump = read_table(spark, small_dir, "event_messages")
+    dump.repartition(3).write.parquet(str(tmp_path / "event_messages.parquet"))
+    for folder in (small_dir, str(tmp_path)):
+        root = str(tmp_path / f"out{len(folder)}")
+        stream = stream_dump(spark, folder, "event_messages", max_files_per_trigger=1)
+        query = stream.writeStream.format("parquet").option("path", root).option("checkpointLocation", f"{root}-checkpoint")
+        query.trigger(availableNow=True).start().awaitTermination()
+        assert spark.read.parquet(root).count() == dump.count()

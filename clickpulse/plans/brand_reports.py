@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.config import REPORT_METRICS, REPORT_TYPES, TOP_BRANDS
+from clickpulse.config import REPORT_TYPES, TOP_BRANDS
 from clickpulse.operators import brands, report
-from clickpulse.session import work_dir
+from clickpulse.session import store_dir
 from clickpulse.sources.events import (
     TYPED_EVENTS_SQL,
     load_timed,
@@ -60,11 +60,12 @@ def build_brand_report(
 ) -> DataFrame:
     """Run the batch brand report over an event log and replace the stored report.
 
-    Shows the typed schema and the top 20 of each ranking, then writes the
+    Shows the typed schema and the top 20 of each ranking, the brand-less
+    group included, then writes the
     report as a new version of the report table; the previous report stays
     readable until the write commits and no brand of it survives.
     """
-    events = typed_events(prefilter(log, REPORT_TYPES, ("brand",)))
+    events = typed_events(prefilter(log, REPORT_TYPES))
     if show:
         events.printSchema()
         brands.top_brands(events).orderBy("event_type", "position").show(60, truncate=False)
@@ -73,20 +74,25 @@ def build_brand_report(
     return table.read(REPORT_SCHEMA)
 
 
-def brand_report_from_csv(spark: SparkSession, csv_path: str, report_root: str, show: bool = True) -> DataFrame:
-    """The batch brand report over event CSV files (header, nine columns)."""
-    return build_brand_report(spark, read_event_csv(spark, csv_path), report_root, show)
+def brand_report_from_csv(spark: SparkSession, csv_path: str, store: str | None = None) -> DataFrame:
+    """The batch brand report over event CSV files (header, nine columns); replaces the one in ``store``."""
+    return build_brand_report(spark, read_event_csv(spark, csv_path), _home(spark, store, "brand_report"))
 
 
-def brand_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch brand report of the event log, stored as a fresh report table."""
-    return build_brand_report(spark, read_event_log(spark, data_dir), work_dir(spark, "brand_report"))
+def _home(spark: SparkSession, store: str | None, table: str) -> str:
+    """Where a report table lives: in the ``store`` folder, or in the session's own."""
+    return f"{(store or store_dir(spark)).rstrip('/')}/{table}"
 
 
-def report_cells_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The brand report as sparse text cells, written to a cell store."""
+def brand_report_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Batch brand report of the event log; replaces the report in the ``store`` folder."""
+    return build_brand_report(spark, read_event_log(spark, data_dir), _home(spark, store, "brand_report"))
+
+
+def report_cells_export(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The brand report as sparse text cells; replaces the cell table in the ``store`` folder."""
     cells = report.report_to_cells(brands.brand_report(report_events(spark, data_dir)))
-    table = VersionedTable(spark, work_dir(spark, "report_cells"))
+    table = VersionedTable(spark, _home(spark, store, "report_cells"))
     table.write(cells)
     return table.read(CELLS_SCHEMA)
 
@@ -106,19 +112,16 @@ def brand_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.metrics_long(brand_watchlist_job(spark, data_dir))
 
 
-def brand_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge fresh per-brand counts into the stored report, metric by metric.
+def brand_report_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Merge fresh per-brand counts into the stored report; a metric without new rows keeps its value.
 
     The merged report is written as a new version; the stored one stays
     readable until it commits.
     """
     base = report.cells_to_report(read_table(spark, data_dir, "report_cells"))
     fresh = brands.brand_report(report_events(spark, data_dir))
-    merged = base
-    for metric in REPORT_METRICS:
-        merged = report.merge_metric(merged, fresh, metric)
-    table = VersionedTable(spark, work_dir(spark, "report_upsert"))
-    table.write(merged)
+    table = VersionedTable(spark, _home(spark, store, "merged_report"))
+    table.write(report.merge_report(base, fresh))
     return table.read(REPORT_SCHEMA)
 
 

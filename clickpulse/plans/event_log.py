@@ -16,7 +16,7 @@ from clickpulse.sources.events import (
     read_event_log,
     timed_events,
     typed_events,
-    with_file_order,
+    with_line_number,
 )
 from clickpulse.sources.topics import FileTopic
 
@@ -47,12 +47,11 @@ def archive_events_by_day(events: DataFrame, path: str, max_rows_per_file: int =
     """Write distinct typed events partitioned by UTC day of event time.
 
     Dynamic partition overwrite replaces only the days present in
-    ``events``; rows without a valid event time go to the NULL day.  Rows
-    stay spread as the de-duplication left them (hashed on the whole row),
-    so a busy day is written by many tasks, and files are capped at
-    ``max_rows_per_file`` rows.
+    ``events``; rows without a valid event time go to the NULL day.  The rows
+    are rebalanced by day first: a quiet day is written by one task, a busy
+    one by several.
     """
-    archived = events.distinct().withColumn("day", utc_day("event_ts"))
+    archived = events.distinct().withColumn("day", utc_day("event_ts")).hint("rebalance", "day")
     (
         archived.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -72,15 +71,22 @@ def event_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_events(log: DataFrame, topic: FileTopic, partition: int = 0) -> None:
     """Replay a landed event log into the event topic, one keyless JSON message per line.
 
-    ``log`` is the file scan itself, so each row's file position is known;
-    offsets follow file order.
+    ``log`` is a Parquet scan, in which each row's place is known: its offset
+    is the number of rows in earlier files plus its own row number, so no
+    message is moved or sorted.
     """
-    ordered = with_file_order(log)
-    named = ordered.select(
-        "_line", *[F.col(f"`{src}`").alias(dst) for src, dst in zip(log.columns[:9], EVENT_COLUMNS)]
+    lines = with_line_number(log, "line").select(
+        "line", *[F.col(f"`{src}`").alias(dst) for src, dst in zip(log.columns[:9], EVENT_COLUMNS)]
+    )
+    topic.append_frame(
+        lines.select(
+            F.lit(partition).alias("partition"),
+            (F.col("line") + topic.next_offset(partition)).alias("offset"),
+            F.current_timestamp().alias("timestamp"),
+            F.lit(None).cast("string").alias("key"),
+            events_to_json().alias("value"),
+        )
     )
-    values = named.select("_line", F.lit(None).cast("string").alias("key"), events_to_json().alias("value"))
-    topic.append_values(values, "_line", partition)
 
 
 def event_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:

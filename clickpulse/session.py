@@ -61,3 +61,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/clickpulse/{name}-{uuid.uuid4().hex}"
+
+
+def store_dir(spark: SparkSession) -> str:
+    """The folder of stored tables for jobs that are given none; the same for all jobs of a session."""
+    return f"{checkpoint_root(spark)}/clickpulse/store"

@@ -9,7 +9,7 @@ Both are projections, so Catalyst prunes unused columns down to the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -138,13 +138,18 @@ def load_timed(
     return timed_events(prefilter(read_event_log(spark, data_dir), event_types, filled))
 
 
-def with_file_order(log: DataFrame, out: str = "_line") -> DataFrame:
-    """Add ``out``, the position of each row in file order (file path, then row).
+def with_line_number(log: DataFrame, name: str) -> DataFrame:
+    """A Parquet scan with ``name``, each row's number from 0 over all files in the order of their paths.
 
-    Parquet exposes each row's index inside its file as hidden metadata, so
-    the order is exact and needs no sort of the whole table here.
+    Parquet knows each row's place in its file; only one count per file is
+    gathered to number them across files.
     """
-    return log.withColumn(out, F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+    placed = log.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    sizes = placed.groupBy("_file").agg((F.max("_row") + 1).alias("_size"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_file", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    numbered = placed.join(starts, "_file").withColumn(name, F.col("_start") + F.col("_row"))
+    return numbered.drop("_file", "_row", "_start")
 
 
 # DuckDB SQL of the typed event log with event_ts, used to check the scans.

@@ -1,47 +1,15 @@
-"""The event log as a SQL view, and the brand rankings as SQL text.
+"""The event log as a SQL view.
 
-Registering typed events under a name lets analysts query them with
-``spark.sql``; Catalyst plans the SQL exactly like the DataFrame
-operators, with the same pruning and partial aggregation.
+Analysts query it with ``spark.sql``; Catalyst plans the SQL like the
+DataFrame operators, with the same pruning and partial aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from clickpulse.config import REPORT_TYPES
-from clickpulse.functions.ranking import global_positions
 
-
-def register_events(events: DataFrame, name: str = "events") -> str:
-    """Expose typed events to SQL as a temporary view; returns its name."""
+def register_events(events: DataFrame, name: str = "events") -> DataFrame:
+    """Expose typed events to SQL as the temporary view ``name``; returns the view."""
     events.createOrReplaceTempView(name)
-    return name
-
-
-def schema_text(events: DataFrame) -> str:
-    """The schema of the events as a tree, as ``printSchema`` shows it."""
-    return events.schema.treeString()
-
-
-def ranking_sql(event_type: str, view: str = "events") -> str:
-    """SQL text counting rows of exactly ``event_type`` per brand (NULL brand a
-    group), sorted by count descending, then brand ascending with NULL last."""
-    if event_type not in REPORT_TYPES:
-        raise ValueError(f"event type must be one of {REPORT_TYPES}")
-    metric = f"{event_type}_count"
-    return (
-        f"SELECT brand, COUNT(event_type) AS {metric} FROM {view} "
-        f"WHERE event_type = '{event_type}' GROUP BY brand "
-        f"ORDER BY {metric} DESC, brand ASC NULLS LAST"
-    )
-
-
-def brand_ranking_sql(spark: SparkSession, event_type: str, view: str = "events") -> DataFrame:
-    """The brand ranking of ``event_type`` run as SQL over a registered view,
-    numbered from the distributed sort."""
-    metric = f"{event_type}_count"
-    counts = spark.sql(ranking_sql(event_type, view))
-    ranked = global_positions(counts, [F.col(metric).desc(), F.col("brand").asc_nulls_last()])
-    return ranked.select(F.col("position").cast("int").alias("position"), "brand", metric)
+    return events.sparkSession.table(name)

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickpulse.functions.ranking import global_positions
 from clickpulse.sources.store import list_dirs
 from clickpulse.sources.tables import read_table, table_path
 
@@ -55,14 +54,14 @@ class FileTopic:
 
         Each append is one segment folder; segment numbers and modification
         times increase, so a streaming reader takes them in append order.
-        A segment is split into ``files`` offset ranges (default: the
-        session's parallelism), so a micro-batch decodes it in parallel.
+        The rows are written as they lie, or spread over ``files`` files.
         """
         n = len(self.segments())
         path = f"{self.root}/segment-{n:08d}"
-        files = files or self.spark.sparkContext.defaultParallelism
         framed = as_frame(frame.withColumn("topic", F.lit(self.name)))
-        framed.repartitionByRange(files, "partition", "offset").write.mode("errorifexists").parquet(path)
+        if files:
+            framed = framed.repartitionByRange(files, "partition", "offset")
+        framed.write.mode("errorifexists").parquet(path)
         time.sleep(0.01)
         return path
 
@@ -84,37 +83,18 @@ class FileTopic:
     def segment_path(self, seq: int) -> str:
         return f"{self.root}/{self.segment_name(seq)}"
 
-    def append_values(self, values: DataFrame, order_col: str, partition: int = 0) -> str:
-        """Append (key, value) messages to one partition in ``order_col`` order.
+    def next_offset(self, partition: int = 0) -> int:
+        """The offset after the partition's last message.
 
-        Offsets continue after the partition's last offset.  Positions come
-        from a distributed sort (``global_positions``), never from a single
-        global window.
+        Offsets grow with append order, so only the newest segment that holds
+        the partition is read.
         """
-        start = 0
-        # Offsets grow with append order: the newest segment holding the
-        # partition has its last offset, so only that segment is read.
         for segment in reversed(self.segments()):
-            last = (
-                self.spark.read.schema(FRAME_SCHEMA)
-                .parquet(f"{self.root}/{segment}")
-                .where(F.col("partition") == partition)
-                .agg(F.max("offset"))
-                .first()[0]
-            )
+            held = self.spark.read.schema(FRAME_SCHEMA).parquet(f"{self.root}/{segment}")
+            last = held.where(F.col("partition") == partition).agg(F.max("offset")).first()[0]
             if last is not None:
-                start = last + 1
-                break
-        numbered = global_positions(values, [order_col], "_pos", start=0)
-        frame = numbered.select(
-            F.lit(self.name).alias("topic"),
-            F.lit(partition).alias("partition"),
-            (F.col("_pos") + F.lit(start)).alias("offset"),
-            F.current_timestamp().alias("timestamp"),
-            F.col("key").cast("string").alias("key"),
-            F.col("value").cast("string").alias("value"),
-        )
-        return self.append_frame(frame)
+                return last + 1
+        return 0
 
     def read(self) -> DataFrame:
         """All messages of the topic as a batch frame."""

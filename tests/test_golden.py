@@ -9,6 +9,8 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from clickpulse.plans.sales import daily_sales_report
+from clickpulse.sources.events import TEXT_SCHEMA
 from clickpulse.operators import activity, brands, messages, report
 from clickpulse.sources.events import read_event_csv, timed_events, typed_events, write_event_csv
 from clickpulse.streaming.live_counters import batch_counts
@@ -201,17 +203,17 @@ def test_latest_points_keeps_newest_in_order(spark):
     assert [r["position"] for r in got] == list(range(1, 16))
 
 
-def test_sql_rankings_equal_dataframe_rankings(spark, sf_dir):
-    from clickpulse.sources.events import load_typed
-    from clickpulse.sources.sql import brand_ranking_sql, register_events, schema_text
-
-    events = load_typed(spark, sf_dir)
-    view = register_events(events, "shop_events_typed")
-    assert "brand: string" in schema_text(events)
-    for t in ("view", "cart", "purchase"):
-        got = sorted(tuple(r) for r in brand_ranking_sql(spark, t, view).collect())
-        want = sorted(tuple(r) for r in brands.brand_ranking(events, t).collect())
-        assert got == want
+def test_daily_sales_from_the_sql_view(spark, tmp_path):
+    # Made-up sales: two days, a repeated buyer, a missing price, a cart and a bad time.
+    sale = lambda at, price, user, kind="purchase": (at, kind, "1", "2", "a", "b", price, user, "s")
+    rows = [
+        sale("2026-02-01 10:00:00 UTC", "2.50", "7"), sale("2026-02-01 23:59:59 UTC", "1.50", "7"),
+        sale("2026-02-03 00:00:00 UTC", "-1.00", None), sale("2026-02-03 00:00:00 UTC", "", "8"),
+        sale("2026-02-03 00:00:00 UTC", "9.00", "8", "cart"), sale("yesterday", "9.00", "8"),
+    ]
+    spark.createDataFrame(rows, TEXT_SCHEMA).write.parquet(str(tmp_path / "shop_events.parquet"))
+    got = [(str(r.day), *r[1:]) for r in daily_sales_report(spark, str(tmp_path)).orderBy("day").collect()]
+    assert got == [("2026-02-01", 2, 1, 4.0, 4.0), ("2026-02-03", 1, 0, -1.0, 3.0)]
 
 
 def test_brand_report_from_csv_replaces_the_report(spark, golden, tmp_path):
@@ -223,3 +225,13 @@ def test_brand_report_from_csv_replaces_the_report(spark, golden, tmp_path):
     build_brand_report(spark, stale, root, show=False)
     got = {r["brand"] for r in build_brand_report(spark, golden, root, show=False).collect()}
     assert got == {"apple", "dell", "hp", "msi", "samsung"}
+
+
+def test_report_job_replaces_the_stored_report(spark, golden, tmp_path):
+    from clickpulse.plans.brand_reports import brand_report_job
+
+    store = str(tmp_path / "store")
+    for name, rows in (("first", golden), ("second", golden.where(F.col("brand") != "apple"))):
+        rows.write.parquet(str(tmp_path / name / "shop_events.parquet"))
+        got = {r["brand"] for r in brand_report_job(spark, str(tmp_path / name), store).collect()}
+        assert ("apple" in got) == (name == "first") and "dell" in got

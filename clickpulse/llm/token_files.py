@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 END_ID = 1
 #: Tokens from which a shard is full; a shard always holds whole documents.
-SHARD_TOKENS = 1 << 21
+SHARD_TOKENS = 1 << 20
 _DOCS_AT_ONCE = 64
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 150_000
 
 
 class WaveletMatrix:

@@ -9,6 +9,7 @@ without unpacking the sequence.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -127,6 +128,7 @@ def word_encoder(tokenizer_file: str) -> Callable[[list[bytes]], list[bytes]]:
     between blanks is encoded once and then looked up, which gives the same
     ids as encoding whole texts.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads only take memory
     from tokenizers import Tokenizer
 
     tokenizer, known = Tokenizer.from_file(tokenizer_file), {}

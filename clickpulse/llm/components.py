@@ -18,7 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``component`` is one node of the component.  Self loops and repeated
     edges change nothing; no edges give no rows.
     """
-    both = edges.select("a", "b").union(edges.select("b", "a"))
+    # Both directions come from one evaluation: edges found anew could be others that join the same nodes.
+    turned = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    both = edges.select(F.inline(F.array(F.struct("a", "b"), turned)))
     rest = stored(both.where("a <> b").distinct(), "edges")
     steps = []
     while not rest.isEmpty():

@@ -27,7 +27,7 @@ END_ID = 1
 SHARD_TOKENS = 1 << 20
 _DOCS_AT_ONCE = 64
 #: Words looked up in one Python process: how many are kept, and the longest of them.
-_KEPT_WORDS, _KEPT_WORD_BYTES = 1_000_000, 64
+_KEPT_WORDS, _KEPT_WORD_BYTES = 500_000, 64
 #: Digits and ASCII marks but the apostrophe, which can belong to letters, as a regular expression's set.
 _MARKS = r"!-&(-@\[-`{-~"
 #: Letters of Latin alphabets, likewise, but for the dotted capital I, whose small form is two characters.

@@ -1,10 +1,10 @@
 """Mixing sources to target weights, to the word where the documents allow it.
 
 Each source gets a word budget.  Whole passes over the source fill most of
-it.  For the rest, documents are counted by exact length and a bounded
-knapsack chooses how many of each length to take so that their lengths add up
-to the budget; which documents of a length are taken is decided by a seeded
-hash.
+it.  For the rest, documents are counted by exact length and the same share of
+every length is taken; a bounded knapsack chooses the last few so that the
+lengths add up to the budget.  Which documents of a length are taken is decided
+by a seeded hash.
 """
 
 from __future__ import annotations
@@ -23,46 +23,72 @@ from clickpulse.session import checkpoint_root
 WEIGHTS = (1, 2, 3)
 MAX_PASSES = 3
 SEED = 42
-#: Most words of a budget that are left to the knapsack.
+#: Documents of mean length that are left to the knapsack, and the most words that it fills.
+_LAST_DOCUMENTS = 8
 _SPAN = 1 << 18
 #: Groups of the hash, so that no task ranks all documents of a length.
 _BINS = 1024
 
 
-def choose_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def choose_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = SEED) -> np.ndarray:
     """How many documents of each length to take so that the lengths add up to ``budget`` or just below.
 
-    Takes about the same share of every length first, then fills the small
-    remaining budget exactly where the lengths left allow it.
+    Takes the same share of every length, whatever the number of documents.
+    What rounding leaves over is carried from length to length, starting at
+    random, so a length with one document has its chance too.  The last few
+    documents are chosen to fill the budget exactly; where they can't, more are
+    left to that choice.
     """
-    taken = np.zeros(len(lengths), np.int64)
     total = int(lengths @ counts)
     if budget <= 0 or not total:
-        return taken
+        return np.zeros(len(lengths), np.int64)
     if budget >= total:
         return counts.copy()
-    taken = np.array([int(c) * max(0, budget - _SPAN) // total for c in counts], np.int64)
-    rest = budget - int(lengths @ taken)
-    longest_first = np.argsort(-lengths, kind="stable")
-    for margin in (_SPAN // 2, 0):  # the second pass is for sources with few short documents
-        for k in longest_first:
-            if lengths[k] and rest > _SPAN:
-                more = max(0, min(int(counts[k] - taken[k]), (rest - margin) // int(lengths[k])))
-                taken[k] += more
-                rest -= more * int(lengths[k])
+    kept_back, best = _LAST_DOCUMENTS * total // int(counts[lengths > 0].sum()), None
+    while True:
+        taken = _fill(lengths, counts, budget, min(kept_back, _SPAN // 2), np.random.default_rng(seed))
+        if best is None or lengths @ taken > lengths @ best:
+            best = taken
+        if lengths @ best == budget or kept_back >= min(budget, _SPAN // 2):
+            return best
+        kept_back *= 4
+
+
+def _fill(lengths: np.ndarray, counts: np.ndarray, budget: int, kept_back: int, drawn: np.random.Generator) -> np.ndarray:
+    """``choose_lengths`` with about ``kept_back`` words left to the knapsack."""
+    taken, total = np.zeros(len(lengths), np.int64), int(lengths @ counts)
+    rest, ahead, carried = budget, total, drawn.random()
+    for k in np.argsort(-lengths, kind="stable"):  # the shorter ones make up for what a long document takes
+        length, count = int(lengths[k]), int(counts[k])
+        share = min(1, max(0, rest - kept_back) / ahead) if length else budget / total
+        whole, carried = divmod(count * share + carried, 1)
+        taken[k] = min(int(whole), count, rest // length if length else count)
+        rest -= int(taken[k]) * length
+        ahead -= count * length
+    mixed = np.argsort(drawn.exponential(size=len(lengths)) / np.maximum(counts - taken, 0.5), kind="stable")
+    for k in mixed:
+        if lengths[k] and rest > _SPAN:
+            more = min(int(counts[k] - taken[k]), rest // int(lengths[k]))
+            taken[k] += more
+            rest -= more * int(lengths[k])
     if rest > _SPAN:  # no document left is short enough
         return taken
     reach, everything = 1, (1 << (rest + 1)) - 1
     by, size = np.full(rest + 1, -1, np.int64), np.zeros(rest + 1, np.int64)
-    for k in longest_first:
-        left, several = int(counts[k] - taken[k]), 1
-        while left and lengths[k] and several * int(lengths[k]) <= rest and not reach >> rest & 1:
-            several = min(several, left)
-            grown = reach | reach << several * int(lengths[k]) & everything
+    left, several = counts - taken, 1
+    while several <= rest and not reach >> rest & 1:
+        for k in mixed:
+            some = min(several, int(left[k]))
+            if not some or not lengths[k] or some * int(lengths[k]) > rest:
+                continue
+            grown = reach | reach << some * int(lengths[k]) & everything
             new = np.frombuffer((grown ^ reach).to_bytes(rest // 8 + 1, "little"), np.uint8)
             at = np.flatnonzero(np.unpackbits(new, bitorder="little"))
-            by[at], size[at] = k, several
-            reach, left, several = grown, left - several, 2 * several
+            by[at], size[at] = k, some
+            reach, left[k] = grown, left[k] - some
+            if reach >> rest & 1:
+                break
+        several *= 2
     at = reach.bit_length() - 1
     while at:
         taken[by[at]] += size[at]
@@ -125,7 +151,7 @@ def mix(sized: DataFrame, weights: Sequence[float] = WEIGHTS, passes: int = MAX_
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("size")
-        n = choose_lengths(rows["size"].to_numpy(), rows["n"].to_numpy(), int(rows["budget"].iloc[0]))
+        n = choose_lengths(rows["size"].to_numpy(), rows["n"].to_numpy(), int(rows["budget"].iloc[0]), seed)
         return rows[["source", "size"]].assign(take=n)
 
     fields = "source string, size bigint, take bigint"

@@ -68,6 +68,17 @@ def test_lengths_add_up_to_the_budget(budget):
     assert int(lengths @ taken) == min(budget, int(lengths @ counts))
 
 
+@pytest.mark.parametrize("copies", [1, 1000])
+def test_every_length_gives_the_same_share(copies):
+    lengths = np.arange(1, 501)
+    counts = np.full(500, copies)
+    budget = int(lengths @ counts) * 53 // 100
+    taken = mixing.choose_lengths(lengths, counts, budget)
+    assert int(lengths @ taken) == budget
+    shares = taken.reshape(5, 100).sum(axis=1) / (100 * copies)
+    assert abs(shares - 0.53).max() < 0.1
+
+
 def test_mix_reaches_its_targets(spark):
     sources = {"a": 300, "b": 20, None: 500, "C": 100, "e": 0}
     rows = [(1000 * k + i, name, 1 + i % 23) for k, (name, n) in enumerate(sources.items()) for i in range(n)]

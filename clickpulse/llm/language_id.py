@@ -21,9 +21,9 @@ from clickpulse.llm.texts import text_function, with_fields
 UNKNOWN = "und"
 #: Slots that n-grams are hashed to.
 SLOTS = 4096
-#: Most texts that training reads, shared evenly by at most so many languages, the most frequent ones.
+#: Texts that training reads, shared evenly by all languages, and how many each language gets at least.
 TRAINING_TEXTS = 4000
-MAX_LANGUAGES = 64
+LEAST_TEXTS = 10
 #: Least probability of the winner for a prediction that isn't ambiguous.
 CERTAIN = 0.5
 _STEPS = 200
@@ -101,16 +101,17 @@ def fit(features: np.ndarray, names: list[str]) -> LanguageModel:
 def train(labelled: DataFrame) -> LanguageModel:
     """Learn from ``labelled`` ``(doc_id, text, lang)``.
 
-    Uses up to ``TRAINING_TEXTS`` texts, chosen by a hash of doc_id and each
-    read whole, as many of each of the most frequent languages.  Rows with a
-    null lang or no letter in the text are left out.  With no rows left, the
-    model knows no language and predicts ``und`` only.
+    Learns every lang that occurs, from as many texts of each, chosen by a hash
+    of doc_id and read whole: about ``TRAINING_TEXTS`` in all, but up to
+    ``LEAST_TEXTS`` of each however many languages there are.  Rows with a null
+    lang or no letter in the text are left out.  With no rows left, the model
+    knows no language and predicts ``und`` only.
     """
     named = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang", "text")
-    most = named.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    each = max(LEAST_TEXTS, TRAINING_TEXTS // max(1, named.select("lang").distinct().count()))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = named.where(F.col("lang").isin([r["lang"] for r in most])).select("doc_id", "lang", F.row_number().over(order).alias("n"))
-    chosen = ranked.where(F.col("n") <= TRAINING_TEXTS // max(1, len(most))).select("doc_id", "lang")
+    ranked = named.select("doc_id", "lang", F.row_number().over(order).alias("n"))
+    chosen = ranked.where(F.col("n") <= each).select("doc_id", "lang")
     sample = named.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
     counted = text_function("grams binary", lambda: lambda text: (grams(text).tobytes(),))
     rows = sample.select("lang", counted("text")["grams"].alias("grams")).toArrow()

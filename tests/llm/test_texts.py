@@ -53,8 +53,18 @@ def test_texts_without_a_language(spark):
     assert {(r.doc_id, r.score) for r in kept.collect()} == {(1, "mine"), (2, "mine")}
 
 
+def test_every_language_is_learnt(spark):
+    # Made-up languages, each with its own few words; the last ones have fewer texts.
+    drawn = np.random.default_rng(3)
+    words = [["".join(drawn.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(12)] for _ in range(90)]
+    rows = [(100 * k + i, " ".join(drawn.choice(words[k], 30)), f"made-{k}") for k in range(90) for i in range(12 if k < 64 else 4)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = language_id.identify(docs, language_id.train(docs)).collect()
+    assert [r for r in found if r.lang_pred != r.lang or r.ambiguous] == []
+
+
 def test_codewords_differ_in_many_bits():
-    for languages in (2, 4, 5, 20, 64):
+    for languages in (2, 4, 5, 20, 64, 200, 1000):
         codes = language_id.codewords(languages)
         apart = (codes[:, None] != codes[None, :]).sum(axis=2) + np.eye(languages, dtype=int) * 10_000
         assert apart.min() >= (1 if languages == 2 else codes.shape[1] // 4)

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.llm.texts import text_function, with_fields
+from clickpulse.llm.texts import stored, text_function, with_fields
 
 UNKNOWN = "und"
 #: Slots that n-grams are hashed to.
@@ -98,6 +98,22 @@ def fit(features: np.ndarray, names: list[str]) -> LanguageModel:
     return LanguageModel(languages, codes, weights, bias, np.clip(2 * right - 1, 0.01, 1))
 
 
+def training_candidates(named: DataFrame) -> tuple[DataFrame, int]:
+    """A few more ``(doc_id, lang, order)`` than training reads, and how many it reads of each lang.
+
+    They are the first of each lang in ``order``, a hash of doc_id.  Counts by
+    ranges of the hash tell where to stop, so that no task ranks a whole
+    language.
+    """
+    order = F.xxhash64("doc_id")
+    hashed = named.select("doc_id", "lang", order.alias("order"), F.shiftright(order, 48).alias("range"))
+    ranges = stored(hashed.groupBy("lang", "range").agg(F.count(F.lit(1)).alias("n")), "hash-ranges")
+    each = max(LEAST_TEXTS, TRAINING_TEXTS // max(1, ranges.select("lang").distinct().count()))
+    before = F.sum("n").over(Window.partitionBy("lang").orderBy("range")) - F.col("n")
+    last = ranges.withColumn("before", before).where(F.col("before") < each).groupBy("lang").agg(F.max("range").alias("last"))
+    return hashed.join(F.broadcast(last), "lang").where("range <= last").select("doc_id", "lang", "order"), each
+
+
 def train(labelled: DataFrame) -> LanguageModel:
     """Learn from ``labelled`` ``(doc_id, text, lang)``.
 
@@ -108,9 +124,9 @@ def train(labelled: DataFrame) -> LanguageModel:
     knows no language and predicts ``und`` only.
     """
     named = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang", "text")
-    each = max(LEAST_TEXTS, TRAINING_TEXTS // max(1, named.select("lang").distinct().count()))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = named.select("doc_id", "lang", F.row_number().over(order).alias("n"))
+    candidates, each = training_candidates(named)
+    order = Window.partitionBy("lang").orderBy("order", "doc_id")
+    ranked = candidates.select("doc_id", "lang", F.row_number().over(order).alias("n"))
     chosen = ranked.where(F.col("n") <= each).select("doc_id", "lang")
     sample = named.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
     counted = text_function("grams binary", lambda: lambda text: (grams(text).tobytes(),))

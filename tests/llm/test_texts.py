@@ -63,6 +63,15 @@ def test_every_language_is_learnt(spark):
     assert [r for r in found if r.lang_pred != r.lang or r.ambiguous] == []
 
 
+def test_few_texts_of_a_large_language_are_ranked(spark):
+    docs = spark.range(300_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 7, "rare").otherwise("common").alias("lang"))
+    found, each = language_id.training_candidates(docs)
+    by_lang = {lang: found.where(F.col("lang") == lang) for lang in ("rare", "common")}
+    assert by_lang["rare"].count() == 7 and each <= by_lang["common"].count() < each + 100
+    first = docs.where("lang = 'common'").orderBy(F.xxhash64("doc_id")).limit(each)
+    assert first.join(found, "doc_id", "left_anti").isEmpty()
+
+
 def test_codewords_differ_in_many_bits():
     for languages in (2, 4, 5, 20, 64, 200, 1000):
         codes = language_id.codewords(languages)

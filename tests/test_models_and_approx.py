@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from clickpulse.operators import modeling
 from clickpulse.plans import activity as ac
 from clickpulse.plans import brand_reports as br
 from clickpulse.plans import messages as ms
@@ -30,6 +31,22 @@ def test_propensity_scores_held_out_sessions_better_than_chance(spark, sf_dir):
     assert auc > 0.6, auc
 
 
+def test_propensity_sees_only_the_start_of_open_sessions(spark):
+    # Made-up sessions: seconds from the start, and what happened.
+    sessions = {
+        "buys later": [(0, "view"), (50, "cart"), (70, "purchase"), (80, "view")],
+        "goes on": [(0, "view"), (90, "cart")],
+        "bought early": [(0, "view"), (30, "purchase"), (300, "view")],
+        "ended early": [(0, "view"), (60, "cart")],
+    }
+    rows = [(s, t, kind) for s, events in sessions.items() for t, kind in events]
+    events = spark.createDataFrame(rows, "user_session string, t long, event_type string").selectExpr(
+        "user_session", "event_type", "timestamp_seconds(1600000000 + t) event_ts", "1L product_id", "'a.b' category_code", "2.0D price"
+    )
+    found = {r.user_session: (r.label, r.early_events, r.early_carts) for r in modeling.session_early_features(events).collect()}
+    assert found == {"buys later": (1.0, 2.0, 1.0), "goes on": (0.0, 1.0, 0.0)}
+
+
 def test_every_user_gets_one_segment(spark, sf_dir, duck):
     got = models.user_segments(spark, sf_dir)
     users = duck.sql("WITH " + TYPED_EVENTS_SQL + " SELECT COUNT(DISTINCT user_id) FROM typed").fetchall()[0][0]

@@ -49,9 +49,10 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     among equals.  ``back`` counts the steps from the leaf.  A message whose
     ``reply_to`` isn't in the tree is a root.  Messages that reply to each
     other in a circle have no root and are left out.  Of rows that repeat a
-    message_id one counts.
+    message_id one counts.  Messages with a null tree_id are one tree.
     """
     key = ["tree_id", "message_id"]
+    messages = messages.withColumn("tree_id", F.struct("tree_id"))  # joins match a null inside a struct
     up = messages.select("tree_id", F.col("reply_to").alias("up"))
     known = messages.select("tree_id", F.col("message_id").alias("up")).distinct()
     parents = messages.select(*key, F.col("reply_to").alias("up"), F.coalesce("score", F.lit(0.0)).alias("sum"))
@@ -81,7 +82,7 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         there = F.when(F.col("up").isNotNull(), F.struct(F.col("up").alias("message_id"), (F.col("back") + (1 << power)).alias("back")))
         both = found.join(steps[power], key, "left").select("tree_id", "leaf", F.explode(F.array_compact(F.array(here, there))).alias("at"))
         found = both.select("tree_id", "leaf", "at.*")
-    return found
+    return found.withColumn("tree_id", F.col("tree_id.tree_id"))
 
 
 def format_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
@@ -91,22 +92,23 @@ def format_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     break.  Control strings inside texts and roles are escaped reversibly; a
     null text or role is empty.  ``loss_spans`` are the ``(start, size)`` in
     characters, from 0, of the assistant's texts, which training should
-    predict.
+    predict.  Messages with a null tree_id are one tree.
     """
     role = F.regexp_replace(F.regexp_replace(F.coalesce("role", F.lit("")), r"\\", r"\\b"), "\n", r"\\n")
     head, body = F.concat(F.lit(_HEAD), escape(role), F.lit("\n")), escape(F.coalesce("text", F.lit("")))
     rows = messages.dropDuplicates(["tree_id", "message_id"]).select(
-        "tree_id", "message_id", head.alias("head"), body.alias("body"), F.coalesce(F.col("role") == TRAINED_ROLE, F.lit(False)).alias("trained")
+        F.struct("tree_id").alias("tree_id"), "message_id", head.alias("head"), body.alias("body"), F.coalesce(F.col("role") == TRAINED_ROLE, F.lit(False)).alias("trained")
     )
     turn = F.concat("head", "body", F.lit(_END + "\n"))
     path = Window.partitionBy("tree_id", "leaf").orderBy(F.desc("back"))
     before = F.coalesce(F.sum(F.length("turn")).over(path.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    placed = branches(messages, per_tree).join(rows, ["tree_id", "message_id"]).withColumn("turn", turn)
+    chosen = branches(messages, per_tree).withColumn("tree_id", F.struct("tree_id"))
+    placed = chosen.join(rows, ["tree_id", "message_id"]).withColumn("turn", turn)
     span = F.when(F.col("trained"), F.struct((F.col("before") + F.length("head")).alias("start"), F.length("body").cast("long").alias("size")))
     listed = placed.withColumn("before", before).select("tree_id", "leaf", F.struct("before", "turn", span.alias("span")).alias("row"))
     grouped = listed.groupBy("tree_id", "leaf").agg(F.array_sort(F.collect_list("row")).alias("rows"))
     return grouped.select(
-        "tree_id", "leaf", F.array_join("rows.turn", "").alias("formatted"), F.array_compact("rows.span").alias("loss_spans")
+        "tree_id.tree_id", "leaf", F.array_join("rows.turn", "").alias("formatted"), F.array_compact("rows.span").alias("loss_spans")
     )
 
 

@@ -25,6 +25,14 @@ def test_conversations_read_back_as_they_were(spark):
     assert queries.conversation_digest(turns.limit(0)).count() == 0
 
 
+def test_messages_without_a_conversation_are_one(spark):
+    # Made-up turns.
+    turns = [(None, 0, "user", "where?"), (None, 1, "assistant", "here"), (1, 0, "user", "when?"), (1, 1, "assistant", "now")]
+    found = queries.conversation_digest(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string"))
+    assert {tuple(r)[:5] for r in found.collect()} == brute.conversation_digest(turns)
+    assert {(r.conv_id, r.n_turns) for r in found.collect()} == {(None, 2), (1, 2)}
+
+
 def test_best_branches_of_a_reply_tree(spark):
     # Made-up tree: 1 -> 2 -> (3, 4 -> 5); 6 replies to a missing message; 7 and 8 reply to each other.
     rows = [(1, None, 0.0), (2, 1, 0.0), (3, 2, 0.9), (4, 2, 0.5), (5, 4, 1.0), (6, 99, 0.1), (7, 8, 1.0), (8, 7, 1.0)]

@@ -103,9 +103,10 @@ def drop_low_quality(docs: DataFrame, rules: dict[str, Callable[[Measure], Colum
 
 
 def with_quality(docs: DataFrame, rules: dict[str, Callable[[Measure], Column]] = RULES) -> DataFrame:
-    """``docs`` with all measures and ``broken_rule``, the first broken rule (null: none).
+    """``docs`` with all measures and ``broken_rule``, the first of ``rules`` that is broken (null: none).
 
+    All measures are worked out anyway, so the rules keep their given order.
     Columns of the same names are replaced.
     """
     measured = docs.withColumns(measures())
-    return measured.withColumn("broken_rule", first_broken(rule_order(docs, rules), F.col, rules))
+    return measured.withColumn("broken_rule", first_broken(list(rules), F.col, rules))

@@ -171,3 +171,10 @@ def test_quality_measures_and_rules(spark):
     assert {r.doc_id: tuple(r[n] for n in names) for r in rows} == {k: brute.quality_measures(t) for k, t in enumerate(texts)}
     assert [r.doc_id for r in rows if r.broken_rule is None] == [8]
     assert [r.doc_id for r in quality_rules.drop_low_quality(docs).collect()] == [8]
+
+
+def test_broken_rule_does_not_depend_on_measured_times(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a b c a b c")], "doc_id bigint, text string")
+    for order in (list(quality_rules.RULES), list(quality_rules.RULES)[::-1]):
+        monkeypatch.setattr(quality_rules, "rule_order", lambda *_, order=order: order)
+        assert quality_rules.with_quality(docs).first().broken_rule == "few words"

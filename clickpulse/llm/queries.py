@@ -7,8 +7,11 @@ digests of them that two runs, or two implementations, can compare.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,9 @@ from clickpulse.llm import (
     language_id,
     line_dedup,
     mixing,
+    packing,
     personal_data,
+    prefix_trie,
     quality_rules,
     simhash_dedup,
     token_files,
@@ -29,9 +34,13 @@ from clickpulse.session import work_dir
 from clickpulse.sources.tables import read_table
 
 
-def tokenizer_path() -> str:
-    """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+#: Ids that a digest takes in at a time.
+_IDS_AT_ONCE = 2048
+
+
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names, by default the word-level vocabulary."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def line_dedup_digest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,3 +162,66 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.isnull("broken_rule").alias("kept"),
         "broken_rule",
     )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    out = packing.pack_texts(docs, tokenizer_path("byte_bpe_50k.json"))
+    return out.withColumn("tokens", F.crc32("tokens")).withColumnRenamed("tokens", "ids_crc32")
+
+
+def listed_ids_sha256(rows: DataFrame, key: str, item: str) -> DataFrame:
+    """``(key, sha256)`` for each ``key``: the digest of its ``item`` numbers, ascending and comma-joined.
+
+    Keys may have any number of items: sorted runs of them are joined to texts
+    where they lie, and only these texts pass through one digest, in order.
+    """
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), _IDS_AT_ONCE):
+                found: dict[bytes, list[int]] = {}
+                for name, number in zip(*(c.to_pylist() for c in batch.slice(at, _IDS_AT_ONCE).columns)):
+                    found.setdefault(name, []).append(number)
+                texts = [(name, numbers[0], ",".join(map(str, numbers))) for name, numbers in found.items()]
+                yield pa.RecordBatch.from_pylist([dict(zip(joined.names, text)) for text in texts], joined)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, sha = None, None
+        for batch in batches:
+            done = []
+            for found, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
+                if sha and found == name:
+                    sha.update(b"," + text.encode())
+                    continue
+                if sha:
+                    done.append({"key": name, "sha256": sha.hexdigest()})
+                name, sha = found, hashlib.sha256(text.encode())
+            yield pa.RecordBatch.from_pylist(done, digested)
+        if sha:
+            yield pa.RecordBatch.from_pylist([{"key": name, "sha256": sha.hexdigest()}], digested)
+
+    joined = pa.schema({"key": pa.binary(), "first": pa.int64(), "text": pa.string()})
+    digested = pa.schema({"key": pa.binary(), "sha256": pa.string()})
+    runs = rows.select(F.col(key).alias("key"), F.col(item).alias("item"))
+    runs = runs.repartitionByRange("key", "item").sortWithinPartitions("key", "item")
+    texts = runs.mapInArrow(join, "key binary, first bigint, text string")
+    made = texts.repartition("key").sortWithinPartitions("key", "first").mapInArrow(digest, "key binary, sha256 string")
+    return made.withColumnRenamed("key", key)
+
+
+def prefix_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each node of the prefix tree of conversations, with a digest of the conversations that end there."""
+    nodes, ends = prefix_trie.prefix_tree(turns, conversations)
+    digests = listed_ids_sha256(ends, "node", "conv_id")
+    return nodes.join(digests, "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("sha256", sha256_hex(F.lit(""))).alias("ends_sha256"),
+    )

@@ -9,29 +9,20 @@ without unpacking the sequence.
 
 from __future__ import annotations
 
-import os
-import re
-import struct
-from collections.abc import Callable, Iterator
-from functools import cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+
+from clickpulse.llm.encoders import text_encoder
 
 END_ID = 1
 #: Tokens from which a shard is full; a shard always holds whole documents.
 SHARD_TOKENS = 1 << 20
 _DOCS_AT_ONCE = 64
-#: Words looked up in one Python process: how many are kept, and the longest of them.
-_KEPT_WORDS, _KEPT_WORD_BYTES = 500_000, 64
-#: Digits and ASCII marks but the apostrophe, which can belong to letters, as a regular expression's set.
-_MARKS = r"!-&(-@\[-`{-~"
-#: Letters of Latin alphabets, likewise, but for the dotted capital I, whose small form is two characters.
-_LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
 
 
 class WaveletMatrix:
@@ -48,12 +39,15 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         width = max(1, int(ids.max(initial=0)).bit_length())
         ids = ids.astype(np.uint16 if width <= 16 else np.uint32)
-        planes = np.zeros((width, -(-len(ids) // 64)), "<u8")
+        planes, parted = np.zeros((width, -(-len(ids) // 64)), "<u8"), np.empty_like(ids)
         for plane, shift in zip(planes, range(width - 1, -1, -1)):
-            ones = (ids >> shift) & 1 == 1
+            ones = ids & ids.dtype.type(1 << shift) != 0
             packed = np.packbits(ones, bitorder="little")
             plane.view(np.uint8)[: len(packed)] = packed
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            zeros = len(ids) - int(np.count_nonzero(ones))
+            np.compress(~ones, ids, out=parted[:zeros])
+            np.compress(ones, ids, out=parted[zeros:])
+            ids, parted = parted, ids
         return cls(size=len(ids), planes=planes)
 
     def to_bytes(self) -> bytes:
@@ -130,79 +124,6 @@ class WaveletMatrix:
         return ids.astype("<u4")
 
 
-class WordTokens(dict):
-    """Token ids of words, as little-endian unsigned 32-bit integers; each word is encoded at its first lookup.
-
-    For tokenizers that ``splits_words`` accepts.  There, a word's ids are
-    those of its parts between letters and marks, and Latin letters go to the
-    model one by one as the tokenizer writes them.  Words that hold a special
-    token are encoded whole, and long ones are not kept.
-    """
-
-    _letters = re.compile(f"[{_LATIN}]+").fullmatch
-    _borders = re.compile(f"(?<=[{_LATIN}])(?=[{_MARKS}])|(?<=[{_MARKS}])(?=[{_LATIN}])").split
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer, self.model = tokenizer, tokenizer.model
-        special = (re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
-        self.special = re.compile("|".join(special) or "(?!)").search
-        latin = filter(re.compile(f"[{_LATIN}]").match, map(chr, range(0x250)))
-        self.written = {ord(c): "".join(_parts(tokenizer, c)) for c in latin}
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        if self._letters(text):
-            ids = _packed([t.id for t in self.model.tokenize(text.translate(self.written))])
-        elif self.special(text) or len(parts := self._borders(text)) == 1:
-            ids = _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        else:
-            ids = b"".join([self[part.encode()] for part in parts])
-        if len(word) <= _KEPT_WORD_BYTES:
-            self[word] = ids
-        return ids
-
-
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def _parts(tokenizer: Tokenizer, text: str) -> list[str]:
-    """What the tokenizer's model is given for ``text``."""
-    return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
-
-
-def splits_words(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer lower-cases letters, drops blanks, and parts letters from ASCII marks and digits."""
-    if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
-        return False
-    marks = [chr(c) for c in range(33, 127) if re.match(f"[{_MARKS}]", chr(c))]
-    probe = " ".join(f"Ab{mark}Cd" for mark in marks)
-    return _parts(tokenizer, probe) == [part for mark in marks for part in ("ab", mark, "cd")]
-
-
-@cache
-def text_encoder(tokenizer_file: str) -> Callable[[bytes], bytes]:
-    """A function from a text to its token ids, as little-endian unsigned 32-bit integers.
-
-    Where the tokenizer allows it, each distinct word is encoded once and then
-    looked up, which gives the same ids as encoding whole texts.  Tasks that
-    run one after another in the same Python process share the words.
-    """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads only take memory
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    if not splits_words(tokenizer):
-        return lambda text: _packed(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-    words = WordTokens(tokenizer)
-
-    def encode(text: bytes) -> bytes:
-        if len(words) > _KEPT_WORDS:
-            words.clear()
-        return b"".join(map(words.__getitem__, text.split()))
-
-    return encode
-
-
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
     """Tokenise the texts of ``docs`` and write them to ``path`` in the order of doc_id.
 
@@ -218,7 +139,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     doc_id = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, shard = text_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encode_texts, part, shard = text_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         end, ids, names, held = np.uint32(end_id).astype("<u4").tobytes(), [], [], 0
 
         def full() -> pa.RecordBatch:
@@ -231,7 +152,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         for batch in batches:
             for at in range(0, len(batch), _DOCS_AT_ONCE):
                 some = batch.slice(at, _DOCS_AT_ONCE)
-                found = [encoder(t or b"") for t in some.column(1).cast(pa.binary()).to_pylist()]
+                found = encode_texts([t or b"" for t in some.column(1).cast(pa.binary()).to_pylist()])
                 ids += [x + end for x in found]
                 names.append(some.column(0))
                 held += sum(map(len, found)) // 4 + len(found)

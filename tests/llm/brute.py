@@ -81,6 +81,14 @@ def token_index(docs: list[tuple]) -> set[tuple]:
     return out
 
 
+def token_ids(text: str | None, name: str) -> list[int]:
+    """The ids by the tokenizers library, with the end id."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+
+
 def conversation_digest(rows: list[tuple]) -> set[tuple]:
     """Without the length of the formatted text, which the template decides."""
     talks: dict[int, list[tuple]] = {}
@@ -120,3 +128,44 @@ def quality_measures(text: str | None) -> tuple[int, ...]:
     repeated = {i + k for i in range(len(words) - 2) if windows[tuple(words[i : i + 3])] > 1 for k in range(3)}
     symbols = sum(c in "#*$%&|<>" for c in text or "")
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def prefix_nodes(rows: list[tuple], conversations: list[int] = ()) -> set[tuple]:
+    talks: dict[int, list[tuple]] = {c: [] for c in conversations}
+    for conv_id, turn, role, text in rows:
+        talks.setdefault(conv_id, []).append((turn is not None, turn or 0, role or "", text or ""))
+    paths = {c: tuple(t[2:] for t in sorted(turns)) for c, turns in talks.items()}
+    members: dict[tuple, list[int]] = {}
+    for c, path in paths.items():
+        for d in range(len(path) + 1):
+            members.setdefault(path[:d], []).append(c)
+    out = set()
+    for node, inside in members.items():
+        below = [n for n in members if n[: len(node)] == node]
+        childless = [n for n in below if not any(m[:-1] == n for m in members if m)]
+        saved = sum((len(members[n]) - 1) * len(re.findall(r"[^\x20\x09-\x0D]+", n[-1][1])) for n in below if n)
+        ends = ",".join(map(str, sorted(c for c in inside if paths[c] == node)))
+        parent = min(members[node[:-1]]) if node else None
+        children = sum(len(n) == len(node) + 1 for n in below)
+        out.add((min(inside), len(node), parent, len(inside), children, len(childless), saved, sha(ends)))
+    return out
+
+
+def near_words(found: dict[str, int]) -> set[tuple]:
+    """``found``: each word's number of occurrences."""
+
+    def one_edit(a: str, b: str) -> bool:
+        if len(a) > len(b):
+            a, b = b, a
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        return len(b) == len(a) + 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+
+    near = {w: [v for v in found if one_edit(w, v)] for w in found}
+    best = {w: min(near[w], key=lambda v: (-found[v], v), default=None) for w in found}
+    form = {w: v if v and found[v] >= 2 * found[w] else None for w, v in best.items()}
+
+    def root(word: str) -> str:
+        return root(form[word]) if form[word] else word
+
+    return {(w, form[w], root(w), n, len(near[w]), found.get(form[w])) for w, n in found.items()}

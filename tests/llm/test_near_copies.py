@@ -108,18 +108,6 @@ def test_only_contaminated_documents_go(spark, docs):
     assert {r.doc_id for r in kept.collect()} == {d for d, _ in texts()} - gone
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_looking_up_words_gives_the_ids_of_whole_texts(name):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    encode, tokenizer = token_files.text_encoder(path), token_files.Tokenizer.from_file(path)
-    parts = [*"aZsStİéØǅ'’.,!<|>12 \t\n\u0301ßÉΣ中½…_\x1c\x0b", "<|endoftext|>", "don't", "'LL", "long" * 40]
-    chosen = random.Random(3)
-    for _ in range(3000):
-        text = "".join(chosen.choices(parts, k=chosen.randint(0, 9)))
-        ids = tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encode(text.encode()), "<u4").tolist() == ids, repr(text)
-
-
 def test_tokens_read_back_from_files(docs):
     assert {tuple(r) for r in queries.written_tokens(docs).collect()} == brute.token_index(texts())
 

@@ -33,8 +33,8 @@ SAMPLE_PER_SHARD = 64
 MAX_SHARDS = 1 << 14
 #: Words compared with all others of their leaf.
 _LEAF_WORDS = 128
-#: Letters compared at a time.
-_LETTERS_AT_ONCE = 1 << 24
+#: Pairs of words, and letters of words, compared at a time.
+_PAIRS_AT_ONCE, _LETTERS_AT_ONCE = 1 << 20, 1 << 22
 #: Words that a task counts before it passes them on, and rows that go to Python at a time.
 _WORDS_AT_ONCE = 1 << 18
 #: Latin letters by their place in the alphabet of counts: a to z, then the accented ones.
@@ -159,7 +159,7 @@ def shard_pairs(words: Letters, own: np.ndarray, same: np.ndarray, longer: np.nd
     tree = build_tree(words.counts[own], -(-len(own) // _LEAF_WORDS))
     for _, mine, theirs in route(tree, words.counts, own, guests, up, np.ones(len(guests), bool)):
         others = np.concatenate([mine, theirs])
-        step = max(1, _LETTERS_AT_ONCE // max(1, len(others)))
+        step = max(1, _PAIRS_AT_ONCE // max(1, len(others)))
         for at in range(0, len(mine), step):
             near = np.bitwise_count(words.parity[mine[at : at + step], None] ^ words.parity[others]) <= 2
             a, b = np.nonzero(near)

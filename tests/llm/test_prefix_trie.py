@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from clickpulse.llm import prefix_trie, queries
 from tests.llm import brute
 
@@ -20,7 +22,9 @@ def talks(seed: int = 1, n: int = 60) -> list[tuple]:
     return rows
 
 
-def test_nodes_of_the_tree(spark):
+@pytest.mark.parametrize("branch_bytes", [prefix_trie.BRANCH_BYTES, 400, 0])
+def test_nodes_of_the_tree(spark, monkeypatch, branch_bytes):
+    monkeypatch.setattr(prefix_trie, "BRANCH_BYTES", branch_bytes)
     rows, silent = talks(), list(range(-5, 63))
     turns = spark.createDataFrame(rows, SCHEMA).repartition(5)
     ids = spark.createDataFrame([(c,) for c in [*silent, silent[0], None]], "conv_id bigint")
@@ -38,6 +42,14 @@ def test_many_copies_of_one_conversation(spark):
     assert found[2].ends_sha256 == brute.sha(",".join(map(str, range(9000)))) and found[1].ends_sha256 == brute.sha("")
 
 
+def test_long_conversations(spark):
+    # Made-up turns: two conversations part after 300 turns, a third has only the first 200.
+    rows = [(c, t, "user", f"turn {t}" + "!" * (c == 2 and t >= 300)) for c, n in ((1, 500), (2, 500), (3, 200)) for t in range(n)]
+    found = {(r.conv_id, r.depth): r for r in queries.prefix_nodes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(found) == 1 + 500 + 200 and found[1, 300].n_children == 2 and found[1, 0].n_leaves == 2
+    assert found[1, 0].saved_tokens == 2 * (2 * 200 + 100)
+
+
 def test_turns_without_a_conversation_and_no_turns(spark):
     rows = [(None, 0, "user", "lost"), (1, 0, "user", "kept")]
     turns = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "'x' as path", "1 as depth")

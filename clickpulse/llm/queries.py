@@ -149,7 +149,7 @@ def url_verdicts(pages: DataFrame, rules: list[url_filter.Rule], labelled: DataF
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it breaks no rule."""
-    out = quality_rules.with_quality(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    out = quality_rules.with_verdict(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     base = [quality_rules.RULES[name](F.col) for name in ("few words", "repeated words")]
     return out.select(
         "doc_id",
@@ -159,8 +159,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_dup_lines",
         "n_repeat_words",
         (base[0] | base[1]).alias("base_failed"),
-        F.isnull("broken_rule").alias("kept"),
-        "broken_rule",
+        "kept",
     )
 
 

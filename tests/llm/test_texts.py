@@ -173,8 +173,21 @@ def test_quality_measures_and_rules(spark):
     assert [r.doc_id for r in quality_rules.drop_low_quality(docs).collect()] == [8]
 
 
-def test_broken_rule_does_not_depend_on_measured_times(spark, monkeypatch):
-    docs = spark.createDataFrame([(1, "a b c a b c")], "doc_id bigint, text string")
-    for order in (list(quality_rules.RULES), list(quality_rules.RULES)[::-1]):
-        monkeypatch.setattr(quality_rules, "rule_order", lambda *_, order=order: order)
-        assert quality_rules.with_quality(docs).first().broken_rule == "few words"
+def test_rules_that_reject_most_per_second_go_first(spark):
+    costs = {"slow": (4.0, 40), "quick": (0.1, 10), "never": (0.1, 0), "never, slow": (2.0, 0), "free": (0.0, 1)}
+    assert quality_rules.order_by_gain(costs) == ["free", "quick", "slow", "never", "never, slow"]
+    docs = spark.createDataFrame([(k, f"word{k} " * (k % 80)) for k in range(300)], "doc_id bigint, text string")
+    measured = quality_rules.rule_costs(docs, quality_rules.RULES, quality_rules.ALWAYS)
+    assert all(seconds >= 0 and 0 <= rejected <= 100 for seconds, rejected in measured.values()) and measured["few words"][1] > 20
+
+
+@pytest.mark.parametrize("turned", [False, True])
+def test_verdicts_do_not_depend_on_the_order_of_rules(spark, monkeypatch, turned):
+    order = list(quality_rules.RULES)[:: -1 if turned else 1]
+    asked = []
+    monkeypatch.setattr(quality_rules, "rule_order", lambda *args: asked.append(args) or order)
+    prose = " ".join(f"word{k}" for k in range(60))
+    texts = [None, "", prose, "- a" + prose, "12 " * 200 + prose, "...\n".join([prose, prose[::-1], prose[1:], prose[2:]]), "\n".join(f"* {w} item" for w in prose.split())]
+    docs = spark.createDataFrame([(k, text, "mine") for k, text in enumerate(texts)], "doc_id bigint, text string, kept string")
+    assert {r.doc_id: r.kept for r in quality_rules.with_verdict(docs).collect()} == {0: False, 1: False, 2: True, 3: True, 4: False, 5: False, 6: False}
+    assert asked and quality_rules.with_verdict(docs.limit(0)).count() == 0

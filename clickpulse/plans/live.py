@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpulse.config import SERIES_POINTS
 from clickpulse.operators.messages import latest_points, live_points
@@ -45,6 +46,19 @@ def live_counters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted_topic(spark, data_dir, "live_counters").batch_counts()
 
 
+def live_dashboard_job(spark: SparkSession, data_dir: str, n: int = SERIES_POINTS) -> DataFrame:
+    """Count the event topic and feed a line chart from the counts messages alone.
+
+    One row per published batch with its view, cart and purchase counts;
+    ``chart_position`` numbers the newest ``n``, oldest first.
+    """
+    points = live_points(counted_topic(spark, data_dir, "live_dashboard").counts_topic.read())
+    newest = latest_points(points, n).select(F.col("position").alias("chart_position"), "point_time")
+    return points.join(newest, "point_time", "left").select(
+        F.col("point_time").alias("batch_time"), "view_count", "cart_count", "purchase_count", "chart_position"
+    )
+
+
 def live_history_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count history as keyed-store cells: row key '<epoch millis> ms',
     family 'events', one cell per event type holding its count as text."""
@@ -123,3 +137,18 @@ SELECT CAST(epoch_ms(batch_time) AS VARCHAR) || ' ms' AS row_key, 'events' AS fa
        CAST(event_count AS VARCHAR) AS value
 FROM counts WHERE kind = 'type'"""
 )
+
+LIVE_DASHBOARD_JOB_SQL = (
+    LIVE_BATCH_COUNTS_SQL
+    + """,
+points AS (
+  SELECT batch_time, CAST(COALESCE(SUM(event_count) FILTER (WHERE key = 'view'), 0) AS BIGINT) AS view_count,
+         CAST(COALESCE(SUM(event_count) FILTER (WHERE key = 'cart'), 0) AS BIGINT) AS cart_count,
+         CAST(COALESCE(SUM(event_count) FILTER (WHERE key = 'purchase'), 0) AS BIGINT) AS purchase_count
+  FROM counts WHERE kind = 'type' GROUP BY batch_time
+),
+placed AS (SELECT *, row_number() OVER (ORDER BY batch_time DESC) AS back, COUNT(*) OVER () AS n FROM points)
+SELECT batch_time, view_count, cart_count, purchase_count,
+       CAST(CASE WHEN back <= 15 THEN least(n, 15) + 1 - back END AS INTEGER) AS chart_position
+FROM placed"""
+)

@@ -96,6 +96,10 @@ class FileTopic:
                 return last + 1
         return 0
 
+    def partitions(self) -> list[int]:
+        """The partitions that hold messages."""
+        return sorted(r["partition"] for r in self.read().select("partition").distinct().collect())
+
     def read(self) -> DataFrame:
         """All messages of the topic as a batch frame."""
         if not self.segments():

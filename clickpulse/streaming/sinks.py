@@ -44,6 +44,10 @@ class EpochTotals:
         """Write the partial totals of ``epoch``, replacing those of an earlier attempt."""
         partial.write.mode("overwrite").parquet(self._epoch_path(epoch))
 
+    def read_epoch(self, epoch: int) -> DataFrame:
+        """The partial totals that ``epoch`` added."""
+        return self.spark.read.schema(self.schema).parquet(self._epoch_path(epoch))
+
     def _finished(self, parent: str, name: str) -> list[int]:
         folders = [d for d in list_dirs(self.spark, parent) if d.startswith(f"{name}=")]
         return [int(d.split("=")[1]) for d in folders if path_exists(self.spark, f"{parent}/{d}/_SUCCESS")]
@@ -71,7 +75,10 @@ class EpochTotals:
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         parts = self.spark.read.schema(self.schema).parquet(*paths)
-        parts = parts if where is None else parts.where(where)
+        return self.merged(parts if where is None else parts.where(where))
+
+    def merged(self, parts: DataFrame) -> DataFrame:
+        """Partial totals of the table's columns merged by its keys."""
         if not self.merge:
             return parts.select(*self.keys).distinct()
         return parts.groupBy(*self.keys).agg(*(how(name).alias(name) for name, how in self.merge.items()))

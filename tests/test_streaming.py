@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.plans import live, stream_analytics as sa
+from clickpulse.sources.store import list_dirs
 from clickpulse.sources.tables import read_table
 from clickpulse.sources.topics import FileTopic, stream_dump
 from clickpulse.streaming import event_time as et
+from clickpulse.streaming import sinks
 from clickpulse.streaming.live_counters import LiveCounters
 from tests.conftest import assert_same, duck_for
 
@@ -20,6 +22,7 @@ CASES = [
     (live.live_history_cells, live.LIVE_HISTORY_CELLS_SQL),
     (live.batch_top_categories, live.BATCH_TOP_CATEGORIES_SQL),
     (live.live_series_job, live.LIVE_SERIES_JOB_SQL),
+    (live.live_dashboard_job, live.LIVE_DASHBOARD_JOB_SQL),
     (sa.event_time_window_counts, sa.EVENT_TIME_WINDOW_COUNTS_SQL),
     (sa.stream_sliding_brand_views, sa.STREAM_SLIDING_BRAND_VIEWS_SQL),
     (sa.stream_brand_running_report, sa.STREAM_BRAND_RUNNING_REPORT_SQL),
@@ -120,6 +123,35 @@ def test_continuous_run_waits_for_all_active_partitions(spark, tmp_path, deal):
     assert seconds_of(job) == BATCH_COUNTS
 
 
+def by_type(job: LiveCounters) -> dict:
+    rows = job.history().withColumn("at", F.unix_seconds("batch_time")).collect()
+    found: dict[int, dict] = {}
+    for r in rows:
+        found.setdefault(r["at"], {})[r["event_type"]] = r["event_count"]
+    return found
+
+
+def test_messages_wait_for_partitions_that_are_read_later(spark, tmp_path, monkeypatch):
+    # Made-up messages: one a second in each of two partitions, of which the second is read three files later.
+    topic, at = FileTopic(spark, str(tmp_path / "topic"), "shop-events"), lambda t: datetime.datetime.fromtimestamp(t, datetime.UTC)
+    for k in range(13):
+        parts = [(0, 4 * k) if k < 10 else None, (1, 4 * (k - 3)) if k >= 3 else None]
+        rows = [(p, t + i, at(t + i + 0.5), VIEW) for p, t in filter(None, parts) for i in range(4)]
+        frame = spark.createDataFrame(rows, "partition int, offset bigint, timestamp timestamp, value string")
+        topic.append_frame(frame.withColumn("key", F.lit(None)), files=1)
+    job = LiveCounters(spark, str(tmp_path / "job"), show=False, partitions=topic.partitions())
+    listed = []
+    monkeypatch.setattr(sinks, "list_dirs", lambda _, path: listed.append(path) or list_dirs(spark, path))
+    job.start(topic.read_stream(max_files_per_trigger=1), {"availableNow": True}).awaitTermination()
+    assert len(listed) <= 6  # only the first micro-batch looks for earlier ones
+    history = by_type(job)
+    assert set(history) == set(range(2, 42, 2)) and all(counts == {"view": 4} for counts in history.values())
+    assert published(job) == {t: '{"view":4}' for t in range(2, 40, 2)}  # the last batch may still grow
+    job.run_available(topic.read_stream())
+    assert published(job) == {t: '{"view":4}' for t in range(2, 42, 2)}
+    assert job.preview().where("kind = 'type'").count() == 20
+
+
 def test_event_time_totals_keep_late_messages(spark, small_dir, tmp_path):
     dump = read_table(spark, small_dir, "event_messages")
     topic = FileTopic(spark, str(tmp_path / "topic"), "shop-events")

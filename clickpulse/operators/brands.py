@@ -191,3 +191,15 @@ def approx_distinct_users_per_brand(events: DataFrame, rsd: float = 0.01) -> Dat
         .groupBy("brand", "event_type")
         .agg(F.approx_count_distinct("user_id", rsd).alias("users"))
     )
+
+
+def brand_spellings(events: DataFrame) -> DataFrame:
+    """(brand, main_brand, events): every spelling of a brand, and its most frequent one.
+
+    Spellings of one brand are equal without outer spaces and in lower case;
+    ties go to the smallest.  Works on one row per spelling.
+    """
+    spellings = events.where(F.col("brand").isNotNull()).groupBy("brand").agg(F.count(F.lit(1)).alias("events"))
+    keyed = spellings.withColumn("key", F.lower(F.trim("brand")))
+    main = keyed.groupBy("key").agg(F.min(F.struct((-F.col("events")).alias("order"), "brand"))["brand"].alias("main_brand"))
+    return keyed.join(main, "key").select("brand", "main_brand", "events")

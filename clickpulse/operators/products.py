@@ -145,3 +145,80 @@ def frequent_product_sets(events: DataFrame, min_share: float = 0.001, min_baske
         F.size("items").cast("int").alias("size"),
         F.col("freq").cast("bigint").alias("baskets"),
     )
+
+
+def purchase_journeys(events: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """The views that led to each purchase, across sessions.
+
+    One row per user, product and time of purchase: its views are those at or
+    before it and after the purchase before.  Read backwards in time, the last
+    purchase passed is the one that a view led to; the scan runs per day and is
+    stitched at day borders, so a busy user's views are spread over tasks.
+    """
+    keys = ["user_id", "product_id"]
+    known = events.where("user_id is not null and product_id is not null and event_ts is not null")
+    bought = known.where("event_type = 'purchase'").select(*keys, "event_ts").distinct()
+    views = known.where("event_type = 'view'").join(bought.select(*keys).distinct(), keys, "left_semi")
+    views = views.groupBy(*keys, "event_ts", "user_session").agg(F.count(F.lit(1)).alias("views"))
+    both = views.unionByName(bought, allowMissingColumns=True).withColumn("back", -F.unix_micros("event_ts"))
+    both = both.withColumn("_bucket", F.floor(F.col("back") / F.lit(bucket_seconds * 1_000_000)))
+    purchase = F.when(F.col("views").isNull(), F.col("back"))
+    passed = prior_max(both, keys, "_bucket", ["back", F.col("views").asc_nulls_first()], purchase, "_purchase")
+    led = passed.where("views is not null and _purchase is not null")
+    journeys = led.groupBy(*keys, F.timestamp_micros(-F.col("_purchase")).alias("purchased_at")).agg(
+        F.sum("views").alias("views"),
+        F.count_distinct("user_session").alias("view_sessions"),
+        F.min("event_ts").alias("first_view_at"),
+    )
+    all_bought = bought.withColumnRenamed("event_ts", "purchased_at").join(journeys, [*keys, "purchased_at"], "left")
+    return all_bought.select(
+        *keys,
+        "purchased_at",
+        F.coalesce("views", F.lit(0)).alias("views"),
+        F.coalesce("view_sessions", F.lit(0)).alias("view_sessions"),
+        "first_view_at",
+        (F.unix_seconds("purchased_at") - F.unix_seconds("first_view_at")).alias("seconds_to_purchase"),
+    )
+
+
+def product_catalogue(events: DataFrame) -> DataFrame:
+    """One row per product: its usual category, code and brand, current price and time on sale.
+
+    Each is the most frequent value, ties to the smallest; ``conflicting``
+    tells whether there was another.  The current price is the last one seen,
+    the lower of two at the same time.  The log is counted once per combination
+    of these values, of which a product has few; all else works on the counts.
+    """
+    named = ["category_id", "category_code", "brand"]
+    combos = events.where("product_id is not null").groupBy("product_id", *named, "price").agg(
+        F.count(F.lit(1)).alias("n"), F.min("event_ts").alias("first"), F.max("event_ts").alias("last")
+    )
+    entry = lambda k, name: F.when(
+        F.col(name).isNotNull(),
+        F.struct(
+            F.lit(k).alias("kind"),
+            (F.col(name) if name == "category_id" else F.lit(None).cast("bigint")).alias("id"),
+            (F.lit(None).cast("string") if name == "category_id" else F.col(name)).alias("text"),
+        ),
+    )
+    values = combos.select("product_id", "n", F.inline(F.array_compact(F.array(*(entry(k, name) for k, name in enumerate(named))))))
+    counted = values.groupBy("product_id", "kind", "id", "text").agg(F.sum("n").alias("n"))
+    usual = lambda k: F.min(F.when(F.col("kind") == k, F.struct((-F.col("n")).alias("order"), "id", "text")))
+    chosen = counted.groupBy("product_id").agg(
+        usual(0)["id"].alias("category_id"),
+        usual(1)["text"].alias("category_code"),
+        usual(2)["text"].alias("brand"),
+        F.greatest(*(F.count_if(F.col("kind") == k) for k in range(3))).alias("most"),
+    )
+    priced = F.when(F.col("price").isNotNull() & F.col("last").isNotNull(), F.struct("last", (-F.col("price")).alias("order"), "price"))
+    sold = combos.groupBy("product_id").agg(
+        F.max(priced)["price"].alias("current_price"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen")
+    )
+    return sold.join(chosen, "product_id", "left").select(
+        "product_id",
+        *named,
+        "current_price",
+        "first_seen",
+        "last_seen",
+        F.coalesce(F.col("most") > 1, F.lit(False)).alias("conflicting"),
+    )

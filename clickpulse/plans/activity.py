@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.operators import activity, products, sessions
+from clickpulse.session import store_dir
 from clickpulse.sources.events import TYPED_EVENTS_SQL, load_timed, load_typed
+from clickpulse.sources.store import VersionedTable
 
 
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +120,18 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.frequent_product_sets(load_typed(spark, data_dir, ("cart", "purchase"), ("user_session", "product_id")))
 
 
+def purchase_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The views that led to each purchase, across sessions."""
+    return products.purchase_journeys(load_timed(spark, data_dir, ("view", "purchase"), ("user_id", "product_id")))
+
+
+def product_catalogue(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The product master table, written to the ``store`` folder in place of the one before."""
+    table = VersionedTable(spark, f"{(store or store_dir(spark)).rstrip('/')}/product_catalogue")
+    table.write(products.product_catalogue(load_timed(spark, data_dir, None, ("product_id",))))
+    return table.read()
+
+
 # DuckDB SQL of the results above, over the input tables, used to check them.
 def _with_typed(body: str) -> str:
     return "WITH " + TYPED_EVENTS_SQL + body
@@ -309,3 +323,39 @@ o AS (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY event_ts, pric
 SELECT product_id, event_ts AS changed_at, prev AS old_price, price AS new_price
 FROM o WHERE rn = 1 OR prev <> price"""
 )
+
+PURCHASE_JOURNEYS_SQL = (
+    "WITH "
+    + TYPED_EVENTS_SQL
+    + """,
+known AS (SELECT * FROM typed WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND event_ts IS NOT NULL),
+bought AS (SELECT DISTINCT user_id, product_id, event_ts AS purchased_at FROM known WHERE event_type = 'purchase'),
+spans AS (SELECT *, lag(purchased_at) OVER (PARTITION BY user_id, product_id ORDER BY purchased_at) AS earlier FROM bought)
+SELECT s.user_id, s.product_id, s.purchased_at, COUNT(v.event_ts) AS views, COUNT(DISTINCT v.user_session) AS view_sessions,
+       MIN(v.event_ts) AS first_view_at, CAST(epoch(s.purchased_at) - epoch(MIN(v.event_ts)) AS BIGINT) AS seconds_to_purchase
+FROM spans s LEFT JOIN known v ON v.event_type = 'view' AND v.user_id = s.user_id AND v.product_id = s.product_id
+  AND v.event_ts <= s.purchased_at AND (s.earlier IS NULL OR v.event_ts > s.earlier)
+GROUP BY s.user_id, s.product_id, s.purchased_at"""
+)
+
+
+def _usual_sql(column: str) -> str:
+    return f"""(SELECT product_id, {column} FROM (
+  SELECT product_id, {column}, row_number() OVER (PARTITION BY product_id ORDER BY COUNT(*) DESC, {column}) AS place
+  FROM typed WHERE {column} IS NOT NULL GROUP BY product_id, {column}) WHERE place = 1)"""
+
+
+PRODUCT_CATALOGUE_SQL = (
+    "WITH "
+    + TYPED_EVENTS_SQL
+    + f"""
+SELECT product_id, i.category_id, c.category_code, b.brand, p.price AS current_price, first_seen, last_seen, conflicting
+FROM (SELECT product_id, MIN(event_ts) AS first_seen, MAX(event_ts) AS last_seen,
+             COUNT(DISTINCT category_id) > 1 OR COUNT(DISTINCT category_code) > 1 OR COUNT(DISTINCT brand) > 1 AS conflicting
+      FROM typed WHERE product_id IS NOT NULL GROUP BY product_id)
+LEFT JOIN {_usual_sql("category_id")} i USING (product_id)
+LEFT JOIN {_usual_sql("category_code")} c USING (product_id)
+LEFT JOIN {_usual_sql("brand")} b USING (product_id)
+LEFT JOIN (SELECT product_id, price FROM typed WHERE price IS NOT NULL AND event_ts IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY event_ts DESC, price) = 1) p USING (product_id)"""
+)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpulse.config import REPORT_TYPES, TOP_BRANDS
 from clickpulse.operators import brands, report
@@ -162,6 +163,24 @@ def approx_distinct_users_per_brand(spark: SparkSession, data_dir: str) -> DataF
     return brands.approx_distinct_users_per_brand(load_typed(spark, data_dir, REPORT_TYPES, ("brand",)))
 
 
+def brand_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every brand spelling in the log with the main spelling of the same brand."""
+    return brands.brand_spellings(load_typed(spark, data_dir, None, ("brand",)))
+
+
+def refresh_stored_report(spark: SparkSession, csv_path: str, store: str) -> None:
+    """Build the brand report from event CSV files and replace the report cells in the ``store`` folder."""
+    report_rows = brands.brand_report(typed_events(prefilter(read_event_csv(spark, csv_path), REPORT_TYPES)))
+    cells = report.report_to_cells(report_rows).withColumn("version", F.current_timestamp())
+    VersionedTable(spark, _home(spark, store, "report_cells")).write(cells)
+
+
+def stored_watchlist(spark: SparkSession, watchlist: DataFrame, store: str) -> DataFrame:
+    """The counts that the report in the ``store`` folder has for each watchlist brand, zero-filled."""
+    cells = VersionedTable(spark, _home(spark, store, "report_cells")).read(CELLS_SCHEMA + ", version timestamp")
+    return report.watchlist_lookup(watchlist, cells)
+
+
 # DuckDB SQL of the results above, over the input tables, used to check them.
 def _ranking_sql(event_type: str) -> str:
     return (
@@ -345,3 +364,12 @@ SELECT brand, COUNT(*) AS carted_sessions, COUNT(*) FILTER (WHERE NOT COALESCE(b
        COUNT(*) FILTER (WHERE NOT COALESCE(bought, false)) / COUNT(*) AS abandonment_rate
 FROM p WHERE carted GROUP BY brand"""
 )
+
+BRAND_SPELLING_MAP_SQL = (
+    "WITH "
+    + TYPED_EVENTS_SQL
+    + """,
+spellings AS (SELECT brand, COUNT(*) AS events FROM typed WHERE brand IS NOT NULL GROUP BY brand)
+SELECT brand, first_value(brand) OVER (PARTITION BY lower(trim(brand, ' ')) ORDER BY events DESC, brand) AS main_brand, events
+FROM spellings"""
+)

@@ -12,6 +12,7 @@ from clickpulse.operators import quality
 from clickpulse.session import work_dir
 from clickpulse.sources.events import (
     TYPED_EVENTS_SQL,
+    land_csv,
     raw_events,
     read_event_log,
     timed_events,
@@ -19,6 +20,7 @@ from clickpulse.sources.events import (
     with_line_number,
 )
 from clickpulse.sources.topics import FileTopic
+from clickpulse.streaming.live_counters import LiveCounters
 
 
 def typed_event_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +77,12 @@ def publish_events(log: DataFrame, topic: FileTopic, partition: int = 0) -> None
     is the number of rows in earlier files plus its own row number, so no
     message is moved or sorted.
     """
-    lines = with_line_number(log, "line").select(
-        "line", *[F.col(f"`{src}`").alias(dst) for src, dst in zip(log.columns[:9], EVENT_COLUMNS)]
-    )
+    lines = with_line_number(log, "line")
+    publish_lines(lines.select("line", *[F.col(f"`{src}`").alias(dst) for src, dst in zip(log.columns[:9], EVENT_COLUMNS)]), topic, partition)
+
+
+def publish_lines(lines: DataFrame, topic: FileTopic, partition: int = 0) -> None:
+    """Append one keyless JSON message for each of the numbered ``lines``, at offsets that go on from the topic's."""
     topic.append_frame(
         lines.select(
             F.lit(partition).alias("partition"),
@@ -89,6 +94,22 @@ def publish_events(log: DataFrame, topic: FileTopic, partition: int = 0) -> None
     )
 
 
+def publish_csv(spark: SparkSession, csv_path: str, topic: FileTopic, partition: int = 0) -> None:
+    """Replay event CSV files into the event topic in file order; all fields are strings, blank or missing ones ""."""
+    lines = land_csv(spark, csv_path, work_dir(spark, "csv_landing"))
+    publish_lines(lines.select("line", *(F.coalesce(c, F.lit("")).alias(c) for c in EVENT_COLUMNS)), topic, partition)
+
+
+def replay_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Publish event CSV files to a new topic, count it as a stream, and total the counts over all batches."""
+    root = work_dir(spark, "csv_replay")
+    topic = FileTopic(spark, f"{root}/event_topic", EVENT_TOPIC)
+    publish_csv(spark, csv_path, topic)
+    job = LiveCounters(spark, f"{root}/counters", partitions=topic.partitions())
+    job.run_available(topic.read_stream())
+    return job.batch_counts().groupBy("kind", "key").agg(F.sum("event_count").alias("event_count"))
+
+
 def event_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the event log to a fresh event topic and read the messages back."""
     topic = FileTopic(spark, work_dir(spark, "event_topic"), EVENT_TOPIC)

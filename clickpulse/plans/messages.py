@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.config import EVENT_COLUMNS, SERIES_POINTS
 from clickpulse.operators import messages
+from clickpulse.session import work_dir
 from clickpulse.sources.tables import read_table
+from clickpulse.sources.topics import stream_dump
+from clickpulse.streaming.ingest import TopicIngest
 
 
 def events_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +58,12 @@ def stream_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.drop_resent_messages(read_table(spark, data_dir, "event_messages"))
 
 
+def topic_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the event topic as typed tables; what became of the messages of each day."""
+    job = TopicIngest(spark, work_dir(spark, "topic_ingest"))
+    return job.run_available(stream_dump(spark, data_dir, "event_messages"))
+
+
 # DuckDB SQL of the results above, over the topic dumps, used to check them.
 EVENT_MESSAGES_SQL = r"""
 classified AS (
@@ -185,3 +194,17 @@ t AS (SELECT *, MAX("timestamp") OVER (PARTITION BY "partition", value ORDER BY
 SELECT "partition", "offset", event_type, brand FROM t
 WHERE newest_copy IS NULL OR "timestamp" - newest_copy > INTERVAL 10 MINUTE"""
 )
+
+TOPIC_INGEST_JOB_SQL = (
+    "WITH "
+    + EVENT_MESSAGES_SQL
+    + """,
+t AS (SELECT "partition", "offset", "timestamp",
+             MAX("timestamp") OVER (PARTITION BY "partition", value ORDER BY "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_copy
+      FROM decoded)
+SELECT CAST(c."timestamp" AS DATE) AS arrival_day,
+       COALESCE(reason, CASE WHEN t."timestamp" - newest_copy <= INTERVAL 10 MINUTE THEN 'copy' ELSE 'stored' END) AS outcome,
+       COUNT(*) AS messages
+FROM classified c LEFT JOIN t USING ("partition", "offset") GROUP BY ALL"""
+)

@@ -21,9 +21,10 @@ def daily_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases, buyers and revenue per UTC day, and revenue to date, from the SQL view ``events``.
 
     Rows without a valid event time or price are left out; days without sales
-    have no row.  Shows the view's schema.
+    have no row.  The view holds the whole log and stays for further questions;
+    its schema is shown.
     """
-    register_events(load_timed(spark, data_dir, ("purchase",)), "events").printSchema()
+    register_events(load_timed(spark, data_dir), "events").printSchema()
     return spark.sql(DAILY_SALES)
 
 

@@ -35,23 +35,33 @@ def read_event_log(spark: SparkSession, data_dir: str, table: str = "shop_events
     return read_table(spark, data_dir, table)
 
 
-def read_event_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_event_csv(spark: SparkSession, path: str, multiline: bool = False, places: bool = False) -> DataFrame:
     """Read event CSV files with a header as text, columns bound by position.
 
     A doubled quote inside a quoted field is an escaped quote
-    (``"a ""q"", b"`` reads as ``a "q", b``).  A blank field stays "" and a
-    field missing from a short line is NULL, as in the landed table.
+    (``"a ""q"", b"`` reads as ``a "q", b``).  A blank field is "", and the
+    fields missing at the end of a short line are NULL, as in the landed table.
+    ``places`` adds ``_metadata`` and ``_read``, a number that rises along each
+    file's blocks.
     """
-    return (
-        spark.read.schema(TEXT_SCHEMA)
+    lines = (
+        spark.read.schema(T.StructType([*TEXT_SCHEMA.fields, T.StructField("_short", T.StringType())]))
         .option("header", True)
         .option("escape", '"')
-        .option("nullValue", None)
         .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_short")
+        .option("columnPruning", False)
         .option("multiLine", multiline)
         .csv(path)
     )
+    # The reader gives NULL for blank and for missing fields; only in short lines can the last ones be missing.
+    fields, filled = [], F.col("_short").isNull()
+    for name in reversed(EVENT_COLUMNS):
+        filled = filled | F.col(name).isNotNull()
+        fields.append(F.coalesce(name, F.when(filled, F.lit(""))).alias(name))
+    extra = [F.col("_metadata"), F.monotonically_increasing_id().alias("_read")] if places else []
+    return lines.select(*reversed(fields), *extra)
 
 
 def write_event_csv(events: DataFrame, path: str) -> None:
@@ -61,6 +71,8 @@ def write_event_csv(events: DataFrame, path: str) -> None:
         .write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", "")
         .csv(path)
     )
@@ -138,6 +150,25 @@ def load_timed(
     return timed_events(prefilter(read_event_log(spark, data_dir), event_types, filled))
 
 
+def land_csv(spark: SparkSession, path: str, landing: str) -> DataFrame:
+    """Land event CSV files as a Parquet table at ``landing``, with ``line``: each row's number from 0 over all files.
+
+    Lines are numbered where they lie: a row's place in its block of a file,
+    after the rows of all blocks before it.  Only one count per block is
+    gathered, and no line is moved or sorted.
+    """
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"), "_read"]
+    read_event_csv(spark, path, places=True).select(*EVENT_COLUMNS, *place).write.parquet(f"{landing}/read")
+    lines = spark.read.parquet(f"{landing}/read")
+    blocks = lines.groupBy("_file", "_block").agg(F.min("_read").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    number = F.col("_start") + F.col("_read") - F.col("_first")
+    numbered = lines.join(starts, ["_file", "_block"]).select(*EVENT_COLUMNS, number.alias("line"))
+    numbered.write.parquet(f"{landing}/lines")
+    return spark.read.parquet(f"{landing}/lines")
+
+
 def with_line_number(log: DataFrame, name: str) -> DataFrame:
     """A Parquet scan with ``name``, each row's number from 0 over all files in the order of their paths.
 

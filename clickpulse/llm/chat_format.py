@@ -53,7 +53,6 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """
     key = ["tree_id", "message_id"]
     messages = messages.withColumn("tree_id", F.struct("tree_id"))  # joins match a null inside a struct
-    up = messages.select("tree_id", F.col("reply_to").alias("up"))
     known = messages.select("tree_id", F.col("message_id").alias("up")).distinct()
     parents = messages.select(*key, F.col("reply_to").alias("up"), F.coalesce("score", F.lit(0.0)).alias("sum"))
     parents = parents.dropDuplicates(key)
@@ -62,7 +61,8 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         rooted.select(*key, F.when(F.col("has"), F.col("up")).alias("up"), "sum", F.lit(1).cast("long").alias("length")),
         "replies",
     )
-    leaves = step.select(*key).join(up.withColumnRenamed("up", "message_id"), key, "left_anti")
+    answered = step.where("up is not null").select("tree_id", F.col("up").alias("message_id"))
+    leaves = step.select(*key).join(answered, key, "left_anti")
     steps, ended, most = [], step.where("up is null"), step.count()
     while len(steps) <= most.bit_length() and not step.where("up is not null").isEmpty():
         steps.append(step.where("up is not null").select(*key, "up"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +46,16 @@ def test_best_branches_of_a_reply_tree(spark):
     assert [best.formatted.index(f"m{i}") for i in (1, 2, 4, 5)] == sorted(best.formatted.index(f"m{i}") for i in (1, 2, 4, 5))
 
 
+def test_a_repeated_message_hides_no_branch(spark):
+    # Made-up tree: message 3 is there twice, as a reply to 1 and to 2; one of them counts.
+    rows = [(1, None), (2, 1), (3, 1), (3, 2), (4, None)]
+    messages = spark.createDataFrame([("t", i, up, "user", f"m{i}", 0.0) for i, up in rows],
+                                     "tree_id string, message_id bigint, reply_to bigint, role string, text string, score double")
+    found = chat_format.branches(messages, per_tree=9).groupBy("leaf").agg(F.sort_array(F.collect_list("message_id")).alias("path"))
+    paths = {r.leaf: r.path for r in found.collect()}
+    assert paths in ({2: [1, 2], 3: [1, 3], 4: [4]}, {3: [1, 2, 3], 4: [4]})
+
+
 def test_language_of_held_out_texts(spark, sf_dir):
     truth = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang", F.length("text").alias("size"))
     found = queries.language_predictions(spark, sf_dir).where("held_out").join(truth, "doc_id").where("size > 40").collect()
@@ -149,6 +161,36 @@ def test_trees_find_what_the_patterns_miss(spark):
     assert not strict and [kind for _, kind, _ in spans] == ["phone"]
 
 
+def test_common_national_phone_numbers(spark):
+    # Made-up phone numbers among order numbers, dates and amounts, which are not personal.
+    text = lambda k: f"Call +1 {200 + k % 700} 555 {1000 + k:04d} about order {k * 7919 % 10**10:010d} of 2024-05-{1 + k % 28:02d}, sum {k * 37 % 10**6}.50 in total"
+    models = personal_data.train(spark.createDataFrame([(k, text(k)) for k in range(600)], "doc_id bigint, text string"))
+    find = personal_data.spans_finder(models)
+    for number in ("555-123-4567", "212 555 0147", "(212) 555-0147", "00 49 30 1234567"):
+        whole = f"Please call {number} about order 0123456789 of 2024-05-11, sum 123456.50"
+        assert [whole[start:end] for start, _, end in find(whole)[1]] == [number]
+
+
+class _AcceptAll:
+    """A stand-in for a model that takes every span."""
+
+    threshold = 0.0
+
+    def margin(self, x: np.ndarray) -> np.ndarray:
+        return np.ones(len(x))
+
+
+def test_long_contact_lists_take_time_in_proportion():
+    line = "Anna [at] example.org, b@example.org, +1 212 555 0147, 212 555 0147\n"  # made up
+    find, seconds = personal_data.spans_finder({"phone": _AcceptAll()}), []
+    for lines in (2000, 16_000):
+        begun = time.process_time()
+        strict, spans = find(line * lines)
+        seconds.append(time.process_time() - begun)
+        assert len(strict) == 2 * lines and len(spans) >= 3 * lines
+    assert seconds[1] < 20 * seconds[0]
+
+
 def test_longest_url_rule_wins_and_the_model_judges_the_rest(spark):
     rules = [url_filter.Rule("com", "/", "allow"), url_filter.Rule("example.com", "/en/", "block"), url_filter.Rule("www.example.com", "/en/", "allow")]
     urls = {

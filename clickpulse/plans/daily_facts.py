@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickpulse.config import REPORT_TYPES
 from clickpulse.functions.parsing import utc_day
 from clickpulse.sources.events import TEXT_SCHEMA, prefilter, timed_events
+from clickpulse.sources.store import path_exists
 from clickpulse.streaming.sinks import EpochTotals
 
 FACTS_SCHEMA = "day date, brand string, views bigint, carts bigint, purchases bigint, revenue double"
@@ -62,7 +63,7 @@ class DailyBrandFacts:
 
     def read(self) -> DataFrame:
         """The facts so far, one row per day and brand; partitioned by day."""
-        if self.parts.last_epoch() < 0:
+        if not path_exists(self.spark, f"{self.root}/facts"):
             return self.spark.createDataFrame([], FACTS_SCHEMA)
         columns = [c.split()[0] for c in FACTS_SCHEMA.split(", ")]
         return self.spark.read.schema(FACTS_SCHEMA).parquet(f"{self.root}/facts").select(*columns)

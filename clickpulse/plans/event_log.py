@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickpulse.config import EVENT_COLUMNS, EVENT_TOPIC
 from clickpulse.functions.json_codec import events_to_json
@@ -65,9 +66,10 @@ def archive_events_by_day(events: DataFrame, path: str, max_rows_per_file: int =
 
 def event_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the typed log by event day and report the rows filed per day."""
-    path = work_dir(spark, "event_archive")
-    archive_events_by_day(timed_events(read_event_log(spark, data_dir)), path)
-    return spark.read.parquet(path).groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
+    path, events = work_dir(spark, "event_archive"), timed_events(read_event_log(spark, data_dir))
+    archive_events_by_day(events, path)
+    schema = T.StructType([*events.schema.fields, T.StructField("day", T.DateType())])
+    return spark.read.schema(schema).parquet(path).groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def publish_events(log: DataFrame, topic: FileTopic, partition: int = 0) -> None:

@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 Encoder = Callable[[list[bytes]], list[bytes]]
 
 #: Words kept in one Python process, and the longest of them in bytes.
-_KEPT_WORDS, _KEPT_WORD_BYTES = 500_000, 64
+_KEPT_WORDS, _KEPT_WORD_BYTES = 340_000, 64
 #: How byte-level tokenizers part a text: contractions, letters, digits, marks, blanks.
 _BYTE_LEVEL_PIECES = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 #: Runs of blanks that long take a regular expression too many steps.

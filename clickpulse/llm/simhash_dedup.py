@@ -1,12 +1,13 @@
 """Near-duplicate texts by SimHash, compared through vantage-point trees.
 
 Every text gets a 64-bit fingerprint; texts whose fingerprints differ in few
-bits are near copies.  A vantage-point tree splits the distinct fingerprints
-by their Hamming distance to a chosen one: those within a radius go to one
-side, the rest to the other.  Each leaf of the tree is a shard with its own
-fingerprints and, by the triangle inequality, only those from elsewhere that
-lie close enough to its borders to have a partner in it.  The shards find all
-links exactly; a graph search then joins links into groups.
+bits are near copies.  Near fingerprints share a block of bits, by which they
+meet.  A vantage-point tree splits many that meet by their Hamming distance to
+a chosen one: those within a radius go to one side, the rest to the other.
+Each leaf of the tree is a shard with its own fingerprints and, by the triangle
+inequality, only those from elsewhere that lie close enough to its borders to
+have a partner in it.  The shards find all links exactly; a graph search then
+joins links into groups.
 """
 
 from __future__ import annotations
@@ -27,9 +28,9 @@ from clickpulse.llm.texts import stored, text_function
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
-#: Distinct fingerprints that a shard should own, and the most shards; beyond that shards grow.
+#: Fingerprints that a shard should own, and the depth of the deepest tree; beyond that shards grow.
 SHARD_SIZE = 4096
-MAX_SHARDS = 1 << 16
+MAX_DEPTH = 16
 #: Fingerprints per shard from which the tree's vantage points and radii are set.
 SAMPLE_PER_SHARD = 16
 _PAIRS_AT_ONCE = 1 << 22
@@ -80,37 +81,40 @@ def _split(points: np.ndarray) -> tuple[np.uint64, int] | None:
     return None if radius < 0 else (vantage, radius)
 
 
-def build_tree(sample: np.ndarray, shards: int, first: int = 0) -> list | int:
-    """Tree over distinct ``sample`` fingerprints: ``[vantage, radius, inside, outside]``, or a shard's number."""
+def build_tree(sample: np.ndarray, shards: int) -> list | None:
+    """Tree over distinct ``sample`` fingerprints: ``[vantage, radius, inside, outside]``, or None for a leaf."""
     cut = _split(sample) if shards > 1 and len(sample) > 1 else None
     if cut is None:
-        return first
-    near, half = np.bitwise_count(sample ^ cut[0]) <= cut[1], shards // 2
-    return [*cut, build_tree(sample[near], half, first), build_tree(sample[~near], shards - half, first + half)]
+        return None
+    near = np.bitwise_count(sample ^ cut[0]) <= cut[1]
+    return [*cut, build_tree(sample[near], shards // 2), build_tree(sample[~near], shards - shards // 2)]
 
 
-def route(points: np.ndarray, tree: list | int, reach: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def route(
+    points: np.ndarray, tree: list | None, reach: int, depth: int = MAX_DEPTH
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each shard concerned: its number, the places of its own points and those of its guests.
 
-    A pair split between the two sides of a node is found on the outside: the
+    Shards are the nodes at ``depth`` and the leaves above it, numbered by the
+    way to them.  A pair split between the two sides of a node is found on the outside: the
     inner point near the border is a guest there.  Guests follow every branch
     that the triangle inequality leaves open.
     """
-    todo = [(tree, np.arange(len(points)), np.arange(0))]
+    todo = [(tree, 1, np.arange(len(points)), np.arange(0))]
     while todo:
-        node, own, guests = todo.pop()
+        node, way, own, guests = todo.pop()
         if not len(own) + len(guests):
             continue
-        if isinstance(node, int):
-            yield node, own, guests
+        if node is None or way >> depth:
+            yield way, own, guests
             continue
         vantage, radius, inside, outside = node
         distance = np.bitwise_count(points[own] ^ vantage).astype(int)
         near = distance <= radius
         g_in, g_out = _sides(np.bitwise_count(points[guests] ^ vantage).astype(int), radius, reach)
         border = own[near & (distance + reach > radius)]
-        todo.append((outside, own[~near], np.concatenate([guests[g_out], border])))
-        todo.append((inside, own[near], guests[g_in]))
+        todo.append((outside, 2 * way + 1, own[~near], np.concatenate([guests[g_out], border])))
+        todo.append((inside, 2 * way, own[near], guests[g_in]))
 
 
 def _joined(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -152,41 +156,63 @@ def shard_links(own: np.ndarray, guests: np.ndarray, reach: int) -> Iterator[tup
             yield points[moved], points[least[moved]]
 
 
+def _blocks(parts: int) -> list[int]:
+    """Masks, as signed 64-bit integers, that cut a fingerprint into ``parts`` blocks of bits."""
+    cuts = [64 * k // parts for k in range(parts + 1)]
+    masks = [(1 << end) - (1 << start) for start, end in zip(cuts, cuts[1:])]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
+
+
 def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``(a, b)`` that join all distinct ``fingerprint`` values within ``max_bits`` bits.
 
-    The tree comes from a bounded sample; every fingerprint is placed and
-    compared.  Values without a near one have no link.
+    Two such values agree on at least one of ``max_bits + 1`` blocks of bits,
+    so each value is compared with those that share a block with it.  A block
+    value that too many share is split further by a vantage-point tree, as deep
+    as their number asks for.  The tree comes from a bounded sample; every
+    fingerprint is placed and compared.  Values without a near one have no link.
     """
     spark = prints.sparkSession
     points = stored(prints.select("fingerprint").distinct(), "fingerprints")
-    size = points.count()
-    shards = min(MAX_SHARDS, -(-size // SHARD_SIZE))
-    share = min(1.0, shards * SAMPLE_PER_SHARD * 4 / max(1, size))
-    drawn = F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1
-    sample = points.where(drawn).limit(shards * SAMPLE_PER_SHARD * 8).toPandas()["fingerprint"].to_numpy(np.int64)
-    tree = spark.sparkContext.broadcast(build_tree(np.sort(sample).view(np.uint64), shards))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = batch.column(0).to_numpy(zero_copy_only=False)
-            found = [(np.arange(0), np.arange(0), np.zeros(0, bool))]
-            for shard, own, guests in route(values.view(np.uint64), tree.value, max_bits):
-                at = np.concatenate([own, guests])
-                found.append((np.full(len(at), shard), at, np.arange(len(at)) < len(own)))
-            shards, at, owned = (np.concatenate(x) for x in zip(*found))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(shards), pa.array(values[at]), pa.array(owned)], names=["shard", "fingerprint", "own"]
-            )
+    blocks = [
+        F.xxhash64(F.lit(k), F.col("fingerprint").bitwiseAND(F.lit(mask))) for k, mask in enumerate(_blocks(max_bits + 1))
+    ]
+    keyed = points.select("fingerprint", F.explode(F.array(*blocks)).alias("block"))
+    shared = keyed.groupBy("block").count().where(F.col("count") > SHARD_SIZE)
+    crowds = stored(shared.select("block", F.ceil(F.log2(F.col("count") / SHARD_SIZE)).cast("int").alias("depth")), "crowds")
+    shards = F.lit(max(1, -(-points.count() * len(blocks) // SHARD_SIZE)))
+    placed = keyed.join(crowds, "block", "left_anti").select(
+        F.pmod("block", shards).alias("block"), F.lit(0).cast("bigint").alias("shard"), "fingerprint", F.lit(True).alias("own")
+    )
+    deepest = min(MAX_DEPTH, crowds.agg(F.max("depth")).first()[0] or 0)
+    if deepest:
+        crowded = keyed.join(crowds, "block")
+        wanted, names = SAMPLE_PER_SHARD << deepest, placed.columns
+        share = min(1.0, 4 * wanted / crowded.count())
+        drawn = F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1
+        sample = crowded.where(drawn).select("fingerprint").limit(8 * wanted).toPandas()["fingerprint"].to_numpy(np.int64)
+        tree = spark.sparkContext.broadcast(build_tree(np.unique(sample).view(np.uint64), 1 << deepest))
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                block, values, depths = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+                for depth in np.unique(depths):
+                    rows = np.flatnonzero(depths == depth)
+                    for shard, own, guests in route(values[rows].view(np.uint64), tree.value, max_bits, int(depth)):
+                        at = rows[np.concatenate([own, guests])]
+                        columns = [block[at], np.full(len(at), shard), values[at], np.arange(len(at)) < len(own)]
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+
+        routed = crowded.select("block", "fingerprint", "depth").mapInArrow(place, placed.schema)
+        placed = placed.unionByName(routed)
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         values, own = rows["fingerprint"].to_numpy().view(np.uint64), rows["own"].to_numpy()
-        found = list(shard_links(values[own], values[~own], max_bits))
+        found = list(shard_links(np.unique(values[own]), np.unique(values[~own]), max_bits))
         a, b = (np.concatenate([x[k] for x in found] or [values[:0]]).view(np.int64) for k in (0, 1))
         return pd.DataFrame({"a": a, "b": b})
 
-    placed = points.mapInArrow(place, "shard bigint, fingerprint bigint, own boolean")
-    return placed.groupBy("shard").applyInPandas(link, "a bigint, b bigint")
+    return placed.groupBy("block", "shard").applyInPandas(link, "a bigint, b bigint")
 
 
 def near_duplicate_groups(

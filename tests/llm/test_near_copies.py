@@ -59,9 +59,11 @@ def test_simhash_groups_equal_all_pairs_compared(docs):
     assert len({p for _, p, _ in want}) > len({c for _, _, c in want})  # some texts are linked, not equal
 
 
-def test_tree_shards_find_every_link(spark, monkeypatch):
+@pytest.mark.parametrize("shared_bits", [0, 24])
+def test_every_link_is_found(spark, monkeypatch, shared_bits):
+    """Also where nearly all fingerprints share a block of bits, so that trees split them."""
     rng = np.random.default_rng(3)
-    seeds = rng.integers(0, 1 << 64, 400, dtype=np.uint64)
+    seeds = rng.integers(0, 1 << (64 - shared_bits), 400, dtype=np.uint64) << np.uint64(shared_bits)
     flips = np.uint64(1) << rng.integers(0, 64, (400, 6)).astype(np.uint64)
     values = np.unique(np.concatenate([seeds, *(seeds ^ np.bitwise_xor.reduce(flips[:, :k], axis=1) for k in range(1, 7))]))
     monkeypatch.setattr(simhash_dedup, "SHARD_SIZE", 150)

@@ -43,13 +43,15 @@ def daily_event_type_counts(events: DataFrame) -> DataFrame:
 def _hour_calendar(counts: DataFrame) -> DataFrame:
     """Every hour from the first to the last hour of ``counts.hour_start``.
 
-    The span is one aggregate row, exploded into its hours (one row per hour
-    of the span, never per event).
+    The span is one aggregate row, exploded into blocks of 1000 hours and these
+    into hours, so one stray date centuries away makes many rows but no huge one.
     """
     bounds = counts.agg(
         F.unix_seconds(F.min("hour_start")).alias("lo"), F.unix_seconds(F.max("hour_start")).alias("hi")
     ).where(F.col("lo").isNotNull())
-    return bounds.select(F.explode(F.sequence("lo", "hi", F.lit(3600))).alias("s")).select(
+    blocks = bounds.select(F.explode(F.sequence("lo", "hi", F.lit(3_600_000))).alias("lo"), "hi")
+    last = F.least("hi", F.col("lo") + F.lit(3_596_400))
+    return blocks.select(F.explode(F.sequence("lo", last, F.lit(3600))).alias("s")).select(
         F.timestamp_seconds("s").alias("hour_start")
     )
 
@@ -125,25 +127,22 @@ def category_revenue(events: DataFrame) -> DataFrame:
 def price_stats_by_category(events: DataFrame) -> DataFrame:
     """Per top-level category: rows, min, max, mean and lower median of price.
 
-    The median is exact without holding a category's prices in one buffer:
-    prices are counted per (category, price), a running count over the
-    distinct prices (split into whole-unit price ranges) finds the first
-    price whose cumulative count reaches ceil(rows / 2).
+    Everything comes from one count per (category, price).  The median is exact
+    without holding a category's prices in one buffer: a running count over the
+    distinct prices (split into whole-unit price ranges) finds the first price
+    whose cumulative count reaches ceil(rows / 2).
     """
     priced = events.where(F.col("price").isNotNull() & F.col("category_code").isNotNull()).withColumn(
         "category", category_root("category_code")
     )
-    stats = priced.groupBy("category").agg(
-        F.count(F.lit(1)).alias("rows"),
+    counted = priced.groupBy("category", "price").agg(F.count(F.lit(1)).alias("_n"))
+    stats = counted.groupBy("category").agg(
+        F.sum("_n").alias("rows"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.avg("price").alias("avg_price"),
-    )
-    per_price = (
-        priced.groupBy("category", "price")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_bucket", F.floor("price"))
+        (F.sum(F.col("price") * F.col("_n")) / F.sum("_n")).alias("avg_price"),
     )
+    per_price = counted.withColumn("_bucket", F.floor("price"))
     cumulative = running_total(per_price, ["category"], "_bucket", "price", "_n", "_cum")
     medians = (
         cumulative.join(stats.select("category", "rows"), "category")
@@ -200,15 +199,19 @@ def category_tree_counts(events: DataFrame) -> DataFrame:
 
 
 def brand_category_cube(events: DataFrame) -> DataFrame:
-    """Counts over brand x top-level category x event type with every subtotal."""
-    rows = events.where(F.col("event_type").isin(list(REPORT_TYPES))).select(
-        "brand", category_root("category_code").alias("category"), "event_type"
+    """Counts over brand x top-level category x event type with every subtotal.
+
+    The subtotals add up one count per combination, so events are not multiplied.
+    """
+    rows = events.where(F.col("event_type").isin(list(REPORT_TYPES)))
+    counted = rows.groupBy("brand", category_root("category_code").alias("category"), "event_type").agg(
+        F.count(F.lit(1)).alias("_n")
     )
-    return rows.cube("brand", "category", "event_type").agg(
+    return counted.cube("brand", "category", "event_type").agg(
         F.grouping("brand").cast("boolean").alias("brand_all"),
         F.grouping("category").cast("boolean").alias("category_all"),
         F.grouping("event_type").cast("boolean").alias("type_all"),
-        F.count(F.lit(1)).alias("event_count"),
+        F.sum("_n").alias("event_count"),
     )
 
 

@@ -176,11 +176,12 @@ def cart_abandonment_by_brand(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_users_per_brand(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per brand and report type: approximate distinct users (HyperLogLog++).
+def approx_distinct_users_per_brand(events: DataFrame, sketch_size: int = 14) -> DataFrame:
+    """Per brand and report type: approximate distinct users, from HyperLogLog sketches.
 
-    A fixed-size sketch per group is merged across tasks, so memory does not
-    grow with the number of users; ``rsd`` is the relative standard error.
+    Sketches are merged across tasks.  One of few users holds just these, and
+    none outgrows 2 ** ``sketch_size`` registers (14: a standard error of about
+    0.8%), so the many small brands cost little.
     """
     return (
         events.where(
@@ -189,7 +190,7 @@ def approx_distinct_users_per_brand(events: DataFrame, rsd: float = 0.01) -> Dat
             & F.col("user_id").isNotNull()
         )
         .groupBy("brand", "event_type")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", sketch_size)).alias("users"))
     )
 
 

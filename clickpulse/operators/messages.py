@@ -20,6 +20,7 @@ from clickpulse.functions.json_codec import (
 )
 from clickpulse.functions.parsing import blank_to_null, event_timestamp, parse_long, parse_price, utc_hour
 from clickpulse.operators.sequence import prior_max
+from clickpulse.sources.store import written
 
 MESSAGE_KEYS = ("partition", "offset")
 
@@ -222,8 +223,9 @@ def late_events(messages: DataFrame, allowed_seconds: int = 600, offsets_per_buc
     more than ``allowed_seconds`` behind the greatest event_time among the
     earlier offsets.  The running maximum is computed per offset range and
     stitched across ranges, so a busy partition is spread over many tasks.
+    The few decoded columns are written first, as the scan reads them twice.
     """
-    timed = timed_messages(messages).select("partition", "offset", "event_ts", "event_type")
+    timed = written(timed_messages(messages).select("partition", "offset", "event_ts", "event_type"), "timed_messages")
     bucketed = timed.withColumn("_bucket", F.floor(F.col("offset") / F.lit(offsets_per_bucket)))
     with_prior = prior_max(bucketed, ["partition"], "_bucket", "offset", "event_ts", "_newest_before")
     lateness = F.unix_seconds("_newest_before") - F.unix_seconds("event_ts")
@@ -244,14 +246,17 @@ def drop_resent_messages(
     A copy repeats the exact value text of an earlier offset of its
     partition whose timestamp is at most ``within_seconds`` earlier, i.e. the
     newest timestamp among earlier identical messages is recent enough.
-    Identical texts are grouped by partition and value, and large groups of
-    copies are split by offset range, never gathered in one task.
+    Identical texts are grouped by partition and SHA-256, and large groups of
+    copies are split by offset range, never gathered in one task.  The few
+    decoded columns are written first, as the scan reads them twice.
     """
-    decoded = decode_event_messages(messages).select(
-        "partition", "offset", "timestamp", "value", "event_type", "brand"
+    text = F.unhex(F.sha2("value", 256)).alias("_text")
+    decoded = written(
+        decode_event_messages(messages).select("partition", "offset", "timestamp", text, "event_type", "brand"),
+        "decoded_messages",
     )
     bucketed = decoded.withColumn("_bucket", F.floor(F.col("offset") / F.lit(offsets_per_bucket)))
-    with_prior = prior_max(bucketed, ["partition", "value"], "_bucket", "offset", "timestamp", "_newest_copy")
+    with_prior = prior_max(bucketed, ["partition", "_text"], "_bucket", "offset", "timestamp", "_newest_copy")
     is_copy = F.col("_newest_copy").isNotNull() & (
         F.unix_micros("timestamp") - F.unix_micros("_newest_copy") <= F.lit(within_seconds * 1_000_000)
     )

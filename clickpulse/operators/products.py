@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickpulse.config import REPORT_TYPES
 from clickpulse.functions.parsing import category_root
 from clickpulse.operators.sequence import prior_max
+from clickpulse.sources.store import written
 
 DAY_SECONDS = 86400
 
@@ -111,36 +112,29 @@ def product_price_changes(events: DataFrame, bucket_seconds: int = DAY_SECONDS)
     )
 
 
-def session_baskets(events: DataFrame, types: tuple[str, ...] = ("cart", "purchase")) -> DataFrame:
-    """(user_session, items): distinct products carted or bought per session."""
-    return (
-        events.where(
-            F.col("event_type").isin(list(types)) & F.col("user_session").isNotNull() & F.col("product_id").isNotNull()
-        )
-        .groupBy("user_session")
-        .agg(F.array_sort(F.collect_set("product_id")).alias("items"))
-    )
-
-
 def frequent_product_sets(events: DataFrame, min_share: float = 0.001, min_baskets: int = 2) -> DataFrame:
-    """(items, size, baskets): product sets of every size in enough baskets.
-
-    A set is frequent when at least max(``min_baskets``, ceil(``min_share`` x
-    baskets)) baskets contain it.  Mining is Spark ML's parallel FP-growth,
-    which grows conditional trees per item group and never lists the
-    itemsets of a basket one by one.
+    """(items, size, baskets): sets of products carted or bought in enough sessions, every size.
+
+    A session's distinct products are its basket.  A set is frequent when at
+    least max(``min_baskets``, ceil(``min_share`` x baskets)) baskets contain
+    it.  Products that are too rare on their own can't be part of one and leave
+    first, so a basket never holds more than the frequent products.  Mining is
+    Spark ML's parallel FP-growth, which grows conditional trees per item group
+    and never lists the itemsets of a basket one by one.
     """
     from pyspark.ml.fpm import FPGrowth
 
-    baskets = session_baskets(events).persist()
-    n_baskets = baskets.count()
-    if n_baskets == 0:
-        baskets.unpersist()
+    chosen = events.where(F.col("event_type").isin("cart", "purchase"))
+    held = written(chosen.select("user_session", "product_id").dropna().distinct(), "basket_products")
+    threshold = max(min_baskets, math.ceil(min_share * held.select("user_session").distinct().count()))
+    frequent = held.groupBy("product_id").count().where(F.col("count") >= threshold).select("product_id")
+    grouped = held.join(frequent, "product_id").groupBy("user_session").agg(F.collect_list("product_id").alias("items"))
+    baskets = written(grouped.select("items"), "baskets")
+    left = baskets.count()
+    if left == 0:
         return events.sparkSession.createDataFrame([], "items array<bigint>, size int, baskets bigint")
-    threshold = max(min_baskets, math.ceil(min_share * n_baskets))
-    model = FPGrowth(itemsCol="items", minSupport=(threshold - 0.5) / n_baskets).fit(baskets)
-    sets = model.freqItemsets.where(F.col("freq") >= threshold)
-    return sets.select(
+    model = FPGrowth(itemsCol="items", minSupport=(threshold - 0.5) / left).fit(baskets)
+    return model.freqItemsets.where(F.col("freq") >= threshold).select(
         F.array_sort("items").cast("array<bigint>").alias("items"),
         F.size("items").cast("int").alias("size"),
         F.col("freq").cast("bigint").alias("baskets"),

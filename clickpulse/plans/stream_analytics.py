@@ -14,9 +14,10 @@ from clickpulse.sources.topics import stream_dump
 from clickpulse.streaming import event_time as et
 
 
-def _over_topic(spark: SparkSession, data_dir: str, name: str, totals: et.Totals) -> DataFrame:
+def _over_topic(spark: SparkSession, data_dir: str, name: str, totals: et.Totals, merge_every: int = 100) -> DataFrame:
     """``totals`` after a stream over the whole event topic."""
-    return et.StreamTotals(spark, work_dir(spark, name), totals).run_available(stream_dump(spark, data_dir, "event_messages"))
+    job = et.StreamTotals(spark, work_dir(spark, name), totals, merge_every)
+    return job.run_available(stream_dump(spark, data_dir, "event_messages"))
 
 
 def event_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +36,8 @@ def stream_distinct_users_hourly(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_brand_running_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running view, cart and purchase counts per brand."""
-    return _over_topic(spark, data_dir, "running_report", et.running_brand_report())
+    """Running view, cart and purchase counts per brand, in a report table updated after each micro-batch."""
+    return _over_topic(spark, data_dir, "running_report", et.running_brand_report(), merge_every=1)
 
 
 def session_windows_of(messages: DataFrame, gap_seconds: int = 1800) -> DataFrame:

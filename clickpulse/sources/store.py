@@ -13,6 +13,8 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickpulse.session import work_dir
+
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -42,6 +44,13 @@ def list_entries(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in a new work folder, so that reading it twice doesn't build it twice."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class VersionedTable:
     """A Parquet table at ``root`` made of ``version=<n>`` folders."""
 

@@ -102,18 +102,28 @@ def session_counts() -> list:
 
 
 class StreamTotals:
-    """One deployment of ``totals`` over a stream of messages, with its state below ``root``."""
+    """One deployment of ``totals`` over a stream of messages, with its state below ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, totals: Totals):
-        self.totals, self.checkpoint = totals, f"{root}/checkpoint"
+    Every ``merge_every`` micro-batches their totals are merged into the stored
+    table.  With 1 it is brought up to date after each, and readers find one row
+    per key; a retried micro-batch changes nothing that is already merged.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, totals: Totals, merge_every: int = 100):
+        self.totals, self.checkpoint, self.merge_every = totals, f"{root}/checkpoint", merge_every
         self.table = EpochTotals(spark, f"{root}/totals", totals.schema, totals.keys, totals.merge)
 
     def start(self, messages: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         """Add up a streaming frame until stopped, by default every 10 seconds."""
-        add = lambda batch, epoch: self.table.add(self.totals.partial(batch), epoch)
-        writer = messages.writeStream.foreachBatch(add).option("checkpointLocation", self.checkpoint)
+        writer = messages.writeStream.foreachBatch(self.add).option("checkpointLocation", self.checkpoint)
         return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
+    def add(self, batch: DataFrame, epoch: int) -> None:
+        """Add one micro-batch to the totals."""
+        self.table.add(self.totals.partial(batch), epoch)
+        if (epoch + 1) % self.merge_every == 0:
+            self.table.compact()
+
     def run_available(self, messages: DataFrame) -> DataFrame:
         """Add up everything available now; the result so far."""
         self.start(messages, {"availableNow": True}).awaitTermination()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from clickpulse.operators import activity
 from clickpulse.plans import activity as ac
 from tests.conftest import assert_same, duck_for
 
@@ -38,3 +39,10 @@ def test_matches_sql(spark, sf_dir, duck, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_same(query(spark, odd_dir), duck_for(odd_dir), sql)
+
+
+def test_hours_are_filled_over_a_long_gap(spark):
+    rows = spark.sql("""SELECT timestamp'2024-01-01 00:30:00' + make_interval(0, 0, 0, 0, h) AS event_ts,
+        'view' AS event_type, 1L AS user_id, 's' AS user_session FROM VALUES (0), (999), (1000), (2500) AS t(h)""")
+    got = {r["hour_start"]: r["views"] for r in activity.hourly_activity(rows).collect()}
+    assert len(got) == 2501 and sum(got.values()) == 4

@@ -174,3 +174,17 @@ def test_a_dump_streams_from_a_file_or_a_folder(spark, small_dir, tmp_path):
         query = stream.writeStream.format("parquet").option("path", root).option("checkpointLocation", f"{root}-checkpoint")
         query.trigger(availableNow=True).start().awaitTermination()
         assert spark.read.parquet(root).count() == dump.count()
+
+
+def test_brand_report_is_brought_up_to_date_after_each_batch(spark, tmp_path):
+    message = lambda o, brand, kind: (0, o, datetime.datetime(2024, 1, 1), f'{{"brand":"{brand}","event_type":"{kind}"}}')
+    batches = [[message(0, "a", "view"), message(1, "b", "cart")], [message(2, "a", "view"), message(3, "c", "view")]]
+    job = et.StreamTotals(spark, str(tmp_path), et.running_brand_report(), merge_every=1)
+    seen = []
+    for epoch in (0, 1, 1):  # the second micro-batch is retried
+        frame = spark.createDataFrame(batches[epoch], "partition int, offset bigint, timestamp timestamp, value string")
+        job.add(frame, epoch)
+        assert job.table.snapshot() == epoch and not job.table.epochs(epoch)
+        seen.append({tuple(r) for r in job.read().collect()})
+    assert seen[0] == {("a", 1, None, None), ("b", None, 1, None)}
+    assert seen[1] == seen[2] == {("a", 2, None, None), ("b", None, 1, None), ("c", 1, None, None)}

@@ -9,19 +9,25 @@ each word tells which words lie in a passage that is too long to be chance.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.llm.texts import stored, text_function, with_fields
+from clickpulse.session import work_dir
 
 WINDOW_WORDS = 13
 #: A text is contaminated from this share of hit words on: one in so many.
 COVERAGE_ONE_IN = 20
 #: Item words in one automaton; more items are matched in several passes.
 WORDS_PER_AUTOMATON = 200_000
+#: Item words in one piece of a long item, besides those that pieces share.
+WORDS_PER_PIECE = 10_000
 
+#: Runs of ASCII letters, digits and non-ASCII characters.
+_WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 #: Letters in lower case; every other ASCII character but digits parts words.
 _PARTED = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).lower()
@@ -178,6 +184,30 @@ def _without(text: bytes, ranges: list[list[int]]) -> bytes:
     return b"".join([*kept, text[at:]])
 
 
+def item_pieces(items: DataFrame, window: int) -> DataFrame:
+    """``(item_id, text, n_words)`` of pieces of ``items`` that together have the same windows.
+
+    Long items are cut so that no piece has many words; pieces overlap by one
+    word less than a window.  Repeated items and those without words go.
+    """
+    text, words = F.col("text"), F.col("words")
+    parted = items.select(
+        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
+        F.regexp_extract_all(text, F.lit(_WORD_PATTERN), F.lit(0)).alias("words"),
+    ).where(F.size("words") > 0)
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window + 1, F.lit(1)), F.lit(WORDS_PER_PIECE))
+    pieces = parted.withColumn("start", F.explode(starts))
+    pieces = pieces.withColumn("words", F.slice(words, F.col("start"), F.lit(WORDS_PER_PIECE + window - 1)))
+    return pieces.select("item_id", F.array_join("words", " ").alias("text"), F.size("words").alias("n_words")).distinct()
+
+
+def _judged(text: bytes | None, words: list[bytes], ranges: list[list[int]], names: set[str]) -> tuple:
+    n_hit = sum(after - first for first, after in ranges)
+    clean = _without(text, ranges) if n_hit else text
+    contaminated = n_hit > 0 and COVERAGE_ONE_IN * n_hit >= len(words)
+    return len(words), n_hit, sorted(names), contaminated, clean and clean.decode()
+
+
 def match_items(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` with what they share with the texts of ``items`` ``(item_id, text)``.
 
@@ -188,53 +218,71 @@ def match_items(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -
     windows occur; ``contaminated``, whether hit words are at least one in
     20; and ``clean_text``, the text without its hit passages.  Null and
     empty texts have no words and aren't contaminated; items without words
-    match nothing.  Repeated items count once.
+    match nothing.  Repeated items count once.  Columns of the same names are
+    replaced.
 
-    The items are matched block by block, so their number is not limited by
-    memory.
+    Items that are too many for one automaton are matched block by block.
+    Each block reads the texts once and writes only the places of its
+    passages, by a digest of the text.
     """
     spark = docs.sparkSession
-    sized = items.select(
-        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text", F.length("text").alias("size")
-    )
-    blocks = max(1, -(-(sized.agg(F.sum("size")).first()[0] or 0) // (6 * WORDS_PER_AUTOMATON)))
-    made = "n_words bigint, ranges array<array<bigint>>, items array<string>"
-    out = docs.withColumn("_match", F.lit(None).cast(f"struct<{made}>"))
-    for block in range(blocks):
-        rows = sized.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        automaton = SuffixAutomaton.of([(r["item_id"], words_of((r["text"] or "").encode())) for r in rows], window)
-        states = spark.sparkContext.broadcast(vars(automaton))
+    pieces = stored(item_pieces(items, window), "item-pieces")
+    blocks = max(1, -(-(pieces.agg(F.sum("n_words")).first()[0] or 0) // WORDS_PER_AUTOMATON))
+
+    def automaton_of(block: int) -> Broadcast:
+        rows = pieces.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        return spark.sparkContext.broadcast(
+            vars(SuffixAutomaton.of([(r["item_id"], words_of(r["text"].encode())) for r in rows], window))
+        )
 
-        def matcher(states=states):
-            sent = SuffixAutomaton(window)
-            vars(sent).update(states.value)
-            find = sent.hits
+    def finder(states: Broadcast) -> Callable[[list[bytes]], tuple[list[list[int]], set[str]]]:
+        sent = SuffixAutomaton(window)
+        vars(sent).update(states.value)
+        return sent.hits
 
-            def match(text: bytes | None, before: dict | None) -> tuple:
+    fields = "n_words bigint, n_hit bigint, items array<string>, contaminated boolean, clean_text string"
+    names = ["n_words", "n_hit", "items", "contaminated", "clean_text"]
+    if blocks == 1:
+        states = automaton_of(0)
+
+        def match_and_judge():
+            find = finder(states)
+
+            def judge(text: bytes | None) -> tuple:
                 words = words_of(text)
-                ranges, names = find(words)
-                if before:
-                    ranges, names = _merged(ranges + before["ranges"]), names.union(before["items"])
-                return len(words), ranges, sorted(names)
+                return _judged(text, words, *find(words))
 
-            return match
+            return judge
 
-        out = out.withColumn("_match", text_function(made, matcher)("text", "_match"))
-        if block + 1 < blocks:
-            out = stored(out, "matched")
+        return with_fields(docs, text_function(fields, match_and_judge)("text"), names)
 
-    def judged():
-        def judge(text: bytes | None, match: dict) -> tuple:
-            n_hit = sum(after - first for first, after in match["ranges"])
-            clean = text if text is None or not n_hit else _without(text, match["ranges"])
-            contaminated = n_hit > 0 and COVERAGE_ONE_IN * n_hit >= match["n_words"]
-            return match["n_words"], n_hit, match["items"], contaminated, clean and clean.decode()
+    digest, path = F.sha2(F.col("text").cast("binary"), 256), work_dir(spark, "passages")
+    for block in range(blocks):
+        states = automaton_of(block)
+
+        def match(states=states):
+            find = finder(states)
+            return lambda text: find(words_of(text))
+
+        found = text_function("ranges array<array<bigint>>, items array<string>", match)
+        hits = docs.select("text", found("text").alias("found")).where(F.size("found.ranges") > 0)
+        hits.select(digest.alias("digest"), "found").write.parquet(f"{path}/block={block}")
+        states.destroy()
+    # Copies of a text have the same passages, so one of them counts for each block.
+    once = spark.read.schema("digest string, found struct<ranges: array<array<bigint>>, items: array<string>>, block int")
+    once = once.parquet(path).groupBy("digest", "block").agg(F.first("found").alias("found"))
+    passages = "_passages".ljust(1 + max(map(len, docs.columns)), "_")  # longer than any column of docs
+    known = once.groupBy("digest").agg(F.collect_list("found").alias(passages))
+
+    def judge_only():
+        def judge(text: bytes | None, found: list[dict] | None) -> tuple:
+            ranges = _merged([r for f in found or () for r in f["ranges"]])
+            return _judged(text, words_of(text), ranges, {name for f in found or () for name in f["items"]})
 
         return judge
 
-    fields = "n_words bigint, n_hit bigint, items array<string>, contaminated boolean, clean_text string"
-    names = ["n_words", "n_hit", "items", "contaminated", "clean_text"]
-    return with_fields(out, text_function(fields, judged)("text", "_match"), names).drop("_match")
+    joined = docs.join(known, digest == known["digest"], "left").drop(known["digest"])
+    return with_fields(joined, text_function(fields, judge_only)("text", passages), names).drop(passages)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

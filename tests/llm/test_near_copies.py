@@ -92,6 +92,7 @@ def test_one_document_of_each_group_stays(docs):
 @pytest.mark.parametrize("words_per_automaton", [200_000, 20])
 def test_benchmark_windows_are_found(spark, docs, monkeypatch, words_per_automaton):
     monkeypatch.setattr(decontaminate, "WORDS_PER_AUTOMATON", words_per_automaton)
+    monkeypatch.setattr(decontaminate, "WORDS_PER_PIECE", words_per_automaton // 5)
     items = spark.createDataFrame(ITEMS, "item_id bigint, text string")
     out = decontaminate.match_items(docs, items).collect()
     got = {(r.doc_id, r.n_words, r.n_hit, len(r["items"]), brute.sha(",".join(sorted(r["items"]))), r.contaminated) for r in out}
@@ -101,9 +102,11 @@ def test_benchmark_windows_are_found(spark, docs, monkeypatch, words_per_automat
             assert "lazy dog" not in row.clean_text and len(row.clean_text) > 5
 
 
-def test_only_contaminated_documents_go(spark, docs):
+@pytest.mark.parametrize("words_per_automaton", [200_000, 10])
+def test_only_contaminated_documents_go(spark, docs, monkeypatch, words_per_automaton):
+    monkeypatch.setattr(decontaminate, "WORDS_PER_AUTOMATON", words_per_automaton)
     items = spark.createDataFrame(ITEMS[:2], "item_id bigint, text string")
-    wide = docs.selectExpr("*", "'mine' as n_words", "doc_id as contaminated")
+    wide = docs.selectExpr("*", "'mine' as n_words", "doc_id as contaminated", "doc_id as _passages", "text as digest")
     kept = decontaminate.drop_contaminated(wide, items)
     gone = {d for d, *_, bad in brute.benchmark_matches(texts(), ITEMS[:2]) if bad}
     assert gone and kept.columns == wide.columns

@@ -140,7 +140,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(pages: DataFrame, rules: list[url_filter.Rule], labelled: DataFrame) -> DataFrame:
+def url_verdicts(pages: DataFrame, rules: list[url_filter.Rule] | DataFrame, labelled: DataFrame) -> DataFrame:
     """Whether each of ``pages`` is allowed: by the longest of ``rules``, or by a model trained on ``labelled`` URLs."""
     host, path = url_filter.host_and_path()
     model = url_filter.train(labelled.select(host.alias("host"), path.alias("path"), "verdict"))

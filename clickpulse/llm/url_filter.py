@@ -38,19 +38,44 @@ def host_and_path(url: str = "url") -> tuple[Column, Column]:
     return host, F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1)
 
 
-def with_rule(pages: DataFrame, rules: list[Rule]) -> DataFrame:
-    """``pages`` with ``host``, ``path``, and ``rule`` and ``rule_verdict`` of the longest rule that fits (or null)."""
+def with_rule(pages: DataFrame, rules: list[Rule] | DataFrame) -> DataFrame:
+    """``pages`` with ``host``, ``path``, and ``rule`` and ``rule_verdict`` of the longest rule that fits (or null).
+
+    ``rules`` is a short list, or a table ``(host, path, verdict)`` of any
+    size, whose rows with nulls are ignored.  Of rules of one length that with
+    the longest host wins, then ``block``.
+    """
     host, path = host_and_path()
-    longest_first = sorted(rules, key=lambda r: len(r.host + r.path), reverse=True)
+    split = pages.withColumns({"host": host, "path": path})
+    if isinstance(rules, DataFrame):
+        return _joined_rule(split.drop("rule", "rule_verdict"), rules.select("host", "path", "verdict").dropna())
+    longest_first = sorted(rules, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict), reverse=True)
 
     def first(value) -> Column:
         fits = lambda r: F.concat(F.lit("."), F.col("host")).endswith("." + r.host) & F.col("path").startswith(r.path)
         return F.coalesce(F.lit(None).cast("string"), *(F.when(fits(r), value(r)) for r in longest_first))
 
-    split = pages.withColumns({"host": host, "path": path})
     return split.withColumns({"rule": first(lambda r: r.host + r.path), "rule_verdict": first(lambda r: r.verdict)})
 
 
+def _joined_rule(split: DataFrame, rules: DataFrame) -> DataFrame:
+    """``with_rule`` by equality joins: of the ends of each host, then of path starts as long as that host's rules have."""
+    rules = rules.groupBy(F.col("host").alias("rule_host"), F.col("path").alias("rule_path")).agg(F.max("verdict").alias("verdict"))
+    lengths = rules.groupBy("rule_host").agg(F.collect_set(F.length("rule_path")).alias("lengths"))
+    most = lengths.agg(F.max(F.size(F.split("rule_host", r"\."))).alias("most")).first()["most"] or 1
+    labels = F.split("host", r"\.")
+    counts = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most)))
+    ends = F.transform(counts, lambda n: F.array_join(F.slice(labels, -n, n), "."))
+    hosts = split.select("host").distinct().withColumn("rule_host", F.explode(ends)).join(lengths, "rule_host")
+    tried = split.select("host", "path").distinct().join(hosts, "host").withColumn("length", F.explode("lengths"))
+    tried = tried.where(F.col("length") <= F.length("path")).withColumn("rule_path", F.substr("path", F.lit(1), F.col("length")))
+    rule = F.concat("rule_host", "rule_path")
+    rank = F.struct(F.length(rule), F.length("rule_host"))
+    found = tried.join(rules, ["rule_host", "rule_path"]).groupBy("host", "path")
+    best = found.agg(F.max_by(rule, rank).alias("rule"), F.max_by("verdict", rank).alias("rule_verdict"))
+    return split.join(best, ["host", "path"], "left").select(*split.columns, "rule", "rule_verdict")
+
+
 def _grams(part: str) -> Column:
     """All sequences of three to five characters of a column, marked with its name."""
 
@@ -86,7 +111,7 @@ def train(labelled: DataFrame) -> LogisticRegressionModel | str:
     return model
 
 
-def judge(pages: DataFrame, rules: list[Rule], model: LogisticRegressionModel | str) -> DataFrame:
+def judge(pages: DataFrame, rules: list[Rule] | DataFrame, model: LogisticRegressionModel | str) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``: the rule's, or the model's where no rule fits.
 
     Null URLs and those without ``://`` have empty parts, fit no rule and get

@@ -169,3 +169,29 @@ def near_words(found: dict[str, int]) -> set[tuple]:
         return root(form[word]) if form[word] else word
 
     return {(w, form[w], root(w), n, len(near[w]), found.get(form[w])) for w, n in found.items()}
+
+
+def url_rule(url: str | None, rules: list[tuple[str, str, str]]) -> tuple[str, str] | None:
+    """The rule that decides, as one text, and its verdict."""
+    rest = (url or "").partition("://")[2]
+    host = re.match(r"[^/?#]*", rest)[0]
+    path = re.match(r"[^?#]*", rest[len(host) :])[0]
+    host = host.translate(UPPER)
+    fit = [r for r in rules if (host == r[0] or host.endswith("." + r[0])) and path.startswith(r[1])]
+    best = max(fit, key=lambda r: (len(r[0] + r[1]), len(r[0]), r[2]), default=None)
+    return best and (best[0] + best[1], best[2])
+
+
+def mix_targets(sizes: dict[str | None, int], weights: tuple[int, ...] = (1, 2, 3), passes: int = 3) -> dict[str | None, float]:
+    """Each source's words: shares by weight, and what a full source can't take is shared again."""
+    names = sorted(sizes, key=lambda name: (name is None, name or ""))
+    weight = {name: weights[k % len(weights)] for k, name in enumerate(names)}
+    full: set[str | None] = set()
+    while True:
+        rest = sum(sizes.values()) - passes * sum(sizes[n] for n in full)
+        shared = sum(weight[n] for n in names if n not in full)
+        share = {n: passes * sizes[n] if n in full else rest * weight[n] / shared for n in names}
+        over = {n for n in names if n not in full and share[n] >= passes * sizes[n]}
+        if not over:
+            return share
+        full |= over

@@ -136,6 +136,14 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.mix(sized.limit(0)).count() == 0
 
 
+def test_targets_equal_sharing_again_and_again(spark):
+    drawn = np.random.default_rng(2)
+    for n in (1, 2, 5, 40):
+        sizes = {None if k == 3 else f"s{k}": int(drawn.exponential(10) ** 3) for k in range(n)}
+        table = spark.createDataFrame(list(sizes.items()), "source string, size bigint")
+        assert {r.source: r.target for r in mixing.source_targets(table).collect()} == pytest.approx(brute.mix_targets(sizes))
+
+
 # Made-up personal data, and numbers that only look like it.
 PERSONAL = [
     None, "", "a.b+c@mail-1.example.org, x@y.z@w.v.u %@a.b", "1.2.3.4.5.6.7.8 300.1.1.1 0001.2.3.4 1.2.3",
@@ -205,6 +213,26 @@ def test_longest_url_rule_wins_and_the_model_judges_the_rest(spark):
     assert {r.page_id: r.verdict for r in found} == dict(enumerate(urls.values()))
 
 
+def test_listed_and_joined_rules_equal_trying_each(spark):
+    # Made-up rules and URLs from few parts, so that several rules fit most URLs.
+    drawn = np.random.default_rng(11)
+    pick = lambda *parts: str(drawn.choice(parts))
+    host = lambda: ".".join(pick("a", "b", "cc") for _ in range(drawn.integers(1, 5)))
+    path = lambda: pick("", "/", "/x", "/x/") + pick("", "y", "é/", "yy/z")
+    rules = list({(host(), path(), pick("allow", "block")) for _ in range(60)})
+    urls = [None, "", "none", "x://", "x://?q", "s://A.b", "s://b.", *(f"s://{host()}{path()}{pick('', '?q=/x', '#f')}" for _ in range(400))]
+    pages = spark.createDataFrame([(k, u, "mine", "mine") for k, u in enumerate(urls)], "page_id bigint, url string, rule string, length string")
+    want = {k: brute.url_rule(u, rules) for k, u in enumerate(urls)}
+    assert 50 < sum(w is not None for w in want.values()) < len(urls)
+    table = spark.createDataFrame([*rules, (None, "/", "block"), ("a", None, "block")], "host string, path string, verdict string")
+    for given in ([url_filter.Rule(*r) for r in rules], table):
+        found = url_filter.with_rule(pages, given).collect()
+        assert len(found) == len(urls) and {r.length for r in found} == {"mine"}
+        assert {r.page_id: r.rule and (r.rule, r.rule_verdict) for r in found} == want
+    assert url_filter.with_rule(pages, table.limit(0)).where("rule is null").count() == len(urls)
+    assert url_filter.with_rule(pages.limit(0), table).count() == 0
+
+
 def test_quality_measures_and_rules(spark):
     texts = [None, "", "  ", "a b c a b c", "a b c d " * 40, "x\nx\n\n x\n" * 9, "# $ & |<>", "w" * 9000, " ".join(f"word{k}" for k in range(5000))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")

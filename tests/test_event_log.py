@@ -60,3 +60,16 @@ def test_second_publish_continues_offsets(spark, small_dir, tmp_path):
     offsets = sorted(r[0] for r in topic.read().select("offset").collect())
     n = log.count()
     assert offsets == list(range(2 * n))
+
+
+def test_numbering_lines_moves_none_of_them(spark, small_dir):
+    from clickpulse.sources.events import read_event_log, with_line_number
+    from tests.test_plans import physical
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # as if the log were large
+    try:
+        plan = physical(with_line_number(read_event_log(spark, small_dir), "line"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

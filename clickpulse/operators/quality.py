@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,10 @@ from clickpulse.functions.parsing import event_timestamp, parse_long, parse_pric
 from clickpulse.sources.events import bind_by_position
 
 
+#: Rows that make up at least this share of all are counted where they lie.
+FREQUENT_SHARE = 0.001
+
+
 def _unparsable(c: str):
     text = F.col(c)
     filled = text.isNotNull() & (text != "")
@@ -62,5 +68,25 @@ def event_validation_report(log: DataFrame) -> DataFrame:
 
 def dedup_lines(log: DataFrame) -> DataFrame:
     """One row per distinct line of the raw log (NULL equal to NULL) with its count."""
-    raw = bind_by_position(log)
-    return raw.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("occurrences"))
+    return count_equal_rows(bind_by_position(log))
+
+
+def count_equal_rows(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The distinct ``rows`` (NULL equal to NULL) with ``occurrences``.
+
+    Few rows of a log repeat.  They are dealt out by their contents, or by the
+    columns ``by``, before any are counted: counting them first where they lie
+    would hold a whole split of the input in memory and hardly shorten it.
+    Only rows that make up a large share of all are counted there, so that
+    their copies don't meet in one task; a sketch of fixed size finds them.
+    """
+    columns = [F.col(f"`{c}`") for c in rows.columns]
+    # Grouping takes 0.0 and -0.0 for equal, so fractions can't tell where a row belongs.
+    dealt = [F.col(f"`{c}`") for c in by or [c for c, kind in rows.dtypes if kind not in ("double", "float")]]
+    content = F.xxhash64(*dealt)
+    found = rows.select(content.alias("content")).agg(F.count(F.lit(1)), F.expr("approx_top_k(content, 100, 10000)")).first()
+    often = [item for item, n in found[1] or () if n >= max(2, FREQUENT_SHARE * found[0])]
+    counted = lambda some: some.groupBy(*columns).agg(F.count(F.lit(1)).alias("occurrences"))
+    if not often:
+        return counted(rows.repartition(*dealt))
+    return counted(rows.where(~content.isin(often)).repartition(*dealt)).unionByName(counted(rows.where(content.isin(often))))

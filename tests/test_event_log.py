@@ -73,3 +73,15 @@ def test_numbering_lines_moves_none_of_them(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_equal_rows_are_counted_after_they_are_dealt_out(spark):
+    from clickpulse.operators.quality import count_equal_rows
+    from tests.test_plans import physical
+
+    rows = spark.range(6000).selectExpr("if(id < 3000, null, cast(id % 2900 as string)) as a", "if(id % 2 = 0, 0.0d, -0.0d) as b")
+    found = {r.a: r.occurrences for r in count_equal_rows(rows).collect()}
+    assert len(found) == 2901 and found[None] == 3000 and sum(found.values()) == 6000
+    plan = physical(count_equal_rows(spark.range(20_000).selectExpr("cast(id as string) as a", "1.5d as b")))
+    above, below = plan.split("Exchange", 1)
+    assert above.count("HashAggregate") == 2 and "Aggregate" not in below and "Exchange" not in below

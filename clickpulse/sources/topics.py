@@ -61,7 +61,8 @@ class FileTopic:
         framed = as_frame(frame.withColumn("topic", F.lit(self.name)))
         if files:
             framed = framed.repartitionByRange(files, "partition", "offset")
-        framed.write.mode("errorifexists").parquet(path)
+        # Messages repeat their field names, which zstd packs to about half of what the default leaves.
+        framed.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         time.sleep(0.01)
         return path
 

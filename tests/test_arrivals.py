@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +102,20 @@ def test_csv_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     assert [(r.event_time, r.event_type) for r in lines] == want
 
 
+def test_landed_csv_is_written_once_and_numbered_where_it_lies(spark, tmp_path):
+    (tmp_path / "log.csv").write_text(CSV + "t,view,1,2,a.b,x,3,4,s\n" * 3)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # as if the log were large
+    try:
+        lines = land_csv(spark, str(tmp_path / "log.csv"), str(tmp_path / "landed"))
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(r.line for r in lines.collect()) == [0, 1, 2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sum(pq.read_metadata(file).num_rows for file in (tmp_path / "landed").rglob("*.parquet")) == 3
+
+
 def test_csv_replay_counts_every_line(spark, tmp_path):
     (tmp_path / "log.csv").write_text(CSV + "t,view,1,2,a.b,x,3,4,s\nt,view,1,2,,x,3,4,s\nt,,1\nt,View,1,2,a,x,3,4,s\n")
     found = {(r.kind, r.key): r.event_count for r in event_log.replay_csv(spark, str(tmp_path / "log.csv")).collect()}
@@ -120,3 +135,10 @@ def test_refreshed_report_replaces_the_stored_one(spark, tmp_path):
         found = {tuple(r) for r in brand_reports.stored_watchlist(spark, watchlist, store).collect()}
         assert found == {(1, "gone", 0, 0, 0, False), (2, "new", 2, 1, 1, True), (3, "New", 0, 0, 0, False)}
     assert len(EVENT_COLUMNS) == len(row)
+
+
+def test_ingest_holds_the_text_of_undecodable_messages_only(spark):
+    rows = [(0, 0, '{"event_type": "view"}'), (0, 1, "no json"), (0, 2, None)]
+    frame = spark.createDataFrame(rows, "partition int, offset bigint, value string").withColumn("timestamp", F.current_timestamp())
+    found = {r.offset: (r.value, r.text_hash is None) for r in TopicIngest.classified(frame).collect()}
+    assert found == {0: (None, False), 1: ("no json", True), 2: (None, True)}

@@ -46,6 +46,11 @@ def event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def distinct_by_day(events: DataFrame) -> DataFrame:
+    """The distinct typed events with ``day``, the UTC day of event time."""
+    return quality.count_equal_rows(events).drop("occurrences").withColumn("day", utc_day("event_ts"))
+
+
 def archive_events_by_day(events: DataFrame, path: str, max_rows_per_file: int = 5_000_000) -> None:
     """Write distinct typed events partitioned by UTC day of event time.
 
@@ -54,7 +59,7 @@ def archive_events_by_day(events: DataFrame, path: str, max_rows_per_file: int =
     are rebalanced by day first: a quiet day is written by one task, a busy
     one by several.
     """
-    archived = events.distinct().withColumn("day", utc_day("event_ts")).hint("rebalance", "day")
+    archived = distinct_by_day(events).hint("rebalance", "day")
     (
         archived.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -85,3 +85,11 @@ def test_equal_rows_are_counted_after_they_are_dealt_out(spark):
     plan = physical(count_equal_rows(spark.range(20_000).selectExpr("cast(id as string) as a", "1.5d as b")))
     above, below = plan.split("Exchange", 1)
     assert above.count("HashAggregate") == 2 and "Aggregate" not in below and "Exchange" not in below
+
+
+def test_archived_events_are_dealt_out_before_repeats_are_dropped(spark):
+    from tests.test_plans import physical
+
+    events = spark.range(20_000).selectExpr("cast(id as string) as user_session", "1.5d as price", "timestamp_seconds(id) as event_ts")
+    plan = physical(el.distinct_by_day(events))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]

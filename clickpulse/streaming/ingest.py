@@ -52,8 +52,26 @@ class TopicIngest:
         seen = self.spark.read.schema(SEEN_SCHEMA + ", epoch int").parquet(*(f"{self.root}/seen/{hour}" for hour in hours))
         return seen.where(F.col("epoch") < epoch).drop("epoch")
 
+    @staticmethod
+    def classified(messages: DataFrame) -> DataFrame:
+        """Messages as decoded fields or a reason.
+
+        Only undecodable ones keep their ``value``; the others are known by its
+        hash, so that a micro-batch held in memory is a third of the size.
+        """
+        bad = F.col("reject_reason").isNotNull()
+        return classify_event_messages(messages).select(
+            "partition",
+            "offset",
+            "timestamp",
+            *EVENT_COLUMNS,
+            "reject_reason",
+            F.when(bad, F.col("value")).alias("value"),
+            F.when(~bad, F.sha2("value", 256)).alias("text_hash"),
+        )
+
     def _add(self, messages: DataFrame, epoch: int) -> None:
-        found = classify_event_messages(messages).withColumn("text_hash", F.sha2("value", 256)).persist()
+        found = self.classified(messages).persist()
         try:
             span = found.agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
             hour = lambda column, back=0: F.floor((F.unix_seconds(column) - back) / 3600)

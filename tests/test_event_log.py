@@ -93,3 +93,11 @@ def test_archived_events_are_dealt_out_before_repeats_are_dropped(spark):
     events = spark.range(20_000).selectExpr("cast(id as string) as user_session", "1.5d as price", "timestamp_seconds(id) as event_ts")
     plan = physical(el.distinct_by_day(events))
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+
+
+def test_validation_report_deals_lines_out_before_counting_them(spark):
+    from clickpulse.operators.quality import event_validation_report
+    from tests.test_plans import physical
+
+    log = spark.range(20_000).selectExpr(*(f"cast(id as string) as {c}" for c in EVENT_COLUMNS))
+    assert "Aggregate" not in physical(event_validation_report(log)).split("Exchange")[-1]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.operators.quality import count_equal_rows
 from clickpulse.operators.sequence import gap_sessions, prior_max
 
 DAY_SECONDS = 86400
@@ -118,40 +119,38 @@ def event_type_transitions(events: DataFrame, bucket_seconds: int = DAY_SECONDS)
     """(from_type, to_type, transitions): consecutive type pairs within sessions.
 
     Rows are made distinct and ordered per session by event time, then type,
-    then product (NULL first), then the remaining columns.  The previous row
-    of each row is found per (session, day) with the day borders stitched,
-    so a very long session is spread over many tasks.
+    then the remaining columns.  Those only order rows of one type among each
+    other, so equal rows and then rows of one time and type are counted, and
+    the previous of these groups is found per (session, day) with the day
+    borders stitched: a very long session is spread over many tasks.
     """
-    rows = (
-        events.where(
-            F.col("user_session").isNotNull() & F.col("event_ts").isNotNull() & F.col("event_type").isNotNull()
-        )
-        .select(
-            "user_session",
-            "event_ts",
-            "event_type",
-            "product_id",
-            "event_time",
-            "category_id",
-            "category_code",
-            "brand",
-            "price",
-            "user_id",
-        )
-        .distinct()
-    )
-    order_key = F.struct(
-        "event_ts", "event_type", "product_id", "event_time", "category_id", "category_code", "brand", "price", "user_id"
-    )
-    keyed = rows.select(
+    day = ["user_session", "_bucket"]
+    # event_ts stands for event_time, which is its text.
+    rows = events.where(
+        F.col("user_session").isNotNull() & F.col("event_ts").isNotNull() & F.col("event_type").isNotNull()
+    ).select(
         "user_session",
         F.floor(F.unix_seconds("event_ts") / F.lit(bucket_seconds)).alias("_bucket"),
-        order_key.alias("_key"),
+        "event_ts",
         "event_type",
+        "product_id",
+        "category_id",
+        "category_code",
+        "brand",
+        "price",
+        "user_id",
     )
+    groups = count_equal_rows(rows, by=day).groupBy(*day, "event_ts", "event_type").agg(F.count(F.lit(1)).alias("_rows"))
+    keyed = groups.select(*day, F.struct("event_ts", "event_type").alias("_key"), "_rows")
     with_prev = prior_max(keyed, ["user_session"], "_bucket", "_key", "_key", "_prev")
+    step = lambda before, n: F.struct(before.alias("from_type"), F.col("_key.event_type").alias("to_type"), n.alias("n"))
+    steps = F.array(
+        step(F.col("_prev.event_type"), F.col("_prev").isNotNull().cast("bigint")),
+        step(F.col("_key.event_type"), F.col("_rows") - 1),
+    )
     return (
-        with_prev.where(F.col("_prev").isNotNull())
-        .groupBy(F.col("_prev.event_type").alias("from_type"), F.col("event_type").alias("to_type"))
-        .agg(F.count(F.lit(1)).alias("transitions"))
+        with_prev.select(F.inline(steps))
+        .where(F.col("n") > 0)
+        .groupBy("from_type", "to_type")
+        .agg(F.sum("n").alias("transitions"))
     )

@@ -59,3 +59,16 @@ def test_global_positions_of_nothing(spark):
 
     empty = spark.createDataFrame([], "score long, name string")
     assert global_positions(empty, ["score"]).count() == 0
+
+
+def test_transitions_shuffle_events_by_session_and_day_alone(spark):
+    rows = spark.range(20_000).selectExpr(
+        "cast(id div 4 as string) as user_session", "timestamp_seconds(id div 2) as event_ts", "if(id % 4 = 3, 'cart', 'view') as event_type",
+        "id as product_id", "id as category_id", "'a' as category_code", "'b' as brand", "1.5d as price", "id as user_id",
+    )
+    found = sessions.event_type_transitions(rows.unionAll(rows.limit(4)))
+    assert {tuple(r) for r in found.collect()} == {("view", "view", 5_000), ("view", "cart", 5_000), ("cart", "view", 5_000)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(user_session" in plan and "event_type#" not in "".join(
+        line for line in plan.splitlines() if "hashpartitioning(user_session" in line
+    )

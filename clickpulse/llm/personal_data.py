@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from clickpulse.llm.texts import text_function, with_fields
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents with a digit or an @ that training reads at most.
-TRAINING_DOCUMENTS = 3000
 #: Share of right redactions that the thresholds must reach on held-out documents.
 PRECISION = 0.99
 
@@ -98,18 +96,23 @@ class Covered:
         self.ends.insert(at, end)
 
 
-def features(span: str, before: str, after: str) -> list[float]:
-    """Format of a span, and the characters around it."""
+#: Numbers from 16 on keep their three highest bits, so that spans have few different forms; 255 and 256 stay apart.
+_ROUNDED = [v >> (bits := max(0, v.bit_length() - 3)) << bits if v > 16 else v for v in range(10_000)]
+
+
+def features(span: str, before: str, after: str) -> list[int]:
+    """Format of a span, and the characters around it, in rounded numbers."""
     groups = re.findall(r"[0-9]+", span)
     digits = "".join(groups)
     sizes = [len(g) for g in groups] or [0]
     count = [span.count(c) for c in " .-("]
-    return [
+    exact = [
         len(span), len(digits), len(groups), max(sizes), min(sizes), sizes[-1], *count,
         "@" in span or "at" in span, sum(map(str.isalpha, span)), max((int(g[-4:]) for g in groups), default=0),
         bool(digits) and _luhn(digits), before[-1:].isalnum(), after[:1].isalnum(),
         before[-2:-1] in ":=#", len(_DIGITS.findall(before + after)),
     ]
+    return [_ROUNDED[min(v, 9999)] for v in exact]
 
 
 def _loosened(kind: str, span: str) -> set[str]:
@@ -144,23 +147,28 @@ class BoostedTrees:
     threshold: float = np.inf
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, trees: int = 40, depth: int = 3, rate: float = 0.3) -> BoostedTrees:
-        """Newton steps on the logistic loss."""
-        limits = [np.unique(np.quantile(col, np.linspace(0, 1, 17)[:-1])) for col in x.T]
-        tests = [(f, limit, x[:, f] > limit) for f, values in enumerate(limits) for limit in values]
+    def fit(cls, x: np.ndarray, y: np.ndarray, n: np.ndarray, trees: int = 40, depth: int = 3, rate: float = 0.3) -> BoostedTrees:
+        """Newton steps on the logistic loss; each row of ``x`` stands for ``n`` equal examples."""
+        levels = [np.unique(col, return_inverse=True) for col in x.T]
         margin, asked, cuts, leaves = np.zeros(len(x)), [], [], []
         for _ in range(trees):
             chance = 1 / (1 + np.exp(-margin))
-            slope, bend = y - chance, chance * (1 - chance)
+            slope, bend = n * (y - chance), n * chance * (1 - chance)
             leaf, chosen = np.zeros(len(x), np.int64), []
-            for _ in range(depth):
-
-                def gain(test: tuple) -> float:
-                    at = 2 * leaf + test[2]
-                    return float((np.bincount(at, slope) ** 2 / (np.bincount(at, bend) + 1)).sum())
-
-                chosen.append(max(tests, key=gain))
-                leaf = 2 * leaf + chosen[-1][2]
+            for level in range(depth):
+
+                def gains(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+                    """What parting each leaf after each but the last of a feature's values gains."""
+                    shape = (1 << level, len(values))
+                    total = [np.bincount(leaf * len(values) + at, w, shape[0] * shape[1]).reshape(shape).cumsum(1) for w in (slope, bend)]
+                    (s, b), (all_s, all_b) = (t[:, :-1] for t in total), (t[:, -1:] for t in total)
+                    return (s**2 / (b + 1) + (all_s - s) ** 2 / (all_b - b + 1)).sum(0)
+
+                found = [gains(*feature) for feature in levels]
+                best = max((f for f in range(len(found)) if len(found[f])), key=lambda f: found[f].max(), default=0)
+                limit = levels[best][0][found[best].argmax() if len(found[best]) else 0]
+                chosen.append((best, limit))
+                leaf = 2 * leaf + (x[:, best] > limit)
             size = 1 << depth
             value = rate * np.bincount(leaf, slope, size) / (np.bincount(leaf, bend, size) + 1)
             margin += value[leaf]
@@ -174,11 +182,11 @@ class BoostedTrees:
         leaf = answers @ (1 << np.arange(self.asked.shape[1])[::-1])
         return self.leaves[np.arange(len(self.leaves)), leaf].sum(axis=1)
 
-    def calibrate(self, x: np.ndarray, y: np.ndarray) -> None:
+    def calibrate(self, x: np.ndarray, y: np.ndarray, n: np.ndarray) -> None:
         """Set the lowest threshold from which on ``PRECISION`` of the held-out spans are right."""
         margin = self.margin(x)
         order = np.argsort(-margin, kind="stable")
-        right = np.cumsum(y[order]) / np.arange(1, len(y) + 1)
+        right = np.cumsum((n * y)[order]) / np.cumsum(n[order])
         good = np.flatnonzero(right >= PRECISION)
         self.threshold = float(max(0.0, margin[order[good[-1]]])) if len(good) else np.inf
 
@@ -200,25 +208,26 @@ def _examples(text: bytes | None) -> tuple[list[dict]]:
 def train(docs: DataFrame) -> dict[str, BoostedTrees]:
     """A model for each kind that occurs, learnt from strict matches and the loose spans around them.
 
-    Reads up to ``TRAINING_DOCUMENTS`` texts with a digit or an @, chosen by a
-    hash of doc_id; a third of them set the thresholds.
+    Learns from all texts with a digit or an @; a third of them, chosen by a
+    hash of doc_id, set the thresholds.  Equal examples are counted where the
+    texts are read, and only their different forms are gathered.
     """
     able = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]"))
-    order = F.xxhash64("doc_id")
-    chosen = able.select("doc_id").distinct().orderBy(order, "doc_id").limit(TRAINING_DOCUMENTS)
-    made = text_function("found array<struct<kind string, x array<double>>>", lambda: _examples)
-    found = able.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", made("text")["found"].alias("found"))
-    held = (F.pmod(order, F.lit(3)) == 0).alias("held")
-    rows = found.select(held, F.inline("found")).toPandas()
+    made = text_function("found array<struct<kind string, x array<int>>>", lambda: _examples)
+    held = (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("held")
+    found = able.select(held, made("text")["found"].alias("found")).select("held", F.inline("found"))
+    rows = found.groupBy("held", "kind", "x").agg(F.count(F.lit(1)).alias("n")).toPandas()
     models = {}
     if len(rows):
-        rows = rows.sort_values(["held", "kind", "x"], key=lambda c: c.map(str), kind="stable")
-        x, out = np.array(rows["x"].tolist(), float), rows["held"].to_numpy(bool)
+        x = np.array(rows["x"].tolist(), float)
+        order = np.lexsort((*x.T, rows["kind"].to_numpy(str), rows["held"].to_numpy(bool)))
+        rows, x = rows.iloc[order], x[order]
+        out, n = rows["held"].to_numpy(bool), rows["n"].to_numpy(float)
         for kind in KINDS:
             y = (rows["kind"] == kind).to_numpy(float)
             if y[~out].any() and y[out].any():
-                models[kind] = BoostedTrees.fit(x[~out], y[~out])
-                models[kind].calibrate(x[out], y[out])
+                models[kind] = BoostedTrees.fit(x[~out], y[~out], n[~out])
+                models[kind].calibrate(x[out], y[out], n[out])
     return models
 
 

@@ -169,6 +169,16 @@ def test_trees_find_what_the_patterns_miss(spark):
     assert not strict and [kind for _, kind, _ in spans] == ["phone"]
 
 
+def test_models_learn_from_every_text_with_personal_data(spark, monkeypatch):
+    counts, fit = [], personal_data.BoostedTrees.fit
+    calibrate = personal_data.BoostedTrees.calibrate
+    monkeypatch.setattr(personal_data.BoostedTrees, "fit", lambda x, y, n: counts.append(n.sum()) or fit(x, y, n))
+    monkeypatch.setattr(personal_data.BoostedTrees, "calibrate", lambda self, x, y, n: counts.append(n.sum()) or calibrate(self, x, y, n))
+    docs = spark.range(7000).selectExpr("id as doc_id", "concat('write to m', id, '@example.org') as text")  # made up
+    assert list(personal_data.train(docs)) == ["email"]
+    assert sum(counts) == 3 * 7000  # each address as it stands and in two looser forms
+
+
 def test_common_national_phone_numbers(spark):
     # Made-up phone numbers among order numbers, dates and amounts, which are not personal.
     text = lambda k: f"Call +1 {200 + k % 700} 555 {1000 + k:04d} about order {k * 7919 % 10**10:010d} of 2024-05-{1 + k % 28:02d}, sum {k * 37 % 10**6}.50 in total"

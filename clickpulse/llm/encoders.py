@@ -15,16 +15,19 @@ import re
 import struct
 from collections.abc import Callable
 from functools import cache
+from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
 #: From texts in UTF-8 to their token ids, as little-endian unsigned 32-bit integers.
 Encoder = Callable[[list[bytes]], list[bytes]]
 
-#: Words kept in one Python process, and the longest of them in bytes.
-_KEPT_WORDS, _KEPT_WORD_BYTES = 340_000, 64
+#: Words kept in one Python process, and token ids of them.
+_KEPT_WORDS, _KEPT_IDS = 340_000, 1 << 22
 #: How byte-level tokenizers part a text: contractions, letters, digits, marks, blanks.
 _BYTE_LEVEL_PIECES = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 #: Runs of blanks that long take a regular expression too many steps.
@@ -83,41 +86,52 @@ class _Words:
     """Token ids of words, for a tokenizer that lower-cases letters and drops blanks."""
 
     def __init__(self, tokenizer: Tokenizer, model: dict):
-        ranks, self.ids = _ranks(model)
+        ranks, self.pieces = _ranks(model)
         self.fast = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
         self.border, self.slow = ranks[b"\n\0"], _library(tokenizer)
         special = (re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
         self.special = re.compile("|".join(special) or "(?!)").search
-        self.known: dict[bytes, bytes] = {}
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encode all ``words`` at once."""
-        plain = []
-        for word in words:
-            text = word.decode()
-            if _PLAIN(text) and not self.special(text):
-                plain.append(text)
-            else:
-                self.known[word] = self.slow(word)
-        if not plain:
-            return
+        self.forget()
+
+    def forget(self) -> None:
+        #: Known words by number, the ids of all, one after another, and where each word's begin and end.
+        self.known: dict[str, int] = {}
+        self.ids, self.begins, self.ends = np.zeros(0, "<u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def learn(self, words: list[str]) -> None:
+        """Encode all new ``words`` at once."""
+        plain = [word if _PLAIN(word) and not self.special(word) else "" for word in words]
         pieces = _WORD_PIECES("\n".join(plain).lower() + "\n")
         ranks = self.fast.encode_to_numpy("\0".join(pieces) + "\0")
-        ends, ids = np.flatnonzero(ranks == self.border), self.ids[ranks].tobytes()
-        begin = 0
-        for text, end in zip(plain, (4 * ends).tolist()):
-            self.known[text.encode()] = ids[begin:end]
-            begin = end + 4
+        ends = np.flatnonzero(ranks == self.border)
+        begins, ids, held = np.concatenate([[0], ends[:-1] + 1]), [self.pieces[ranks].tobytes()], len(ranks)
+        for k, word in enumerate(words):
+            if word and not plain[k]:
+                ids.append(self.slow(word.encode()))
+                begins[k], held = held, held + len(ids[-1]) // 4
+                ends[k] = held
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.begins = np.concatenate([self.begins, begins + len(self.ids)])
+        self.ends = np.concatenate([self.ends, ends + len(self.ids)])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), "<u4")])
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        words = [text.split() for text in texts]
-        used = set().union(*words)
-        self.learn(used.difference(self.known))
-        found = [b"".join(map(self.known.__getitem__, some)) for some in words]
-        if len(self.known) > _KEPT_WORDS:  # The words of the last texts stay, and with them the frequent ones.
-            kept = {word: self.known[word] for word in used if len(word) <= _KEPT_WORD_BYTES}
-            self.known = kept if len(kept) <= _KEPT_WORDS // 2 else {}
-        return found
+        """Look each different word of ``texts`` up once, and copy its ids to all its places."""
+        if len(self.known) > _KEPT_WORDS or len(self.ids) > _KEPT_IDS:
+            self.forget()
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        coded = split.values.dictionary_encode()
+        words, places = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        entries = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(entries < 0)
+        if len(new):
+            entries[new] = np.arange(len(self.known), len(self.known) + len(new))
+            self.learn([words[k] for k in new.tolist()])
+        begins, sizes = self.begins[entries], self.ends[entries] - self.begins[entries]
+        ends = np.concatenate([[0], np.cumsum(sizes[places])])
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(begins[places] - ends[:-1], sizes[places])]
+        borders = ends[split.offsets.to_numpy()].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(borders, borders[1:])]
 
 
 def _parts(tokenizer: Tokenizer, text: str) -> list[str]:

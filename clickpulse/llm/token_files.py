@@ -10,9 +10,11 @@ without unpacking the sequence.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +24,8 @@ from clickpulse.llm.encoders import text_encoder
 END_ID = 1
 #: Tokens from which a shard is full; a shard always holds whole documents.
 SHARD_TOKENS = 1 << 20
-_DOCS_AT_ONCE = 64
+#: Text encoded at a time: most of its words then stand in it more than once.
+_BYTES_AT_ONCE = 1 << 22
 
 
 class WaveletMatrix:
@@ -150,15 +153,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             return pa.RecordBatch.from_pydict({k: cols[k] for k in ("part", "shard", "doc_ids", "sizes", "matrix")})
 
         for batch in batches:
-            for at in range(0, len(batch), _DOCS_AT_ONCE):
-                some = batch.slice(at, _DOCS_AT_ONCE)
-                found = encode_texts([t or b"" for t in some.column(1).cast(pa.binary()).to_pylist()])
-                ids += [x + end for x in found]
-                names.append(some.column(0))
-                held += sum(map(len, found)) // 4 + len(found)
-                if held >= SHARD_TOKENS:
-                    yield full()
-                    ids, names, held, shard = [], [], 0, shard + 1
+            texts = batch.column(1).cast(pa.binary())
+            read = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // _BYTES_AT_ONCE
+            for first, after in pairwise([0, *(np.flatnonzero(np.diff(read)) + 1).tolist(), len(batch)]):
+                found = encode_texts([t or b"" for t in texts.slice(first, after - first).to_pylist()])
+                for at, tokens in enumerate(found, first + 1):
+                    ids.append(tokens + end)
+                    held += len(ids[-1]) // 4
+                    if held >= SHARD_TOKENS:
+                        names.append(batch.column(0).slice(first, at - first))
+                        yield full()
+                        ids, names, held, shard, first = [], [], 0, shard + 1, at
+                names.append(batch.column(0).slice(first, after - first))
         if ids:
             yield full()
 

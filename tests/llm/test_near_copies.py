@@ -117,6 +117,18 @@ def test_tokens_read_back_from_files(docs):
     assert {tuple(r) for r in queries.written_tokens(docs).collect()} == brute.token_index(texts())
 
 
+def test_texts_are_encoded_in_slices_and_shards_end_with_the_document_that_fills_them(spark, docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "_BYTES_AT_ONCE", 50)
+    monkeypatch.setattr(token_files, "SHARD_TOKENS", 20)
+    token_files.write_token_files(docs, str(tmp_path / "files"), queries.tokenizer_path())
+    shards = [r.sizes for r in spark.read.parquet(str(tmp_path / "files")).collect()]
+    assert len(shards) > 3 and all(sum(sizes[:-1]) < 20 for sizes in shards)
+    found = token_files.read_token_files(spark, str(tmp_path / "files")).selectExpr(
+        "doc_id", "start", "cast(length(tokens) / 4 as bigint)", "crc32(tokens)"
+    )
+    assert {tuple(r) for r in found.collect()} == brute.token_index(texts())
+
+
 def test_wavelet_matrix_answers_without_unpacking():
     ids = np.random.default_rng(2).integers(0, 300, 1000)
     matrix = token_files.WaveletMatrix.from_bytes(token_files.WaveletMatrix.build(ids).to_bytes())

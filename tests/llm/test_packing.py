@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import random
+import sys
 import zlib
 
 import numpy as np
@@ -34,6 +35,26 @@ def test_encoders_give_the_ids_of_the_tokenizers_library(name):
         assert np.frombuffer(ids, "<u4").tolist() == want.ids, repr(text)
 
 
+def test_words_take_few_steps_each(monkeypatch):
+    """Also once words are forgotten, the ids stay the same."""
+    path, steps = tokenizer_file("word_bpe_49k.json"), 0
+
+    def count(frame, event, function):
+        nonlocal steps
+        steps += event in ("call", "c_call")
+
+    texts = [" ".join(f"w{k}rd" for k in range(first, first + 5000)).encode() for first in range(0, 20_000, 2500)]
+    encode = encoders.text_encoder.__wrapped__(path)
+    sys.setprofile(count)
+    try:
+        found = encode(texts)
+    finally:
+        sys.setprofile(None)
+    assert steps < 3 * 22_500
+    monkeypatch.setattr(encoders, "_KEPT_WORDS", 6000)
+    assert [encode([text])[0] for text in texts] == found
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_vocabulary_entries_encode_to_themselves(name):
     """Merging by joined bytes gives the same ids as merging by pairs only then."""

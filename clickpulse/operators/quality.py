@@ -14,6 +14,8 @@ from clickpulse.sources.events import bind_by_position
 
 #: Rows that make up at least this share of all are counted where they lie.
 FREQUENT_SHARE = 0.001
+#: Bytes of rows dealt to one task, so that grouping them takes the same memory whatever the size of a log.
+BYTES_PER_TASK = 1 << 25
 
 
 def _unparsable(c: str):
@@ -79,14 +81,19 @@ def count_equal_rows(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     would hold a whole split of the input in memory and hardly shorten it.
     Only rows that make up a large share of all are counted there, so that
     their copies don't meet in one task; a sketch of fixed size finds them.
+    The more rows there are, the more tasks they are dealt to.
     """
     columns = [F.col(f"`{c}`") for c in rows.columns]
     # Grouping takes 0.0 and -0.0 for equal, so fractions can't tell where a row belongs.
     dealt = [F.col(f"`{c}`") for c in by or [c for c, kind in rows.dtypes if kind not in ("double", "float")]]
     content = F.xxhash64(*dealt)
-    found = rows.select(content.alias("content")).agg(F.count(F.lit(1)), F.expr("approx_top_k(content, 100, 10000)")).first()
+    texts = [F.coalesce(F.octet_length(f"`{c}`"), F.lit(0)) for c, kind in rows.dtypes if kind in ("string", "binary")]
+    size = sum(texts, F.lit(8 * len(columns))).cast("bigint")
+    sketch = F.expr("approx_top_k(content, 100, 10000)")
+    found = rows.select(content.alias("content"), size.alias("size")).agg(F.count(F.lit(1)), sketch, F.sum("size")).first()
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-(found[2] or 0) // BYTES_PER_TASK))
     often = [item for item, n in found[1] or () if n >= max(2, FREQUENT_SHARE * found[0])]
     counted = lambda some: some.groupBy(*columns).agg(F.count(F.lit(1)).alias("occurrences"))
     if not often:
-        return counted(rows.repartition(*dealt))
-    return counted(rows.where(~content.isin(often)).repartition(*dealt)).unionByName(counted(rows.where(content.isin(often))))
+        return counted(rows.repartition(tasks, *dealt))
+    return counted(rows.where(~content.isin(often)).repartition(tasks, *dealt)).unionByName(counted(rows.where(content.isin(often))))

@@ -101,3 +101,13 @@ def test_validation_report_deals_lines_out_before_counting_them(spark):
 
     log = spark.range(20_000).selectExpr(*(f"cast(id as string) as {c}" for c in EVENT_COLUMNS))
     assert "Aggregate" not in physical(event_validation_report(log)).split("Exchange")[-1]
+
+
+def test_larger_logs_are_dealt_to_more_tasks(spark, monkeypatch):
+    from clickpulse.operators import quality
+
+    monkeypatch.setattr(quality, "BYTES_PER_TASK", 1 << 14)
+    for rows in (2000, 8000):
+        log = spark.range(rows).selectExpr(*(f"cast(id as string) as {c}" for c in EVENT_COLUMNS))
+        assert quality.dedup_lines(log).rdd.getNumPartitions() >= 72 * rows >> 14
+        assert {r.duplicate_rows for r in quality.event_validation_report(log.union(log)).collect()} == {rows}
